@@ -61,6 +61,7 @@ def link(pairs: DataFrame, keys: list[str], load_date: Column, parents: list[tup
     combos = not_null.groupBy(*keys).agg(F.min(load_date).alias(date_col))
     for hub_rows, cols in parents:
         combos = combos.join(hub_rows.select(*cols).distinct(), cols, "left_semi")
+    combos = combos.select(*keys, date_col)
     if existing is None:
         return combos
     new_rows = combos.join(existing.select(*keys), keys, "left_anti")
