@@ -96,7 +96,7 @@ def surrogate_keys_incremental(spark: SparkSession, base: str, cutoff: str = "20
 
 
 # Reference SQL pieces: hubs, dense dimension ids and the latest version of each enrollment.
-_DIM_CTES = """
+DIM_CTES = """
 hs AS (SELECT DISTINCT student_usi FROM (SELECT student_usi FROM student UNION ALL SELECT student_usi FROM student_change) WHERE student_usi IS NOT NULL),
 ds AS (SELECT student_usi, ROW_NUMBER() OVER (ORDER BY student_usi) AS dim_student_id FROM hs),
 hc AS (SELECT DISTINCT school_id FROM (SELECT school_id FROM school UNION ALL SELECT school_id FROM school_change) WHERE school_id IS NOT NULL),
@@ -130,9 +130,9 @@ SELECT ROW_NUMBER() OVER (ORDER BY hs.student_usi) AS dim_student_id, hs.student
 FROM hs LEFT JOIN l ON l.student_usi = hs.student_usi
 """
 
-FACT_ENROLLMENT_SQL = "WITH " + _DIM_CTES + "SELECT * FROM fact"
+FACT_ENROLLMENT_SQL = "WITH " + DIM_CTES + "SELECT * FROM fact"
 
-STAR_ENROLLMENT_REPORT_SQL = "WITH " + _DIM_CTES + """
+STAR_ENROLLMENT_REPORT_SQL = "WITH " + DIM_CTES + """
 SELECT dc.school_type, f.school_year, CAST(COUNT(*) AS BIGINT) AS enrollments,
        CAST(COUNT(DISTINCT f.dim_student_id) AS BIGINT) AS students,
        CAST(COUNT(*) FILTER (WHERE lower(trim(f.enrollment_status)) = 'withdrawn') AS BIGINT) AS withdrawn,
