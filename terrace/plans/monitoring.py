@@ -35,16 +35,19 @@ def approx_step_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Exact row and NULL counts and approximate distinct values of every column, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
-                 F.approx_count_distinct(c, DISTINCT_RSD).cast("double").alias(f"_d{i}")]
-    agg = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("_total").alias("total_rows"),
-                     F.col(f"_n{i}").alias("null_rows"), F.col(f"_d{i}").alias("approx_distinct"))
-            for i, c in enumerate(df.columns)]
-    return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Exact row and NULL counts and approximate distinct values of every column, in one pass.
+
+    Rows are unpivoted to (column, value as text) and aggregated per column, so each column
+    keeps one distinct-count sketch per task and only sketches are shuffled. Text casts of
+    dates, timestamps and numbers are one-to-one, so distinct counts are unchanged.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                for c in df.columns]))
+    long = df.select(cells.alias("cell")).select("cell.*")
+    profile = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("value").isNull()).alias("null_rows"),
+        F.approx_count_distinct("value", DISTINCT_RSD).cast("double").alias("approx_distinct"))
+    return profile.select("column_name", "total_rows", "null_rows", "approx_distinct")
 
 
 def approx_column_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -58,8 +61,9 @@ def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int
     The model is learned from each batch's predecessors only: the median and the median
     absolute deviation of log row counts over the previous ``history`` batches of the same
     weekday kind (weekday or weekend). A batch is flagged when its robust z-score exceeds
-    ``threshold`` or it has no rows in a kind that normally has them. Batches are first reduced
-    to one row each, so the windows run over a table of batch days, not over the extracts.
+    ``threshold``; batches with fewer than ``min_history`` predecessors are scored as normal.
+    Batches are first reduced to one row each, so the windows run over a small table of batch
+    days (one row per day), not over the extracts.
     """
     per_batch = enrollment.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     day = F.to_date(F.regexp_extract("batch_id", r"([0-9]{8})$", 1), "yyyyMMdd")
