@@ -43,24 +43,67 @@ def latest_with_versions(df: DataFrame, keys: list[str], order: list[str], versi
         .select(*df.columns, versions_col)
 
 
-def keep_changes(df: DataFrame, keys: list[str], order: list[str], tracked: list[str]) -> DataFrame:
+def day_segment(df: DataFrame, column: str) -> Column | None:
+    """A day number of a timestamp column, used to split a key's rows into ordered segments.
+
+    Returns None for other types: after one row per (key, date) is kept, a date-ordered key
+    has at most one row per day, so its window is already bounded by the calendar.
+    """
+    if df.schema[column].dataType.typeName() in ("timestamp", "timestamp_ntz"):
+        return F.floor(F.unix_micros(F.col(column)) / F.lit(86_400_000_000))
+    return None
+
+
+def keep_changes(df: DataFrame, keys: list[str], order: list[str], tracked: list[str],
+                 segment: Column | None = None) -> DataFrame:
     """Rows that are the first of their key or whose tracked tuple differs from the previous row.
 
     Rows are ordered per key by ``order``; comparison is exact with NULL equal to NULL, so a
     change A, B, A keeps three rows and a repeat of the previous values is dropped.
-    """
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    prev = F.lag(F.struct(*_cols(tracked))).over(w)
-    differs = ~F.struct(*_cols(tracked)).eqNullSafe(F.col("_prev"))
-    return df.withColumn("_prev", prev).where(differs).drop("_prev")
 
-
-def close_ranges(versions: DataFrame, keys: list[str], start: str, end: str, flag: str = "current_flag") -> DataFrame:
-    """Give each version ``end`` = the next version's ``start`` (NULL for the last) and a flag."""
-    w = Window.partitionBy(*keys).orderBy(start)
-    nxt = F.lead(F.col(start)).over(w)
-    return (versions.withColumn(end, nxt)
-            .withColumn(flag, F.when(F.col(end).isNull(), F.lit(1)).otherwise(F.lit(0))))
+    With ``segment`` (a column that grows with ``order``, such as the day of a timestamp) the
+    window runs per (key, segment), and the first row of each segment is compared with the
+    last row of the key's previous segment, taken from a one-row-per-segment summary. A key
+    holding a large share of the rows is then spread over many tasks instead of one.
+    """
+    current = F.struct(*_cols(tracked))
+    if segment is None:
+        w = Window.partitionBy(*keys).orderBy(*_cols(order))
+        differs = ~current.eqNullSafe(F.col("_prev"))
+        return df.withColumn("_prev", F.lag(current).over(w)).where(differs).drop("_prev")
+    w = Window.partitionBy(*keys, "_seg").orderBy(*_cols(order))
+    marked = (df.withColumn("_seg", segment)
+              .withColumn("_prev", F.lag(current).over(w))
+              .withColumn("_first", F.row_number().over(w) == 1))
+    last = marked.groupBy(*keys, "_seg").agg(
+        F.max(F.struct(*_cols(order), current.alias("_t"))).alias("_last"))
+    seg_order = Window.partitionBy(*keys).orderBy("_seg")
+    boundary = last.select(*keys, "_seg", F.lag(F.col("_last._t")).over(seg_order).alias("_seg_prev"))
+    joined = marked.join(boundary, keys + ["_seg"], "left")
+    prev = F.when(F.col("_first"), F.col("_seg_prev")).otherwise(F.col("_prev"))
+    return joined.where(~current.eqNullSafe(prev)).select(*df.columns)
+
+
+def close_ranges(versions: DataFrame, keys: list[str], start: str, end: str, flag: str = "current_flag",
+                 segment: Column | None = None) -> DataFrame:
+    """Give each version ``end`` = the next version's ``start`` (NULL for the last) and a flag.
+
+    ``segment`` splits each key's versions as in ``keep_changes``; the last version of a
+    segment ends where the key's next non-empty segment begins.
+    """
+    if segment is None:
+        w = Window.partitionBy(*keys).orderBy(start)
+        closed = versions.withColumn(end, F.lead(F.col(start)).over(w))
+    else:
+        w = Window.partitionBy(*keys, "_seg").orderBy(start)
+        marked = versions.withColumn("_seg", segment).withColumn("_next", F.lead(F.col(start)).over(w))
+        firsts = marked.groupBy(*keys, "_seg").agg(F.min(start).alias("_seg_first"))
+        seg_order = Window.partitionBy(*keys).orderBy("_seg")
+        boundary = firsts.select(*keys, "_seg", F.lead("_seg_first").over(seg_order).alias("_next_seg"))
+        closed = (marked.join(boundary, keys + ["_seg"], "left")
+                  .withColumn(end, F.coalesce(F.col("_next"), F.col("_next_seg")))
+                  .select(*versions.columns, end))
+    return closed.withColumn(flag, F.when(F.col(end).isNull(), F.lit(1)).otherwise(F.lit(0)))
 
 
 def versions_from_changes(changes: DataFrame, keys: list[str], effective: str, tiebreak: list[str],
@@ -71,13 +114,15 @@ def versions_from_changes(changes: DataFrame, keys: list[str], effective: str, t
     Among a key's rows with equal ``effective`` only the one with the greatest ``tiebreak``
     counts. In ``effective`` order a counted row opens a version when its tracked values differ
     from the previous counted row's, else it is absorbed. Ranges are half-open
-    ``[start, end)``; the last version is current. Arrival order does not matter.
+    ``[start, end)``; the last version is current. Arrival order does not matter. Timestamp
+    ordered keys are windowed per day (see ``keep_changes``), so no key needs one task.
     """
     carry = carry or []
     counted = latest_per_key(changes.select(*keys, effective, *tiebreak, *tracked, *carry), keys + [effective], tiebreak)
-    opened = keep_changes(counted, keys, [effective], tracked)
+    segment = day_segment(counted, effective)
+    opened = keep_changes(counted, keys, [effective], tracked, segment)
     versions = opened.select(*keys, *carry, *tracked, F.col(effective).alias(start))
-    return close_ranges(versions, keys, start, end)
+    return close_ranges(versions, keys, start, end, segment=day_segment(versions, start))
 
 
 def as_of(history: DataFrame, when: Column, start: str = "start_date", end: str = "end_date") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.functions import batch_date, utc_date
+from terrace.operators.history import day_segment
 from terrace.operators.vault import KeySource, hub, link, satellite
 from terrace.sources.tables import read_table
 
@@ -59,7 +60,9 @@ def satellite_changes(student_change: DataFrame) -> DataFrame:
 
 def student_satellite_from(student_change: DataFrame) -> DataFrame:
     """Satellite rows: the first state of each student and every change of its attributes."""
-    return satellite(satellite_changes(student_change), ["student_usi"], ["load_ts", "change_id"], STUDENT_ATTRIBUTES)
+    changes = satellite_changes(student_change)
+    return satellite(changes, ["student_usi"], ["load_ts", "change_id"], STUDENT_ATTRIBUTES,
+                     segment=day_segment(changes, "load_ts"))
 
 
 def sat_student_demographics_build(spark: SparkSession, base: str) -> DataFrame:

@@ -73,3 +73,23 @@ def test_backfill_ignores_arrival_order_and_keeps_a_b_a(spark):
     assert [(r[1], r[2], r[3], r[4]) for r in out] == [
         ("A", _d("2020-01-01"), _d("2020-02-01"), 0), ("B", _d("2020-02-01"), _d("2020-03-01"), 0),
         ("A", _d("2020-03-01"), None, 1)]
+
+
+def test_segmented_windows_equal_plain_windows_on_a_hot_key(spark):
+    import random
+
+    from terrace.operators.history import close_ranges, day_segment, keep_changes
+    rnd = random.Random(7)
+    rows = []
+    for i in range(600):
+        key = 1 if i % 3 else rnd.randint(2, 20)  # key 1 holds two thirds of the rows
+        ts = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 20))
+        rows.append((key, ts, i, rnd.choice(["A", "B", None])))
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp, id bigint, v string").repartition(5)
+    plain = keep_changes(df, ["k"], ["ts", "id"], ["v"])
+    split = keep_changes(df, ["k"], ["ts", "id"], ["v"], day_segment(df, "ts"))
+    assert sorted(spark_rows(plain)) == sorted(spark_rows(split))
+    versions = plain.select("k", F.col("ts").alias("s"), "id")
+    a = close_ranges(versions, ["k"], "s", "e")
+    b = close_ranges(versions, ["k"], "s", "e", segment=day_segment(versions, "s"))
+    assert sorted(spark_rows(a)) == sorted(spark_rows(b))
