@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions import batch_date, utc_date
@@ -83,44 +83,49 @@ def hub_incremental_replay(spark: SparkSession, base: str) -> DataFrame:
     return first.select("student_usi", "first_batch", batch_date("first_batch").alias("load_date"))
 
 
+def _replay_sorted(batches):
+    """Replay sorted satellite rows (by student, batch, load time, change id) across batches.
+
+    Runs over one partition's Arrow batches in order, carrying per-key state across batch
+    boundaries; only the keep flags are computed in Python, the rows stay columnar.
+    """
+    import pandas as pd
+
+    key = latest_key = latest_vals = prev_batch = prev_vals = None
+    for pdf in batches:
+        attrs = [pdf[a].astype(object).where(pdf[a].notna(), None).tolist() for a in STUDENT_ATTRIBUTES]
+        keys, batch_ids = pdf["student_usi"].tolist(), pdf["batch_id"].tolist()
+        order = list(zip(pdf["load_ts"].tolist(), pdf["change_id"].tolist()))
+        keep = []
+        for i, k in enumerate(keys):
+            vals = tuple(col[i] for col in attrs)
+            if k != key:
+                key, latest_key, latest_vals, prev_batch, prev_vals = k, None, None, None, None
+            compare_to = latest_vals if batch_ids[i] != prev_batch else prev_vals
+            kept = compare_to is None or vals != compare_to
+            if kept and (latest_key is None or order[i] > latest_key):
+                latest_key, latest_vals = order[i], vals
+            keep.append(kept)
+            prev_batch, prev_vals = batch_ids[i], vals
+        out = pdf[pd.Series(keep, index=pdf.index)]
+        yield out[["change_id", "student_usi", "load_ts", *STUDENT_ATTRIBUTES]]
+
+
 def satellite_replay_from(student_change: DataFrame) -> DataFrame:
     """The satellite loaded batch by batch, each batch compared with what is already stored.
 
     Within a batch a key's rows are compared with their predecessor in the batch; the first is
     compared with the stored row of greatest load time. Because a late row can be kept or not
-    depending on what earlier batches stored, the per-key sequence is replayed in one pass per
-    key with grouped pandas, in batch order; batches themselves need no driver loop.
+    depending on what earlier batches stored, each key's rows are replayed in batch order in
+    one sequential pass: rows are hash partitioned by student and sorted, and each partition
+    is scanned once with pandas, so batches need no driver loop and keys no per-group call.
     """
     rows = (student_change.where(F.upper("operation") != "D")
             .select("change_id", "student_usi", F.col("changed_at").alias("load_ts"), *STUDENT_ATTRIBUTES, "batch_id")
             .dropDuplicates(["change_id"]))
     schema = "change_id bigint, student_usi bigint, load_ts timestamp, " + ", ".join(f"{a} string" for a in STUDENT_ATTRIBUTES)
-
-    def replay(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values(["batch_id", "load_ts", "change_id"], kind="mergesort")
-        keep = []
-        latest_key = None
-        latest_vals = None
-        prev_batch = None
-        prev_vals = None
-        for row in pdf.itertuples(index=False):
-            vals = tuple(None if pd.isna(getattr(row, a)) else getattr(row, a) for a in STUDENT_ATTRIBUTES)
-            compare_to = latest_vals if row.batch_id != prev_batch else prev_vals
-            kept = compare_to is None or vals != compare_to
-            if kept:
-                keep.append(True)
-                order_key = (row.load_ts, row.change_id)
-                if latest_key is None or order_key > latest_key:
-                    latest_key, latest_vals = order_key, vals
-            else:
-                keep.append(False)
-            prev_batch, prev_vals = row.batch_id, vals
-        out = pdf[keep]
-        return out[["change_id", "student_usi", "load_ts", *STUDENT_ATTRIBUTES]]
-
-    return rows.groupBy("student_usi").applyInPandas(replay, schema)
+    ordered = rows.repartition("student_usi").sortWithinPartitions("student_usi", "batch_id", "load_ts", "change_id")
+    return ordered.mapInPandas(_replay_sorted, schema)
 
 
 def satellite_incremental_replay(spark: SparkSession, base: str) -> DataFrame:

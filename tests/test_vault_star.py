@@ -49,3 +49,56 @@ def test_satellite_keeps_a_b_a_and_null_changes(spark):
                                 (2, 1, None)], "k bigint, t bigint, v string")
     kept = sorted(spark_rows(satellite(df, ["k"], ["t"], ["v"])))
     assert kept == [(1, 1, "A"), (1, 2, "B"), (1, 3, "A"), (1, 5, None), (2, 1, None)]
+
+
+def test_satellite_replay_compares_late_rows_with_the_stored_latest(spark):
+    import datetime as dt
+
+    from terrace.plans.vault import satellite_replay_from
+    def t(d):
+        return dt.datetime(2024, 1, d)
+    rows = [
+        # batch 1: A at day 5; batch 2: B at day 10; batch 3: a late A at day 7, then B at day 11
+        (1, 1, "U", t(5), "A", "b1"), (2, 1, "U", t(10), "B", "b2"), (3, 1, "U", t(7), "A", "b3"),
+        (4, 1, "U", t(11), "B", "b3"), (4, 1, "U", t(11), "B", "b3"), (5, 1, "D", t(12), None, "b3"),
+        (6, 2, "I", t(1), None, "b1"), (7, 2, "u", t(2), None, "b2"),
+    ]
+    df = spark.createDataFrame(rows, "change_id bigint, student_usi bigint, operation string, changed_at timestamp, "
+                                     "first_name string, batch_id string")
+    for c in ["last_surname", "email", "sex", "city"]:
+        df = df.withColumn(c, df.first_name.substr(1, 0))
+    kept = sorted(r[0] for r in satellite_replay_from(df).collect())
+    assert kept == [1, 2, 3, 4, 6]
+
+
+def test_satellite_replay_matches_a_batch_by_batch_simulation(spark, sf01):
+    """Brute force: load each batch in order against a Python store of kept rows."""
+    from terrace.plans.vault import STUDENT_ATTRIBUTES, satellite_incremental_replay
+    from terrace.sources.tables import read_table
+    rows = read_table(spark, sf01, "student_change").collect()
+    seen, by_batch = set(), {}
+    for r in rows:
+        if r["operation"].upper() == "D" or r["change_id"] in seen:
+            continue
+        seen.add(r["change_id"])
+        by_batch.setdefault(r["batch_id"], []).append(r)
+    stored = {}
+    kept = []
+    for b in sorted(by_batch):
+        per_key = {}
+        for r in sorted(by_batch[b], key=lambda r: (r["student_usi"], r["changed_at"], r["change_id"])):
+            per_key.setdefault(r["student_usi"], []).append(r)
+        new_rows = []
+        for k, rs in per_key.items():
+            latest = max(stored.get(k, []), default=None, key=lambda r: (r["changed_at"], r["change_id"]))
+            prev = tuple(latest[a] for a in STUDENT_ATTRIBUTES) if latest is not None else None
+            for i, r in enumerate(rs):
+                vals = tuple(r[a] for a in STUDENT_ATTRIBUTES)
+                if prev is None or vals != prev:
+                    new_rows.append(r)
+                prev = vals
+        for r in new_rows:
+            stored.setdefault(r["student_usi"], []).append(r)
+            kept.append(r["change_id"])
+    got = sorted(r[0] for r in satellite_incremental_replay(spark, sf01).select("change_id").collect())
+    assert got == sorted(kept)
