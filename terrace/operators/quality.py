@@ -133,6 +133,44 @@ def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
 
+def _rule_part(spark, rule: dict, tables: dict[str, DataFrame], report):
+    """A row-level count Column for the table's shared aggregate, or a one-row report DataFrame.
+
+    Raises when the rule cannot be analysed; every expression is resolved here, so a bad rule
+    never reaches the shared aggregate.
+    """
+    kind, target = rule["check_kind"], rule["target_table"]
+    df = tables[target]
+    col = rule.get("column_name")
+    if kind in ("row_count", "not_null", "valid_type", "date_order"):
+        if kind == "row_count":
+            count = F.count_if(F.expr(col)) if col else F.count(F.lit(1))
+        elif kind == "not_null":
+            count = F.count_if(F.col(col).isNull())
+        elif kind == "valid_type":
+            c = F.col(col)
+            count = F.count_if(c.isNotNull() & ~convertible(c.cast("string"), rule["ref_column_or_arg"]))
+        else:
+            first, second = [x.strip() for x in col.split(",")][:2]
+            count = F.count_if(F.col(first) > F.col(second))
+        df.agg(count).schema  # resolving the schema analyses the expression against the table
+        return count
+    if kind == "unique":
+        cols = [x.strip() for x in col.split(",")]
+        dup = (df.where(_all([F.col(c).isNotNull() for c in cols])).groupBy(*cols).count()
+               .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v")))
+        return report(dup, rule, F.col("v"), rule_status(F.col("v"), rule["operator"], rule["expected"]))
+    if kind == "referential":
+        o = orphans(df.select(col), col, tables[rule["ref_table"]], rule["ref_column_or_arg"])
+        return report(o, rule, F.col("orphan_rows"), rule_status(F.col("orphan_rows"), rule["operator"], rule["expected"]))
+    if kind == "sql":
+        result = spark.sql(rule["ref_column_or_arg"])
+        one = result.select(F.col(result.columns[0]).alias("v")).agg(F.count(F.lit(1)).alias("n"), F.first("v").alias("v"))
+        status = F.when(F.col("n") != 1, F.lit("error")).otherwise(rule_status(F.col("v"), rule["operator"], rule["expected"]))
+        return report(one, rule, F.when(F.col("n") == 1, F.col("v")), status)
+    raise ValueError(f"unknown check kind {kind!r}")
+
+
 def evaluate_rules(spark, rules: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
     """Evaluate declared rules; one report row per rule.
 
@@ -149,41 +187,21 @@ def evaluate_rules(spark, rules: list[dict], tables: dict[str, DataFrame]) -> Da
                          observed.cast("string").alias("observed"), status.alias("status"),
                          F.lit(rule["severity"]).alias("severity"))
 
+    def error_row(rule: dict) -> DataFrame:
+        return report(spark.range(1), rule, F.lit(None), F.lit("error"))
+
     by_table: dict[str, list[tuple[dict, Column]]] = {}
     for rule in rules:
-        kind, target = rule["check_kind"], rule["target_table"]
-        df = tables[target]
-        col = rule.get("column_name")
-        if kind == "row_count":
-            count = F.count_if(F.expr(col)) if col else F.count(F.lit(1))
-            by_table.setdefault(target, []).append((rule, count))
-        elif kind == "not_null":
-            by_table.setdefault(target, []).append((rule, F.count_if(F.col(col).isNull())))
-        elif kind == "valid_type":
-            c = F.col(col)
-            by_table.setdefault(target, []).append(
-                (rule, F.count_if(c.isNotNull() & ~convertible(c.cast("string"), rule["ref_column_or_arg"]))))
-        elif kind == "date_order":
-            first, second = [x.strip() for x in col.split(",")][:2]
-            by_table.setdefault(target, []).append((rule, F.count_if(F.col(first) > F.col(second))))
-        elif kind == "unique":
-            cols = [x.strip() for x in col.split(",")]
-            dup = (df.where(_all([F.col(c).isNotNull() for c in cols])).groupBy(*cols).count()
-                   .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v")))
-            parts.append(report(dup, rule, F.col("v"), rule_status(F.col("v"), rule["operator"], rule["expected"])))
-        elif kind == "referential":
-            o = orphans(df.select(col), col, tables[rule["ref_table"]], rule["ref_column_or_arg"])
-            parts.append(report(o, rule, F.col("orphan_rows"),
-                                rule_status(F.col("orphan_rows"), rule["operator"], rule["expected"])))
-        elif kind == "sql":
-            result = spark.sql(rule["ref_column_or_arg"])
-            first_col = result.columns[0]
-            one = result.select(F.col(first_col).alias("v")).agg(F.count(F.lit(1)).alias("n"), F.first("v").alias("v"))
-            status = F.when(F.col("n") != 1, F.lit("error")).otherwise(
-                rule_status(F.col("v"), rule["operator"], rule["expected"]))
-            parts.append(report(one, rule, F.when(F.col("n") == 1, F.col("v")), status))
+        try:
+            part = _rule_part(spark, rule, tables, report)
+        except Exception:
+            # A malformed rule (unknown table, kind or column, bad SQL) reports an error row.
+            parts.append(error_row(rule))
+            continue
+        if isinstance(part, DataFrame):
+            parts.append(part)
         else:
-            parts.append(report(spark.range(1), rule, F.lit(None), F.lit("error")))
+            by_table.setdefault(rule["target_table"], []).append((rule, part))
     for target, items in by_table.items():
         agg = tables[target].agg(*[count.alias(f"_r{i}") for i, (_, count) in enumerate(items)])
         rows = []

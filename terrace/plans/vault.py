@@ -83,34 +83,6 @@ def hub_incremental_replay(spark: SparkSession, base: str) -> DataFrame:
     return first.select("student_usi", "first_batch", batch_date("first_batch").alias("load_date"))
 
 
-def _replay_sorted(batches):
-    """Replay sorted satellite rows (by student, batch, load time, change id) across batches.
-
-    Runs over one partition's Arrow batches in order, carrying per-key state across batch
-    boundaries; only the keep flags are computed in Python, the rows stay columnar.
-    """
-    import pandas as pd
-
-    key = latest_key = latest_vals = prev_batch = prev_vals = None
-    for pdf in batches:
-        attrs = [pdf[a].astype(object).where(pdf[a].notna(), None).tolist() for a in STUDENT_ATTRIBUTES]
-        keys, batch_ids = pdf["student_usi"].tolist(), pdf["batch_id"].tolist()
-        order = list(zip(pdf["load_ts"].tolist(), pdf["change_id"].tolist()))
-        keep = []
-        for i, k in enumerate(keys):
-            vals = tuple(col[i] for col in attrs)
-            if k != key:
-                key, latest_key, latest_vals, prev_batch, prev_vals = k, None, None, None, None
-            compare_to = latest_vals if batch_ids[i] != prev_batch else prev_vals
-            kept = compare_to is None or vals != compare_to
-            if kept and (latest_key is None or order[i] > latest_key):
-                latest_key, latest_vals = order[i], vals
-            keep.append(kept)
-            prev_batch, prev_vals = batch_ids[i], vals
-        out = pdf[pd.Series(keep, index=pdf.index)]
-        yield out[["change_id", "student_usi", "load_ts", *STUDENT_ATTRIBUTES]]
-
-
 def satellite_replay_from(student_change: DataFrame) -> DataFrame:
     """The satellite loaded batch by batch, each batch compared with what is already stored.
 
@@ -124,6 +96,35 @@ def satellite_replay_from(student_change: DataFrame) -> DataFrame:
             .select("change_id", "student_usi", F.col("changed_at").alias("load_ts"), *STUDENT_ATTRIBUTES, "batch_id")
             .dropDuplicates(["change_id"]))
     schema = "change_id bigint, student_usi bigint, load_ts timestamp, " + ", ".join(f"{a} string" for a in STUDENT_ATTRIBUTES)
+    attributes = list(STUDENT_ATTRIBUTES)
+
+    def _replay_sorted(batches):
+        """Replay sorted satellite rows (by student, batch, load time, change id) across batches.
+
+        Runs over one partition's Arrow batches in order, carrying per-key state across batch
+        boundaries; only the keep flags are computed in Python, the rows stay columnar.
+        """
+        import pandas as pd
+
+        key = latest_key = latest_vals = prev_batch = prev_vals = None
+        for pdf in batches:
+            attrs = [pdf[a].astype(object).where(pdf[a].notna(), None).tolist() for a in attributes]
+            keys, batch_ids = pdf["student_usi"].tolist(), pdf["batch_id"].tolist()
+            order = list(zip(pdf["load_ts"].tolist(), pdf["change_id"].tolist()))
+            keep = []
+            for i, k in enumerate(keys):
+                vals = tuple(col[i] for col in attrs)
+                if k != key:
+                    key, latest_key, latest_vals, prev_batch, prev_vals = k, None, None, None, None
+                compare_to = latest_vals if batch_ids[i] != prev_batch else prev_vals
+                kept = compare_to is None or vals != compare_to
+                if kept and (latest_key is None or order[i] > latest_key):
+                    latest_key, latest_vals = order[i], vals
+                keep.append(kept)
+                prev_batch, prev_vals = batch_ids[i], vals
+            out = pdf[pd.Series(keep, index=pdf.index)]
+            yield out[["change_id", "student_usi", "load_ts", *attributes]]
+
     ordered = rows.repartition("student_usi").sortWithinPartitions("student_usi", "batch_id", "load_ts", "change_id")
     return ordered.mapInPandas(_replay_sorted, schema)
 

@@ -49,3 +49,21 @@ def test_rule_suite_reports_every_enabled_rule(spark, sf01):
     assert rows[9390][4] == "error" and rows[9400][4] == "error" and rows[9410][4] == "error"
     assert rows[9100][4] == "pass" and rows[9100][3] == "2400"
     assert rows[9280][4] == "pass"
+
+
+def test_malformed_rules_report_errors_without_breaking_the_suite(spark):
+    from terrace.operators.quality import evaluate_rules
+    t = spark.createDataFrame([(1, "a"), (None, "b")], "k bigint, v string")
+    base = dict(target_table="t", ref_table=None, ref_column_or_arg=None, operator="==", expected="0", severity="error")
+    rules = [
+        dict(base, rule_id=1, check_kind="not_null", column_name="k"),
+        dict(base, rule_id=2, check_kind="not_null", column_name=None),
+        dict(base, rule_id=3, check_kind="not_null", column_name="missing"),
+        dict(base, rule_id=4, check_kind="referential", column_name=None, ref_table="t", ref_column_or_arg="k"),
+        dict(base, rule_id=5, check_kind="sql", column_name=None, ref_column_or_arg="SELECT FROM nowhere"),
+        dict(base, rule_id=6, check_kind="mystery", column_name="k"),
+        dict(base, rule_id=7, target_table="absent", check_kind="row_count", column_name=None),
+    ]
+    got = {r[0]: (r[3], r[4]) for r in spark_rows(evaluate_rules(spark, rules, {"t": t}))}
+    assert got == {1: ("1", "fail"), 2: (None, "error"), 3: (None, "error"), 4: (None, "error"),
+                   5: (None, "error"), 6: (None, "error"), 7: (None, "error")}
