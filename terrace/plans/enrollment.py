@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions import normalized
-from terrace.operators.history import latest_with_versions
+from terrace.operators.history import latest_per_key, latest_with_versions
 from terrace.sources.tables import read_table
 
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_usi", "school_id", "entry_date", "exit_withdraw_date",
@@ -27,6 +27,21 @@ def current_enrollments(enrollment: DataFrame) -> DataFrame:
     return latest_with_versions(enrollment, ["enrollment_id"], ["last_modified", "extracted_at"])
 
 
+# Columns the school reports read from the current state; the rest are pruned at the scan.
+REPORT_COLUMNS = ["student_usi", "school_id", "school_year", "enrollment_status"]
+
+
+def current_for_reports(enrollment: DataFrame) -> DataFrame:
+    """Latest version per enrollment restricted to the report columns (no version count).
+
+    Only the needed columns are read and carried through the per-key maximum, and no
+    distinct pass over whole rows is made; ties between different rows, which the reports
+    leave open, are broken by the report columns.
+    """
+    cols = enrollment.select("enrollment_id", "last_modified", "extracted_at", *REPORT_COLUMNS)
+    return latest_per_key(cols, ["enrollment_id"], ["last_modified", "extracted_at"])
+
+
 def enrollment_current_state(spark: SparkSession, base: str) -> DataFrame:
     """The latest version of each enrollment, ranked by last_modified then extracted_at."""
     return current_enrollments(read_table(spark, base, "enrollment"))
@@ -80,7 +95,7 @@ def school_report_from(current: DataFrame, school: DataFrame) -> DataFrame:
 
 def school_enrollment_report(spark: SparkSession, base: str) -> DataFrame:
     """Per school and year counts from the current enrollment state."""
-    current = current_enrollments(read_table(spark, base, "enrollment"))
+    current = current_for_reports(read_table(spark, base, "enrollment"))
     return school_report_from(current, read_table(spark, base, "school"))
 
 
@@ -96,7 +111,7 @@ def mobility_from(current: DataFrame) -> DataFrame:
 
 def student_mobility_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Per school year, the students enrolled at two or more schools."""
-    return mobility_from(current_enrollments(read_table(spark, base, "enrollment")))
+    return mobility_from(current_for_reports(read_table(spark, base, "enrollment")))
 
 
 _CURRENT_CTE = """
@@ -107,6 +122,12 @@ cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY en
         FROM (SELECT DISTINCT * FROM enrollment)) WHERE rn = 1)
 """
 
+_REPORT_CTE = """
+cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY enrollment_id ORDER BY last_modified DESC,
+          extracted_at DESC, student_usi DESC NULLS LAST, school_id DESC NULLS LAST, school_year DESC NULLS LAST,
+          enrollment_status DESC NULLS LAST) AS rn FROM enrollment) WHERE rn = 1)
+"""
+
 ENROLLMENT_DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM enrollment"
 
 ENROLLMENT_CURRENT_STATE_SQL = "WITH " + _CURRENT_CTE + """,
@@ -126,7 +147,7 @@ WITH r AS (
 SELECT * FROM r WHERE reasons <> ''
 """
 
-SCHOOL_ENROLLMENT_REPORT_SQL = "WITH " + _CURRENT_CTE + """
+SCHOOL_ENROLLMENT_REPORT_SQL = "WITH " + _REPORT_CTE + """
 SELECT c.school_id, c.school_year, s.name_of_institution, CAST(COUNT(*) AS BIGINT) AS enrollments,
        CAST(COUNT(DISTINCT c.student_usi) AS BIGINT) AS enrolled_students,
        CAST(COUNT(*) FILTER (WHERE lower(trim(c.enrollment_status)) = 'active') AS BIGINT) AS active,
@@ -135,7 +156,7 @@ FROM cur c LEFT JOIN school s ON s.school_id = c.school_id
 GROUP BY c.school_id, c.school_year, s.name_of_institution
 """
 
-STUDENT_MOBILITY_BY_YEAR_SQL = "WITH " + _CURRENT_CTE + """,
+STUDENT_MOBILITY_BY_YEAR_SQL = "WITH " + _REPORT_CTE + """,
 p AS (SELECT school_year, student_usi, COUNT(DISTINCT school_id) AS n FROM cur WHERE student_usi IS NOT NULL
       GROUP BY school_year, student_usi)
 SELECT school_year, CAST(COUNT(*) AS BIGINT) AS students, CAST(COUNT(*) FILTER (WHERE n >= 2) AS BIGINT) AS mobile_students,

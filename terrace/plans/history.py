@@ -167,9 +167,14 @@ def student_state_from_changes(spark: SparkSession, base: str) -> DataFrame:
 ENROLLMENT_ORDER = ["last_modified", "extracted_at"]
 
 
+# Extract columns an upsert reads; the others are pruned at the scan.
+UPSERT_COLUMNS = ["student_usi", "school_id", "enrollment_status", "entry_date", "school_year"]
+
+
 def enrollment_target(rows: DataFrame) -> DataFrame:
     """Upsert target: the latest version of each key, stamped with its extract time."""
-    latest = latest_per_key(rows, ["enrollment_id"], ENROLLMENT_ORDER)
+    latest = latest_per_key(rows.select("enrollment_id", *ENROLLMENT_ORDER, *UPSERT_COLUMNS), ["enrollment_id"],
+                            ENROLLMENT_ORDER)
     return latest.select("enrollment_id", "student_usi", "school_id", "enrollment_status",
                          F.col("entry_date").alias("enrollment_date"), F.col("extracted_at").alias("last_updated"),
                          "school_year")
@@ -241,9 +246,8 @@ def enrollment_state_replay(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_LATEST_TIEBREAK = """student_usi DESC NULLS LAST, school_id DESC NULLS LAST, entry_date DESC NULLS LAST,
-  exit_withdraw_date DESC NULLS LAST, entry_grade_level DESC NULLS LAST, exit_withdraw_type DESC NULLS LAST,
-  enrollment_status DESC NULLS LAST, school_year DESC NULLS LAST, batch_id DESC NULLS LAST"""
+_LATEST_TIEBREAK = """student_usi DESC NULLS LAST, school_id DESC NULLS LAST, enrollment_status DESC NULLS LAST,
+  entry_date DESC NULLS LAST, school_year DESC NULLS LAST"""
 
 STUDENT_SCD1_MERGE_SQL = """
 WITH b AS (SELECT batch_id FROM student_change GROUP BY batch_id ORDER BY COUNT(*) DESC, batch_id DESC LIMIT 1),

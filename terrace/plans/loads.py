@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from terrace.operators.audit import PIPELINE_END, PIPELINE_START, STEP_END, STEP_FAIL, STEP_START, RunLog
 from terrace.operators.history import latest_per_key, scd1_merge
 from terrace.plans.enrollment import ENROLLMENT_COLUMNS, validate_enrollments
-from terrace.plans.history import DEFAULT_CLOCK, busiest_batch
+from terrace.plans.history import DEFAULT_CLOCK, UPSERT_COLUMNS, busiest_batch
 from terrace.session import ensure_checkpoint_dir, scratch_path
 from terrace.sources.tables import path_exists, read_table, write_counted
 
@@ -70,7 +70,8 @@ def batch_load_once(spark: SparkSession, base: str, batches: list[str] | None =
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """The latest version per enrollment in upsert form, with its school year."""
-    latest = latest_per_key(rows, ["enrollment_id"], ["last_modified", "extracted_at"])
+    needed = rows.select("enrollment_id", "last_modified", "extracted_at", *UPSERT_COLUMNS)
+    latest = latest_per_key(needed, ["enrollment_id"], ["last_modified", "extracted_at"])
     return latest.select("enrollment_id", "student_usi", "school_id", "enrollment_status",
                          F.col("entry_date").alias("enrollment_date"), "school_year",
                          F.col("extracted_at").alias("last_updated"))
@@ -94,13 +95,16 @@ def refresh_partitions(spark: SparkSession, store: str, source: DataFrame, clock
     ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(store)
     keys = source.select("enrollment_id")
-    matched_old = stored.join(keys, "enrollment_id", "left_semi")
-    years = {r[0] for r in source.select("school_year").union(matched_old.select("school_year")).distinct().collect()}
+    # Matched keys may sit in any partition: find their years from two narrow columns only.
+    matched_years = stored.select("enrollment_id", "school_year").join(keys, "enrollment_id", "left_semi")
+    years = {r[0] for r in source.select("school_year").union(matched_years.select("school_year")).distinct().collect()}
     if only_years is not None:
         years &= set(only_years)
     touched = sorted(y for y in years if y is not None)
     if not touched:
         return []
+    # Whole rows are read from the touched partitions only (partition pruning on school_year).
+    matched_old = stored.where(F.col("school_year").isin(touched)).join(keys, "enrollment_id", "left_semi")
     merged = scd1_merge(matched_old.select(*STORE_COLUMNS), source.select(*STORE_COLUMNS), ["enrollment_id"],
                         ["enrollment_status", "enrollment_date", "school_year"], F.lit(clock).cast("timestamp"))
     kept = stored.where(F.col("school_year").isin(touched)).join(keys, "enrollment_id", "left_anti")

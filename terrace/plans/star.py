@@ -43,9 +43,15 @@ def dim_student_build(spark: SparkSession, base: str) -> DataFrame:
     return student_dimension_from(hub_rows, student_satellite_from(change))
 
 
+# Extract columns the fact reads; the others are pruned at the scan.
+FACT_SOURCE_COLUMNS = ["student_usi", "school_id", "entry_date", "exit_withdraw_date", "enrollment_status", "school_year"]
+
+
 def latest_enrollments(enrollment: DataFrame) -> DataFrame:
-    """The latest version of each enrollment: greatest last_modified, then extracted_at."""
-    return latest_per_key(enrollment, ["enrollment_id"], ["last_modified", "extracted_at"])
+    """The latest version of each enrollment (greatest last_modified, then extracted_at),
+    restricted to the columns the fact reads."""
+    cols = enrollment.select("enrollment_id", "last_modified", "extracted_at", *FACT_SOURCE_COLUMNS)
+    return latest_per_key(cols, ["enrollment_id"], ["last_modified", "extracted_at"])
 
 
 def enrollment_fact_from(enrollment: DataFrame, dim_student: DataFrame, dim_school: DataFrame) -> DataFrame:
@@ -104,8 +110,7 @@ dc AS (SELECT hc.school_id, ROW_NUMBER() OVER (ORDER BY hc.school_id) AS dim_sch
        FROM hc LEFT JOIN school s ON s.school_id = hc.school_id),
 latest AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY enrollment_id ORDER BY last_modified DESC, extracted_at DESC,
              student_usi DESC NULLS LAST, school_id DESC NULLS LAST, entry_date DESC NULLS LAST, exit_withdraw_date DESC NULLS LAST,
-             entry_grade_level DESC NULLS LAST, exit_withdraw_type DESC NULLS LAST, enrollment_status DESC NULLS LAST,
-             school_year DESC NULLS LAST, batch_id DESC NULLS LAST) AS rn FROM enrollment) WHERE rn = 1),
+             enrollment_status DESC NULLS LAST, school_year DESC NULLS LAST) AS rn FROM enrollment) WHERE rn = 1),
 fact AS (SELECT l.enrollment_id, ds.dim_student_id, dc.dim_school_id, l.entry_date AS enrollment_date,
                 l.exit_withdraw_date AS graduation_date, l.enrollment_status, l.school_year
          FROM latest l LEFT JOIN ds ON ds.student_usi = l.student_usi LEFT JOIN dc ON dc.school_id = l.school_id)
