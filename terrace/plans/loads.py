@@ -98,13 +98,12 @@ def refresh_partitions(spark: SparkSession, store: str, source: DataFrame, clock
     # Matched keys may sit in any partition: find their years from two narrow columns only.
     matched_years = stored.select("enrollment_id", "school_year").join(keys, "enrollment_id", "left_semi")
     years = {r[0] for r in source.select("school_year").union(matched_years.select("school_year")).distinct().collect()}
-    if only_years is not None:
-        years &= set(only_years)
-    touched = sorted(y for y in years if y is not None)
+    all_touched = sorted(y for y in years if y is not None)
+    touched = [y for y in all_touched if only_years is None or y in set(only_years)]
     if not touched:
         return []
     # Whole rows are read from the touched partitions only (partition pruning on school_year).
-    matched_old = stored.where(F.col("school_year").isin(touched)).join(keys, "enrollment_id", "left_semi")
+    matched_old = stored.where(F.col("school_year").isin(all_touched)).join(keys, "enrollment_id", "left_semi")
     merged = scd1_merge(matched_old.select(*STORE_COLUMNS), source.select(*STORE_COLUMNS), ["enrollment_id"],
                         ["enrollment_status", "enrollment_date", "school_year"], F.lit(clock).cast("timestamp"))
     kept = stored.where(F.col("school_year").isin(touched)).join(keys, "enrollment_id", "left_anti")

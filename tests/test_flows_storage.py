@@ -111,3 +111,16 @@ def test_daily_run_reports_four_steps_and_rerun_is_stable(spark, sf01, tmp_dir):
     assert [s for s, *_ in first] == ["load", "validate", "refresh", "partitions"]
     assert first == second and store1 == store2
     assert dict((s, r) for s, _, r in first)["load"] == enrollment.where(enrollment.batch_id == b).count()
+
+
+def test_redoing_one_partition_gives_the_same_store(spark, sf01, tmp_dir):
+    from terrace.plans.history import DEFAULT_CLOCK, busiest_batch
+    enrollment = read_table(spark, sf01, "enrollment")
+    b = busiest_batch(enrollment)
+    store = tmp_dir + "/store"
+    _, touched = loads.partition_refresh_run(spark, enrollment, b, DEFAULT_CLOCK, store)
+    before = Counter(spark_rows(spark.read.parquet(store)))
+    source = loads.latest_versions(enrollment.where(enrollment.batch_id == b))
+    redone = loads.refresh_partitions(spark, store, source, DEFAULT_CLOCK, only_years=touched[:1])
+    assert redone == touched[:1]
+    assert Counter(spark_rows(spark.read.parquet(store))) == before
