@@ -37,7 +37,8 @@ def busiest_batch(df: DataFrame) -> str:
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp") if isinstance(value, dt.datetime) else F.lit(value).cast("timestamp")
+    """A clock value as a timestamp literal."""
+    return F.lit(value).cast("timestamp")
 
 
 def distinct_changes(student_change: DataFrame) -> DataFrame:
