@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions import normalized
 from terrace.operators.history import latest_per_key, latest_with_versions
+from terrace.plans.history import enrollment_history_from
 from terrace.sources.tables import read_table
 
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_usi", "school_id", "entry_date", "exit_withdraw_date",
@@ -114,6 +117,49 @@ def student_mobility_by_year(spark: SparkSession, base: str) -> DataFrame:
     return mobility_from(current_for_reports(read_table(spark, base, "enrollment")))
 
 
+def status_transitions_from(history: DataFrame) -> DataFrame:
+    """Counts of status changes between consecutive versions of the same enrollment.
+
+    Consecutive versions are paired by an equi-join on (enrollment, end = next start), which
+    spreads a long history over tasks instead of ordering it in one window. Statuses are
+    compared without surrounding spaces and ignoring case; NULL is a status of its own.
+    """
+    prev = history.select("enrollment_id", F.col("end_ts").alias("_at"), normalized("enrollment_status").alias("from_status"))
+    nxt = history.select("enrollment_id", F.col("start_ts").alias("_at"), normalized("enrollment_status").alias("to_status"))
+    pairs = prev.where(F.col("_at").isNotNull()).join(nxt, ["enrollment_id", "_at"])
+    changed = pairs.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("enrollment_id").alias("enrollments"))
+
+
+def enrollment_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How enrollments move between statuses over their recorded history."""
+    return status_transitions_from(enrollment_history_from(read_table(spark, base, "enrollment")))
+
+
+def roster_as_of(enrollment: DataFrame, school: DataFrame, when) -> DataFrame:
+    """Per school, distinct students enrolled on ``when`` by their current enrollment dates.
+
+    A student is enrolled when the current version's entry date is on or before ``when`` and
+    the exit date is missing or after it.
+    """
+    cols = enrollment.select("enrollment_id", "last_modified", "extracted_at", "student_usi", "school_id", "entry_date",
+                             "exit_withdraw_date")
+    current = latest_per_key(cols, ["enrollment_id"], ["last_modified", "extracted_at"])
+    d = F.lit(when).cast("date")
+    on_day = current.where((F.col("entry_date") <= d) & (F.col("exit_withdraw_date").isNull() | (F.col("exit_withdraw_date") > d))
+                           & F.col("student_usi").isNotNull())
+    counts = on_day.groupBy("school_id").agg(F.count_distinct("student_usi").alias("enrolled_students"))
+    return (counts.join(school.select("school_id", "name_of_institution"), "school_id", "left")
+            .select("school_id", "name_of_institution", d.alias("as_of_date"), "enrolled_students"))
+
+
+def school_roster_as_of(spark: SparkSession, base: str, when=None) -> DataFrame:
+    """Students enrolled at each school on a date (2022-01-01 by default)."""
+    return roster_as_of(read_table(spark, base, "enrollment"), read_table(spark, base, "school"),
+                        when or dt.date(2022, 1, 1))
+
+
 _CURRENT_CTE = """
 cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY enrollment_id ORDER BY last_modified DESC,
           extracted_at DESC, student_usi DESC NULLS LAST, school_id DESC NULLS LAST, entry_date DESC NULLS LAST,
@@ -163,3 +209,30 @@ SELECT school_year, CAST(COUNT(*) AS BIGINT) AS students, CAST(COUNT(*) FILTER (
        (COUNT(*) FILTER (WHERE n >= 2)) / COUNT(*) AS mobility_rate
 FROM p GROUP BY school_year
 """
+
+ENROLLMENT_STATUS_TRANSITIONS_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY enrollment_id, last_modified ORDER BY extracted_at DESC,
+             enrollment_status DESC NULLS LAST, entry_date DESC NULLS LAST, student_usi DESC NULLS LAST,
+             school_id DESC NULLS LAST) AS rn FROM enrollment) WHERE rn = 1),
+o AS (SELECT *, ROW_NUMBER() OVER w AS k, LAG(enrollment_status) OVER w AS p1, LAG(entry_date) OVER w AS p2
+      FROM c WINDOW w AS (PARTITION BY enrollment_id ORDER BY last_modified)),
+v AS (SELECT enrollment_id, lower(trim(enrollment_status)) AS s, last_modified FROM o
+      WHERE k = 1 OR p1 IS DISTINCT FROM enrollment_status OR p2 IS DISTINCT FROM entry_date),
+t AS (SELECT enrollment_id, s AS from_status, LEAD(s) OVER (PARTITION BY enrollment_id ORDER BY last_modified) AS to_status,
+             LEAD(last_modified) OVER (PARTITION BY enrollment_id ORDER BY last_modified) AS nxt FROM v)
+SELECT from_status, to_status, CAST(COUNT(*) AS BIGINT) AS transitions, CAST(COUNT(DISTINCT enrollment_id) AS BIGINT) AS enrollments
+FROM t WHERE nxt IS NOT NULL AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status
+"""
+
+SCHOOL_ROSTER_AS_OF_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY enrollment_id ORDER BY last_modified DESC, extracted_at DESC,
+               student_usi DESC NULLS LAST, school_id DESC NULLS LAST, entry_date DESC NULLS LAST,
+               exit_withdraw_date DESC NULLS LAST) AS rn FROM enrollment) WHERE rn = 1)
+SELECT c.school_id, s.name_of_institution, DATE '2022-01-01' AS as_of_date,
+       CAST(COUNT(DISTINCT c.student_usi) AS BIGINT) AS enrolled_students
+FROM cur c LEFT JOIN school s ON s.school_id = c.school_id
+WHERE c.entry_date <= DATE '2022-01-01' AND (c.exit_withdraw_date IS NULL OR c.exit_withdraw_date > DATE '2022-01-01')
+  AND c.student_usi IS NOT NULL
+GROUP BY c.school_id, s.name_of_institution
+"""

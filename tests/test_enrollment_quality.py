@@ -67,3 +67,12 @@ def test_malformed_rules_report_errors_without_breaking_the_suite(spark):
     got = {r[0]: (r[3], r[4]) for r in spark_rows(evaluate_rules(spark, rules, {"t": t}))}
     assert got == {1: ("1", "fail"), 2: (None, "error"), 3: (None, "error"), 4: (None, "error"),
                    5: (None, "error"), 6: (None, "error"), 7: (None, "error")}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (enrollment.enrollment_status_transitions, enrollment.ENROLLMENT_STATUS_TRANSITIONS_SQL),
+    (enrollment.school_roster_as_of, enrollment.SCHOOL_ROSTER_AS_OF_SQL),
+    (quality.student_change_latency, quality.STUDENT_CHANGE_LATENCY_SQL),
+])
+def test_added_queries_match_reference_sql(spark, sf01, job, sql):
+    assert_same_bag(job(spark, sf01), sql, sf01)
