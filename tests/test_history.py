@@ -93,3 +93,18 @@ def test_segmented_windows_equal_plain_windows_on_a_hot_key(spark):
     a = close_ranges(versions, ["k"], "s", "e")
     b = close_ranges(versions, ["k"], "s", "e", segment=day_segment(versions, "s"))
     assert sorted(spark_rows(a)) == sorted(spark_rows(b))
+
+
+def test_hot_keys_switch_to_day_segments_with_the_same_result(spark):
+    import random
+
+    from terrace.operators.history import hot_key_segment
+    rnd = random.Random(3)
+    rows = [(1 if i % 4 else 2, dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 500)), i,
+             rnd.choice(["A", "B", None])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp, id bigint, v string")
+    assert hot_key_segment(df, ["k"], "ts", limit=1000) is None
+    assert hot_key_segment(df, ["k"], "ts", limit=100) is not None
+    plain = versions_from_changes(df, ["k"], "ts", ["id"], ["v"], hot_key_rows=1000)
+    split = versions_from_changes(df, ["k"], "ts", ["id"], ["v"], hot_key_rows=100)
+    assert sorted(spark_rows(plain), key=repr) == sorted(spark_rows(split), key=repr)
