@@ -57,31 +57,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder this job created under the checkpoint folder."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def publish_staged(spark: SparkSession, staged: str, target: str) -> None:
-    """Replace ``target`` with the folder ``staged``, keeping the old copy until the swap.
+    """Replace ``target`` with the checked copy in ``staged``, then drop the staged copy.
 
-    The old folder is moved aside, the staged one renamed into place, and the old copy removed
-    only after that succeeded. With one writer this never leaves the target missing or empty;
-    it is not atomic on object stores, where a transactional table format should be used.
+    Spark overwrites the target from the staged files, so the target is never the source of
+    its own overwrite, and replacing the old files is left to Spark's overwrite. This is not
+    atomic; where readers must never see a partial table, use a transactional table format.
     """
-    fs, target_path = _fs(spark, target)
-    _, staged_path = _fs(spark, staged)
-    jvm = spark.sparkContext._jvm
-    parent = target_path.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    backup = None
-    if fs.exists(target_path):
-        backup = jvm.org.apache.hadoop.fs.Path(staged.rstrip("/") + ".previous")
-        if not fs.rename(target_path, backup):
-            raise IOError(f"could not move {target} aside")
-    if not fs.rename(staged_path, target_path):
-        if backup is not None:
-            fs.rename(backup, target_path)
-        raise IOError(f"could not publish {staged} as {target}")
-    if backup is not None:
-        # The backup was created by this call, so removing it is ours to do.
-        fs.delete(backup, True)
+    spark.read.parquet(staged).write.mode("overwrite").option("compression", "snappy").parquet(target)
+    remove_scratch(spark, staged)
 
 
 def overwrite_parquet(spark: SparkSession, df: DataFrame, target: str, check=None) -> int:
@@ -93,6 +84,10 @@ def overwrite_parquet(spark: SparkSession, df: DataFrame, target: str, check=Non
     staged = scratch_path(spark, "staged")
     rows = write_counted(df, staged)
     if check is not None:
-        check(spark.read.parquet(staged))
+        try:
+            check(spark.read.parquet(staged))
+        except Exception:
+            remove_scratch(spark, staged)
+            raise
     publish_staged(spark, staged, target)
     return rows
