@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.functions import batch_date, utc_date
@@ -87,46 +87,61 @@ def satellite_replay_from(student_change: DataFrame) -> DataFrame:
     """The satellite loaded batch by batch, each batch compared with what is already stored.
 
     Within a batch a key's rows are compared with their predecessor in the batch; the first is
-    compared with the stored row of greatest load time. Because a late row can be kept or not
-    depending on what earlier batches stored, each key's rows are replayed in batch order in
-    one sequential pass: rows are hash partitioned by student and sorted, and each partition
-    is scanned once with pandas, so batches need no driver loop and keys no per-group call.
+    compared with the stored row of greatest load time. Only that first comparison depends on
+    earlier batches, so the work splits in two:
+
+    - every row after a batch's first is kept or not by a window over (key, batch), in parallel;
+    - per (key, batch) one summary row holds the first row and the greatest row kept after it,
+      and a sequential pass over these summaries (one per batch, not per change) decides the
+      first rows, carrying the stored latest row from batch to batch.
+
+    The sequential pass runs as one sorted scan per partition with pandas; its input grows with
+    the number of batches of a key, not with its changes.
     """
+    attrs = list(STUDENT_ATTRIBUTES)
     rows = (student_change.where(F.upper("operation") != "D")
-            .select("change_id", "student_usi", F.col("changed_at").alias("load_ts"), *STUDENT_ATTRIBUTES, "batch_id")
+            .select("change_id", "student_usi", F.col("changed_at").alias("load_ts"), *attrs, "batch_id")
             .dropDuplicates(["change_id"]))
-    schema = "change_id bigint, student_usi bigint, load_ts timestamp, " + ", ".join(f"{a} string" for a in STUDENT_ATTRIBUTES)
-    attributes = list(STUDENT_ATTRIBUTES)
-
-    def _replay_sorted(batches):
-        """Replay sorted satellite rows (by student, batch, load time, change id) across batches.
-
-        Runs over one partition's Arrow batches in order, carrying per-key state across batch
-        boundaries; only the keep flags are computed in Python, the rows stay columnar.
-        """
+    values = F.struct(*[F.col(a) for a in attrs])
+    w = Window.partitionBy("student_usi", "batch_id").orderBy("load_ts", "change_id")
+    marked = rows.withColumn("_pos", F.row_number().over(w)).withColumn("_prev", F.lag(values).over(w))
+    inner_kept = marked.where((F.col("_pos") > 1) & ~values.eqNullSafe(F.col("_prev")))
+    firsts = marked.where(F.col("_pos") == 1)
+    inner_best = inner_kept.groupBy("student_usi", "batch_id").agg(
+        F.max(F.struct("load_ts", "change_id", *attrs)).alias("_a"))
+    summary = (firsts.select("student_usi", "batch_id", F.col("load_ts").alias("f_ts"), F.col("change_id").alias("f_id"),
+                             *[F.col(a).alias(f"f_{a}") for a in attrs])
+               .join(inner_best, ["student_usi", "batch_id"], "left")
+               .select("student_usi", "batch_id", "f_ts", "f_id", *[f"f_{a}" for a in attrs],
+                       F.col("_a.load_ts").alias("a_ts"), F.col("_a.change_id").alias("a_id"),
+                       *[F.col(f"_a.{a}").alias(f"a_{a}") for a in attrs]))
+
+    def decide(batches):
         import pandas as pd
 
-        key = latest_key = latest_vals = prev_batch = prev_vals = None
+        key = stored = None
         for pdf in batches:
-            attrs = [pdf[a].astype(object).where(pdf[a].notna(), None).tolist() for a in attributes]
-            keys, batch_ids = pdf["student_usi"].tolist(), pdf["batch_id"].tolist()
-            order = list(zip(pdf["load_ts"].tolist(), pdf["change_id"].tolist()))
+            cols = {c: pdf[c].astype(object).where(pdf[c].notna(), None).tolist() for c in pdf.columns}
             keep = []
-            for i, k in enumerate(keys):
-                vals = tuple(col[i] for col in attrs)
+            for i, k in enumerate(cols["student_usi"]):
                 if k != key:
-                    key, latest_key, latest_vals, prev_batch, prev_vals = k, None, None, None, None
-                compare_to = latest_vals if batch_ids[i] != prev_batch else prev_vals
-                kept = compare_to is None or vals != compare_to
-                if kept and (latest_key is None or order[i] > latest_key):
-                    latest_key, latest_vals = order[i], vals
+                    key, stored = k, None
+                first = (cols["f_ts"][i], cols["f_id"][i], tuple(cols[f"f_{a}"][i] for a in attrs))
+                kept = stored is None or first[2] != stored[2]
                 keep.append(kept)
-                prev_batch, prev_vals = batch_ids[i], vals
-            out = pdf[pd.Series(keep, index=pdf.index)]
-            yield out[["change_id", "student_usi", "load_ts", *attributes]]
-
-    ordered = rows.repartition("student_usi").sortWithinPartitions("student_usi", "batch_id", "load_ts", "change_id")
-    return ordered.mapInPandas(_replay_sorted, schema)
+                for cand in ([first] if kept else []) + (
+                        [(cols["a_ts"][i], cols["a_id"][i], tuple(cols[f"a_{a}"][i] for a in attrs))]
+                        if cols["a_id"][i] is not None else []):
+                    if stored is None or cand[:2] > stored[:2]:
+                        stored = cand
+            yield pd.DataFrame({"student_usi": pdf["student_usi"], "batch_id": pdf["batch_id"],
+                                "first_kept": pd.Series(keep, index=pdf.index, dtype=bool)})
+
+    ordered = summary.repartition("student_usi").sortWithinPartitions("student_usi", "batch_id")
+    decisions = ordered.mapInPandas(decide, "student_usi bigint, batch_id string, first_kept boolean")
+    kept_firsts = firsts.join(decisions.where("first_kept"), ["student_usi", "batch_id"], "left_semi")
+    out_cols = ["change_id", "student_usi", "load_ts", *attrs]
+    return inner_kept.select(*out_cols).unionByName(kept_firsts.select(*out_cols))
 
 
 def satellite_incremental_replay(spark: SparkSession, base: str) -> DataFrame:

@@ -71,10 +71,14 @@ def test_satellite_replay_compares_late_rows_with_the_stored_latest(spark):
     assert kept == [1, 2, 3, 4, 6]
 
 
-def test_satellite_replay_matches_a_batch_by_batch_simulation(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_satellite_replay_matches_a_batch_by_batch_simulation(spark, data_dir, folder):
     """Brute force: load each batch in order against a Python store of kept rows."""
+    import os
+
     from terrace.plans.vault import STUDENT_ATTRIBUTES, satellite_incremental_replay
     from terrace.sources.tables import read_table
+    sf01 = os.path.join(data_dir, folder)
     rows = read_table(spark, sf01, "student_change").collect()
     seen, by_batch = set(), {}
     for r in rows:
