@@ -23,7 +23,7 @@ from terrace.plans.bronze import checked_bronze_load
 from terrace.plans.star import enrollment_fact_from, school_dimension_from, student_dimension_from
 from terrace.plans.vault import enrollment_link_from, school_hub_from, student_hub_from, student_satellite_from
 from terrace.session import scratch_path
-from terrace.sources.tables import overwrite_parquet, read_table
+from terrace.sources.tables import overwrite_parquet, path_exists, read_table
 
 SOURCE_TABLES = ["landing_file", "student", "student_change", "school", "school_change", "enrollment"]
 
@@ -38,6 +38,12 @@ class Step:
     depends_on: list[str] = field(default_factory=list)
     checks: list[CountCheck] = field(default_factory=list)
     warn_checks: list[CountCheck] = field(default_factory=list)
+    step_name: str | None = None
+
+    @property
+    def audit_name(self) -> str:
+        """The step's name in the audit log (the table name unless declared otherwise)."""
+        return self.step_name or self.table
 
 
 def _count_rows() -> CountCheck:
@@ -52,8 +58,10 @@ def medallion_steps() -> list[Step]:
     """
     return [
         Step("bronze_students", "bronze", lambda t: bronze_entity(t["landing_file"], "student"), [],
-             [_count_rows(), CountCheck("not_null_student_usi", F.count_if(F.col("student_usi").isNull()), "==", 0)]),
-        Step("bronze_schools", "bronze", lambda t: bronze_entity(t["landing_file"], "school"), [], [_count_rows()]),
+             [_count_rows(), CountCheck("not_null_student_usi", F.count_if(F.col("student_usi").isNull()), "==", 0)],
+             step_name="students"),
+        Step("bronze_schools", "bronze", lambda t: bronze_entity(t["landing_file"], "school"), [], [_count_rows()],
+             step_name="schools"),
         Step("hub_student", "silver", lambda t: student_hub_from(t["student"], t["student_change"]), [],
              [CountCheck("unique_keys", F.count(F.lit(1)) - F.count_distinct("student_usi"), "==", 0)]),
         Step("hub_school", "silver", lambda t: school_hub_from(t["school"], t["school_change"])),
@@ -71,17 +79,37 @@ def medallion_steps() -> list[Step]:
     ]
 
 
-def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFrame], base_path: str, log: RunLog) -> list[tuple]:
-    """Run steps in order; returns (table, layer, status, rows) per step."""
+def finished_steps(spark: SparkSession, audit_path: str | None, batch_id: str, pipeline_name: str) -> set[str]:
+    """Steps that logged STEP_END for this batch and flow in an earlier run."""
+    if audit_path is None or not path_exists(spark, audit_path):
+        return set()
+    done = (spark.read.parquet(audit_path)
+            .where((F.col("batch_id") == batch_id) & (F.col("pipeline_name") == pipeline_name)
+                   & (F.col("event") == STEP_END))
+            .select("step_name").distinct().collect())
+    return {r[0] for r in done}
+
+
+def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFrame], base_path: str, log: RunLog,
+              skip: set[str] | None = None) -> list[tuple]:
+    """Run steps in order; returns (table, layer, status, rows) per step.
+
+    Steps in ``skip`` finished in an earlier run of the same batch: they are not rebuilt, and
+    their published tables are read so later steps can use them.
+    """
     tables = dict(sources)
     failed: set[str] = set()
     results = []
     for step in steps:
+        if skip and step.audit_name in skip:
+            tables[step.table] = spark.read.parquet(f"{base_path}/{step.layer}/{step.table}")
+            results.append((step.table, step.layer, "finished", None))
+            continue
         if any(d in failed for d in step.depends_on):
             failed.add(step.table)
             results.append((step.table, step.layer, "skipped", None))
             continue
-        log.log(STEP_START, step.table)
+        log.log(STEP_START, step.audit_name)
         t0 = time.monotonic()
         target = f"{base_path}/{step.layer}/{step.table}"
 
@@ -94,7 +122,7 @@ def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFra
         try:
             rows = overwrite_parquet(spark, step.build(tables), target, check=check)
         except Exception as exc:
-            log.log(STEP_FAIL, step.table, time.monotonic() - t0, str(exc))
+            log.log(STEP_FAIL, step.audit_name, time.monotonic() - t0, str(exc))
             failed.add(step.table)
             results.append((step.table, step.layer, "failed", None))
             continue
@@ -103,19 +131,26 @@ def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFra
         if step.warn_checks:
             warnings = evaluate_counts(tables[step.table], step.warn_checks).where(~F.col("passed")).collect()
         note = ", ".join(f"warning {r['check']}={r['observed']}" for r in warnings) or None
-        log.log(STEP_END, step.table, time.monotonic() - t0, note)
+        log.log(STEP_END, step.audit_name, time.monotonic() - t0, note)
         results.append((step.table, step.layer, "success", rows))
     return results
 
 
 def build_medallion(spark: SparkSession, sources: dict[str, DataFrame], base_path: str, audit_path: str | None,
-                    batch_id: str | None = None, pipeline_name: str = "sis_medallion") -> list[tuple]:
-    """Build the nine layered tables under ``base_path`` with checks and audit events."""
+                    batch_id: str | None = None, pipeline_name: str = "sis_medallion", resume: bool = False,
+                    steps: list[Step] | None = None) -> list[tuple]:
+    """Build the nine layered tables under ``base_path`` with checks and audit events.
+
+    With ``resume`` and an earlier run's ``batch_id``, steps that already finished (per the
+    audit log) are skipped and their published tables read instead, so a restart runs only
+    the remaining steps, in declared order, under the same batch id.
+    """
     batch_id = batch_id or dt.datetime.now(dt.timezone.utc).strftime("auto_%Y%m%d_%H%M%S")
+    skip = finished_steps(spark, audit_path, batch_id, pipeline_name) if resume else set()
     log = RunLog(spark, audit_path, batch_id, pipeline_name)
     log.log(PIPELINE_START)
     t0 = time.monotonic()
-    results = run_steps(spark, medallion_steps(), sources, base_path, log)
+    results = run_steps(spark, steps or medallion_steps(), sources, base_path, log, skip)
     log.log(PIPELINE_END, None, time.monotonic() - t0)
     log.flush()
     return results

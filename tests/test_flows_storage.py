@@ -124,3 +124,53 @@ def test_redoing_one_partition_gives_the_same_store(spark, sf01, tmp_dir):
     redone = loads.refresh_partitions(spark, store, source, DEFAULT_CLOCK, only_years=touched[:1])
     assert redone == touched[:1]
     assert Counter(spark_rows(spark.read.parquet(store))) == before
+
+
+def test_failed_step_skips_dependents_and_resume_runs_only_the_rest(spark, sf001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from terrace.plans.flows import SOURCE_TABLES, build_medallion, medallion_steps
+    sources = {t: read_table(spark, sf001, t) for t in SOURCE_TABLES}
+    steps = medallion_steps()
+    broken = [s for s in steps]
+    hub = next(s for s in broken if s.table == "hub_student")
+    original_build = hub.build
+    hub.build = lambda t: original_build(t).withColumn("student_usi", F.lit(1).cast("bigint"))  # duplicate keys
+    audit_path = tmp_dir + "/audit"
+    first = build_medallion(spark, sources, tmp_dir + "/lake", audit_path, "b1", steps=broken)
+    status = {t: st for t, _, st, _ in first}
+    assert status["hub_student"] == "failed"
+    assert status["link_enrollment"] == status["dim_student"] == status["fact_enrollment"] == "skipped"
+    assert status["bronze_students"] == status["hub_school"] == status["dim_school"] == "success"
+    second = build_medallion(spark, sources, tmp_dir + "/lake", audit_path, "b1", resume=True)
+    status2 = {t: st for t, _, st, _ in second}
+    assert status2["bronze_students"] == status2["hub_school"] == status2["dim_school"] == "finished"
+    assert all(status2[t] == "success" for t in ["hub_student", "link_enrollment", "dim_student", "fact_enrollment"])
+    events = spark.read.parquet(audit_path).where("batch_id = 'b1' AND event = 'STEP_START'")
+    assert events.where("step_name = 'hub_school'").count() == 1
+
+
+def test_bronze_ingest_publishes_checks_quarantines_and_logs(spark, sf001, tmp_dir):
+    from terrace.operators.audit import RunLog
+    from terrace.plans.bronze import ingest_to_bronze
+    landing = read_table(spark, sf001, "landing_file")
+    log = RunLog(spark, tmp_dir + "/audit", "b1", "bronze")
+    rows = ingest_to_bronze(spark, landing, "student", tmp_dir + "/bronze", log)
+    log.flush()
+    assert rows == spark.read.parquet(tmp_dir + "/bronze/bronze_students").count() > 0
+    spark.read.parquet(tmp_dir + "/bronze/bronze_students_quarantine").count()
+    events = [r[0] for r in spark.read.parquet(tmp_dir + "/audit").orderBy("timestamp").select("event").collect()]
+    assert events == ["STEP_START", "STEP_END"]
+    empty = landing.where("false")
+    with pytest.raises(ValueError):
+        ingest_to_bronze(spark, empty, "student", tmp_dir + "/bronze")
+    assert spark.read.parquet(tmp_dir + "/bronze/bronze_students").count() == rows
+
+
+def test_medallion_audit_steps_match_the_declared_restart_steps(spark, sf001, tmp_dir):
+    from terrace.operators.audit import pending_steps
+    from terrace.plans.audit import declared_steps
+    from terrace.plans.flows import SOURCE_TABLES, build_medallion
+    sources = {t: read_table(spark, sf001, t) for t in SOURCE_TABLES}
+    build_medallion(spark, sources, tmp_dir + "/lake", tmp_dir + "/audit", "b2")
+    assert pending_steps(spark.read.parquet(tmp_dir + "/audit"), declared_steps(spark)).count() == 0
