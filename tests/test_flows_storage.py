@@ -174,3 +174,15 @@ def test_medallion_audit_steps_match_the_declared_restart_steps(spark, sf001, tm
     sources = {t: read_table(spark, sf001, t) for t in SOURCE_TABLES}
     build_medallion(spark, sources, tmp_dir + "/lake", tmp_dir + "/audit", "b2")
     assert pending_steps(spark.read.parquet(tmp_dir + "/audit"), declared_steps(spark)).count() == 0
+
+
+def test_bronze_flow_retries_then_fails_and_keeps_the_old_table(spark, sf001, tmp_dir):
+    from terrace.plans.bronze import checked_bronze_load
+    landing = read_table(spark, sf001, "landing_file")
+    ok = checked_bronze_load(spark, landing, tmp_dir + "/bronze", tmp_dir + "/audit", "b1")
+    with pytest.raises(RuntimeError):
+        checked_bronze_load(spark, landing.where("false"), tmp_dir + "/bronze", tmp_dir + "/audit", "b2")
+    assert spark.read.parquet(tmp_dir + "/bronze/bronze_students").count() == ok["rows"]
+    events = [r[0] for r in spark.read.parquet(tmp_dir + "/audit").where("batch_id = 'b2'")
+              .orderBy("timestamp").select("event").collect()]
+    assert events == ["PIPELINE_START"] + ["STEP_START", "STEP_FAIL"] * 4 + ["PIPELINE_END"]
