@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from terrace.operators.audit import AUDIT_COLUMNS, events_frame, flow_runs, pending_steps, step_durations, step_summary
 from terrace.sources.tables import read_table

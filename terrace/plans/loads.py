@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.audit import PIPELINE_END, PIPELINE_START, STEP_END, STEP_FAIL, STEP_START, RunLog
 from terrace.operators.history import latest_per_key, scd1_merge
-from terrace.plans.enrollment import ENROLLMENT_COLUMNS, validate_enrollments
+from terrace.plans.enrollment import validate_enrollments
 from terrace.plans.history import DEFAULT_CLOCK, UPSERT_COLUMNS, busiest_batch
 from terrace.session import ensure_checkpoint_dir, scratch_path
 from terrace.sources.tables import path_exists, read_table, write_counted
