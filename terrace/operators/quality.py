@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, NullType, StringType
 
 from terrace.functions import parse_date_iso, parse_int64
 
@@ -119,16 +120,36 @@ LITERAL_PATTERN = re.compile(
     r"^\s*(NULL|TRUE|FALSE|[+-]?[0-9]+(\.[0-9]+)?|'(?:[^']|'')*'|(DATE|TIMESTAMP)\s*'[^']*')\s*$", re.IGNORECASE)
 
 
-def rule_status(observed: Column, operator: str | None, expected: str | None) -> Column:
-    """'pass', 'fail', or 'error' (unknown operator, NULL or non-literal expected, NULL observed)."""
+def rule_status(observed: Column, operator: str | None, expected: str | None, observed_type=None,
+                expected_type=None) -> Column:
+    """'pass', 'fail', or 'error' (unknown operator, NULL or non-literal expected, NULL observed).
+
+    When exactly one side is text, it is read as the other side's type with ``try_cast``, so
+    text that is no number or date gives 'error' instead of failing the whole report.
+    """
     if operator not in OPERATORS or expected is None or not LITERAL_PATTERN.match(expected):
         return F.lit("error")
     exp = F.expr(expected)
-    result = OPERATORS[operator](observed, exp)
-    return (F.when(observed.isNull() | exp.isNull(), F.lit("error"))
+    obs = observed
+    if observed_type is not None and expected_type is not None:
+        obs_text = isinstance(observed_type, StringType)
+        exp_text = isinstance(expected_type, StringType)
+        if obs_text and not exp_text and not isinstance(expected_type, NullType):
+            obs = observed.try_cast(expected_type)
+        elif exp_text and not obs_text:
+            exp = exp.try_cast(observed_type)
+    result = OPERATORS[operator](obs, exp)
+    return (F.when(obs.isNull() | exp.isNull(), F.lit("error"))
             .when(result, F.lit("pass")).otherwise(F.lit("fail")))
 
 
+def _literal_type(spark, expected: str | None):
+    """The type of an expected literal, or None when it is missing or not a literal."""
+    if expected is None or not LITERAL_PATTERN.match(expected):
+        return None
+    return spark.range(1).select(F.expr(expected)).schema[0].dataType
+
+
 def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
@@ -159,14 +180,18 @@ def _rule_part(spark, rule: dict, tables: dict[str, DataFrame], report):
         cols = [x.strip() for x in col.split(",")]
         dup = (df.where(_all([F.col(c).isNotNull() for c in cols])).groupBy(*cols).count()
                .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v")))
-        return report(dup, rule, F.col("v"), rule_status(F.col("v"), rule["operator"], rule["expected"]))
+        return report(dup, rule, F.col("v"), rule_status(F.col("v"), rule["operator"], rule["expected"], LongType(),
+                                                         _literal_type(spark, rule["expected"])))
     if kind == "referential":
         o = orphans(df.select(col), col, tables[rule["ref_table"]], rule["ref_column_or_arg"])
-        return report(o, rule, F.col("orphan_rows"), rule_status(F.col("orphan_rows"), rule["operator"], rule["expected"]))
+        return report(o, rule, F.col("orphan_rows"), rule_status(F.col("orphan_rows"), rule["operator"], rule["expected"],
+                                                                 LongType(), _literal_type(spark, rule["expected"])))
     if kind == "sql":
         result = spark.sql(rule["ref_column_or_arg"])
         one = result.select(F.col(result.columns[0]).alias("v")).agg(F.count(F.lit(1)).alias("n"), F.first("v").alias("v"))
-        status = F.when(F.col("n") != 1, F.lit("error")).otherwise(rule_status(F.col("v"), rule["operator"], rule["expected"]))
+        status = F.when(F.col("n") != 1, F.lit("error")).otherwise(
+            rule_status(F.col("v"), rule["operator"], rule["expected"], result.schema[0].dataType,
+                        _literal_type(spark, rule["expected"])))
         return report(one, rule, F.when(F.col("n") == 1, F.col("v")), status)
     raise ValueError(f"unknown check kind {kind!r}")
 
@@ -210,7 +235,8 @@ def evaluate_rules(spark, rules: list[dict], tables: dict[str, DataFrame]) -> Da
             rows.append(F.struct(F.lit(rule["rule_id"]).cast("bigint").alias("rule_id"),
                                  F.lit(target).alias("target_table"), F.lit(rule["check_kind"]).alias("check_kind"),
                                  v.cast("string").alias("observed"),
-                                 rule_status(v, rule["operator"], rule["expected"]).alias("status"),
+                                 rule_status(v, rule["operator"], rule["expected"], LongType(),
+                                             _literal_type(spark, rule["expected"])).alias("status"),
                                  F.lit(rule["severity"]).alias("severity")))
         parts.append(agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     return reduce(lambda a, b: a.unionByName(b), parts)

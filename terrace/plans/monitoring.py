@@ -60,8 +60,8 @@ def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int
 
     The model is learned from each batch's predecessors only: the median and the median
     absolute deviation of log row counts over the previous ``history`` batches of the same
-    weekday kind (weekday or weekend). A batch is flagged when its robust z-score exceeds
-    ``threshold``; batches with fewer than ``min_history`` predecessors are scored as normal.
+    weekday kind (weekday or weekend), with the spread floored at the counting noise of the
+    expected volume. A batch is flagged when its robust z-score exceeds ``threshold``; batches with fewer than ``min_history`` predecessors are scored as normal.
     Batches are first reduced to one row each, so the windows run over a small table of batch
     days (one row per day), not over the extracts.
     """
@@ -76,7 +76,10 @@ def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int
     with_med = with_hist.withColumn("_med", F.when(F.size("_hist") >= min_history, median))
     mad = F.expr("array_sort(transform(_hist, x -> abs(x - _med)))[cast(floor((size(_hist) - 1) / 2) as int)]")
     scored = with_med.withColumn("_mad", F.when(F.col("_med").isNotNull(), mad))
-    z = (F.col("_log") - F.col("_med")) / (F.greatest(F.col("_mad"), F.lit(0.05)) * F.lit(1.4826))
+    # Spread: the robust deviation, but never below the counting noise of the expected volume
+    # (about 1 / sqrt(count) on the log scale), so small daily counts do not look anomalous.
+    spread = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1.0) / F.sqrt(F.expm1(F.col("_med")) + F.lit(1.0)))
+    z = (F.col("_log") - F.col("_med")) / spread
     return scored.select(
         "batch_id", "batch_date", "rows", F.size("_hist").alias("history_batches"),
         F.round(F.expm1(F.col("_med"))).alias("expected_rows"), z.alias("robust_z"),

@@ -76,3 +76,19 @@ def test_malformed_rules_report_errors_without_breaking_the_suite(spark):
 ])
 def test_added_queries_match_reference_sql(spark, sf01, job, sql):
     assert_same_bag(job(spark, sf01), sql, sf01)
+
+
+def test_text_against_numbers_reports_errors_not_failures(spark):
+    from terrace.operators.quality import evaluate_rules
+    t = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    t.createOrReplaceTempView("typed_rules_t")
+    base = dict(target_table="t", ref_table=None, column_name=None, severity="warn")
+    rules = [
+        dict(base, rule_id=1, check_kind="sql", ref_column_or_arg="SELECT v FROM typed_rules_t", operator="==", expected="5"),
+        dict(base, rule_id=2, check_kind="row_count", ref_column_or_arg=None, operator="==", expected="'abc'"),
+        dict(base, rule_id=3, check_kind="row_count", ref_column_or_arg=None, operator="==", expected="'1'"),
+        dict(base, rule_id=4, check_kind="sql", ref_column_or_arg="SELECT CAST(k AS STRING) FROM typed_rules_t",
+             operator=">=", expected="1"),
+    ]
+    got = {r[0]: r[4] for r in spark_rows(evaluate_rules(spark, rules, {"t": t}))}
+    assert got == {1: "error", 2: "error", 3: "pass", 4: "pass"}
