@@ -274,7 +274,8 @@ j AS (SELECT t.school_id AS t_id, s.school_id AS s_id, t.name_of_institution AS
              (t.school_id IS NOT NULL AND s.school_id IS NOT NULL AND (t.name_of_institution IS DISTINCT FROM s.name_of_institution
               OR t.address IS DISTINCT FROM s.address)) AS changed
       FROM t FULL OUTER JOIN s ON t.school_id = s.school_id)
-SELECT t_id, tn, ta, ts, NULL::DATE, 1 FROM j WHERE t_id IS NOT NULL AND NOT changed
+SELECT t_id AS school_id, tn AS name_of_institution, ta AS address, ts AS start_date, NULL::DATE AS end_date,
+       1 AS current_flag FROM j WHERE t_id IS NOT NULL AND NOT changed
 UNION ALL SELECT t_id, tn, ta, ts, DATE '2024-08-01', 0 FROM j WHERE changed AND ts < DATE '2024-08-01'
 UNION ALL SELECT COALESCE(t_id, s_id), sn, sa, DATE '2024-08-01', NULL::DATE, 1 FROM j WHERE changed OR t_id IS NULL
 """
