@@ -189,7 +189,7 @@ def scd2_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked:
     closed at ``as_of_date`` and a new version opened there; if the current version already
     started on that date its values are replaced instead. New keys open at the date; keys not
     in the source stay current; closed versions are never touched. The job fails when the date
-    lies before a matched current version's start.
+    lies before the start of any current version.
     """
     closed_hist = history.where(F.col(flag) == 0)
     current = history.where(F.col(flag) == 1)
@@ -201,7 +201,7 @@ def scd2_merge(history: DataFrame, source: DataFrame, keys: list[str], tracked:
     key_cols = [F.when(in_t, F.col(f"t.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in keys]
     changed = in_t & in_s & null_safe_differs([F.col(f"t.{c}") for c in tracked], [F.col(f"s.{c}") for c in tracked])
     t_start = F.col(f"t.{start}")
-    guard = F.when(changed & (t_start > as_of_date),
+    guard = F.when(in_t & (t_start > as_of_date),
                    F.raise_error(F.lit("merge date lies before the start of a current version")))
     null_date = F.lit(None).cast("date")
 

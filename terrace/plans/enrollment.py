@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terrace.functions import normalized
 from terrace.operators.history import latest_per_key, latest_with_versions
 from terrace.plans.history import enrollment_history_from
-from terrace.sources.tables import read_table
+from terrace.sources.tables import read_table, write_counted
 
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_usi", "school_id", "entry_date", "exit_withdraw_date",
                       "entry_grade_level", "exit_withdraw_type", "enrollment_status", "school_year", "batch_id",
@@ -78,6 +78,19 @@ def enrollment_validation_quarantine(spark: SparkSession, base: str) -> DataFram
     return checked.where(F.col("reasons").isNotNull())
 
 
+def publish_validation(enrollment: DataFrame, student: DataFrame, school: DataFrame, validated_path: str,
+                       quarantine_path: str) -> tuple[int, int]:
+    """Write clean extract rows as the validated table and failing rows, with reasons, to quarantine.
+
+    The checks run once: the checked rows are frozen in the checkpoint folder and both tables
+    are written from them. Returns (clean rows, quarantined rows).
+    """
+    checked = validate_enrollments(enrollment, student, school).checkpoint(eager=True)
+    clean = write_counted(checked.where(F.col("reasons").isNull()).drop("reasons"), validated_path)
+    failed = write_counted(checked.where(F.col("reasons").isNotNull()), quarantine_path)
+    return clean, failed
+
+
 def school_report_from(current: DataFrame, school: DataFrame) -> DataFrame:
     """Per school and year: enrollments, distinct students, active and withdrawn enrollments.
 

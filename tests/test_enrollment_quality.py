@@ -92,3 +92,13 @@ def test_text_against_numbers_reports_errors_not_failures(spark):
     ]
     got = {r[0]: r[4] for r in spark_rows(evaluate_rules(spark, rules, {"t": t}))}
     assert got == {1: "error", 2: "error", 3: "pass", 4: "pass"}
+
+
+def test_validation_publishes_clean_and_quarantined_rows(spark, sf001, tmp_dir):
+    from terrace.sources.tables import read_table
+    e = read_table(spark, sf001, "enrollment")
+    clean, failed = enrollment.publish_validation(e, read_table(spark, sf001, "student"), read_table(spark, sf001, "school"),
+                                                  tmp_dir + "/validated", tmp_dir + "/quarantine")
+    assert clean + failed == e.count()
+    assert spark.read.parquet(tmp_dir + "/validated").columns == e.columns
+    assert spark.read.parquet(tmp_dir + "/quarantine").where("reasons IS NULL").count() == 0

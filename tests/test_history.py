@@ -108,3 +108,11 @@ def test_hot_keys_switch_to_day_segments_with_the_same_result(spark):
     plain = versions_from_changes(df, ["k"], "ts", ["id"], ["v"], hot_key_rows=1000)
     split = versions_from_changes(df, ["k"], "ts", ["id"], ["v"], hot_key_rows=100)
     assert sorted(spark_rows(plain), key=repr) == sorted(spark_rows(split), key=repr)
+
+
+def test_scd2_refuses_a_date_before_any_current_start_even_unchanged(spark):
+    hist = spark.createDataFrame([(1, "a", _d("2024-02-01"), None, 1), (2, "b", _d("2023-01-01"), None, 1)],
+                                 "k bigint, v string, start_date date, end_date date, current_flag int")
+    source = spark.createDataFrame([(2, "c")], "k bigint, v string")
+    with pytest.raises(Exception):
+        scd2_merge(hist, source, ["k"], ["v"], F.lit(_d("2024-01-01"))).collect()
