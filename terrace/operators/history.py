@@ -155,14 +155,22 @@ def as_of(history: DataFrame, when: Column, start: str = "start_date", end: str
 
 
 def scd1_merge(target: DataFrame, source: DataFrame, keys: list[str], update: list[str], as_of_ts: Column,
-               stamp: str = "last_updated") -> DataFrame:
+               stamp: str = "last_updated", order: list[str] | None = None) -> DataFrame:
     """Type 1 merge: matched keys take the source's ``update`` columns, new keys are inserted.
 
     Matched rows are restamped with ``as_of_ts`` even when nothing changed, and a NULL in the
     source overwrites the stored value. Target-only rows are unchanged; nothing is deleted.
-    NULL keys never match. ``source`` must hold one row per key. Columns of the target that
-    are not in ``update`` keep the target's values on a match and take the source's on insert.
+    NULL keys never match. Columns of the target that are not in ``update`` keep the target's
+    values on a match and take the source's on insert. A key repeated in ``source`` keeps its
+    row with the greatest ``order`` tuple; without ``order`` a repeated key fails the job.
     """
+    if order:
+        source = latest_per_key(source, keys, order).select(*source.columns)
+    else:
+        repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        source = source.withColumn("_n", repeats).withColumn(
+            "_n", F.when(F.col("_n") > 1, F.raise_error(F.lit("source holds a key more than once"))).otherwise(F.col("_n"))
+        ).where(F.col("_n") == 1).drop("_n")
     t = target.withColumn("_in_t", F.lit(True))
     s = source.withColumn("_in_s", F.lit(True))
     joined = t.alias("t").join(s.alias("s"), [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "full_outer")

@@ -102,3 +102,12 @@ def test_validation_publishes_clean_and_quarantined_rows(spark, sf001, tmp_dir):
     assert clean + failed == e.count()
     assert spark.read.parquet(tmp_dir + "/validated").columns == e.columns
     assert spark.read.parquet(tmp_dir + "/quarantine").where("reasons IS NULL").count() == 0
+
+
+def test_date_order_is_lenient_unless_strict(spark):
+    import datetime as dt
+    d = dt.date
+    df = spark.createDataFrame([(d(2024, 1, 2), d(2024, 1, 1)), (d(2024, 1, 1), d(2024, 1, 1)), (None, d(2024, 1, 1)),
+                                (d(2024, 1, 1), None), (d(2024, 1, 1), d(2024, 2, 1))], "s date, e date")
+    assert spark_rows(quality.date_order_check(df, "s", "e")) == [(1, 1, False)]
+    assert spark_rows(quality.date_order_check(df, "s", "e", strict=True)) == [(2, 1, False)]

@@ -116,3 +116,13 @@ def test_scd2_refuses_a_date_before_any_current_start_even_unchanged(spark):
     source = spark.createDataFrame([(2, "c")], "k bigint, v string")
     with pytest.raises(Exception):
         scd2_merge(hist, source, ["k"], ["v"], F.lit(_d("2024-01-01"))).collect()
+
+
+def test_scd1_repeated_source_keys_fail_unless_ordered(spark):
+    target = spark.createDataFrame([(1, "a", dt.datetime(2020, 1, 1))], "k bigint, v string, last_updated timestamp")
+    source = spark.createDataFrame([(1, "x", 1), (1, "y", 2), (2, "z", 1)], "k bigint, v string, seq int")
+    t = dt.datetime(2024, 1, 1)
+    with pytest.raises(Exception):
+        scd1_merge(target, source, ["k"], ["v"], F.lit(t)).collect()
+    out = sorted(spark_rows(scd1_merge(target, source, ["k"], ["v"], F.lit(t), order=["seq"])))
+    assert out == [(1, "y", t), (2, "z", t)]
