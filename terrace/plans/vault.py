@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrace.functions import batch_date, utc_date
 from terrace.operators.history import hot_key_segment
 from terrace.operators.vault import KeySource, hub, link, satellite
-from terrace.sources.tables import read_table
+from terrace.sources.tables import path_exists, read_table, write_counted
 
 # Attributes of the student demographics satellite, in stored order.
 STUDENT_ATTRIBUTES = ["first_name", "last_surname", "email", "sex", "city"]
@@ -149,6 +149,64 @@ def satellite_incremental_replay(spark: SparkSession, base: str) -> DataFrame:
     return satellite_replay_from(read_table(spark, base, "student_change"))
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def append_rows(new_rows: DataFrame, path: str) -> int:
+    """Append rows to a stored table in one write; returns the rows appended."""
+    return write_counted(new_rows, path, mode="append")
+
+
+def load_student_hub(spark: SparkSession, student: DataFrame, student_change: DataFrame, hub_path: str) -> int:
+    """Append student keys not yet in the stored hub, then check each key is stored once.
+
+    Stored rows never change. Raises ``ValueError`` when the written hub holds a key twice.
+    """
+    stored = _stored(spark, hub_path)
+    rows = student_hub_from(student, student_change)
+    new_rows = rows if stored is None else rows.join(stored.select("student_usi"), "student_usi", "left_anti")
+    appended = append_rows(new_rows, hub_path)
+    repeated = (spark.read.parquet(hub_path).groupBy("student_usi").count().where("count > 1").limit(1).count())
+    if repeated:
+        raise ValueError("student hub holds a key more than once")
+    return appended
+
+
+def load_school_hub(spark: SparkSession, school: DataFrame, school_change: DataFrame, hub_path: str) -> int:
+    """Append school keys not yet in the stored hub."""
+    stored = _stored(spark, hub_path)
+    rows = school_hub_from(school, school_change)
+    new_rows = rows if stored is None else rows.join(stored.select("school_id"), "school_id", "left_anti")
+    return append_rows(new_rows, hub_path)
+
+
+def load_enrollment_link(spark: SparkSession, enrollment: DataFrame, student_hub: DataFrame, school_hub: DataFrame,
+                         link_path: str) -> int:
+    """Append student-school pairs not yet in the stored link."""
+    stored = _stored(spark, link_path)
+    rows = enrollment_link_from(enrollment, student_hub, school_hub)
+    keys = ["student_usi", "school_id"]
+    new_rows = rows if stored is None else rows.join(stored.select(*keys), keys, "left_anti")
+    return append_rows(new_rows, link_path)
+
+
+def load_student_satellite(spark: SparkSession, student_change: DataFrame, sat_path: str) -> int:
+    """Append only new attribute versions to the stored satellite.
+
+    Changes already stored (by change_id) are skipped; each student's first new change is
+    compared with its stored latest row, later ones with their predecessor.
+    """
+    stored = _stored(spark, sat_path)
+    changes = satellite_changes(student_change)
+    if stored is None:
+        return append_rows(satellite(changes, ["student_usi"], ["load_ts", "change_id"], STUDENT_ATTRIBUTES), sat_path)
+    unseen = changes.join(stored.select("change_id"), "change_id", "left_anti")
+    new_rows = satellite(unseen, ["student_usi"], ["load_ts", "change_id"], STUDENT_ATTRIBUTES, existing=stored,
+                         existing_order=["load_ts", "change_id"])
+    return append_rows(new_rows.select(*stored.columns), sat_path)
+
+
 HUB_STUDENT_SQL = """
 WITH k AS (
   SELECT student_usi, CAST(last_modified AT TIME ZONE 'UTC' AS DATE) AS load_date, 0 AS r, 'student' AS record_source

@@ -106,3 +106,29 @@ def test_satellite_replay_matches_a_batch_by_batch_simulation(spark, data_dir, f
             kept.append(r["change_id"])
     got = sorted(r[0] for r in satellite_incremental_replay(spark, sf01).select("change_id").collect())
     assert got == sorted(kept)
+
+
+def test_stored_vault_loads_append_only_what_is_new(spark, sf001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from terrace.plans.vault import load_enrollment_link, load_school_hub, load_student_hub, load_student_satellite
+    from terrace.sources.tables import read_table
+    student, change = read_table(spark, sf001, "student"), read_table(spark, sf001, "student_change")
+    school, school_change = read_table(spark, sf001, "school"), read_table(spark, sf001, "school_change")
+    enrollment = read_table(spark, sf001, "enrollment")
+    early = change.where(F.col("batch_id") < "cdc_20230101")
+    first = load_student_hub(spark, student, early, tmp_dir + "/hub_student")
+    more = load_student_hub(spark, student, change, tmp_dir + "/hub_student")
+    again = load_student_hub(spark, student, change, tmp_dir + "/hub_student")
+    assert first > 0 and again == 0
+    assert first + more == vault.hub_student_build(spark, sf001).count()
+    assert load_school_hub(spark, school, school_change, tmp_dir + "/hub_school") > 0
+    assert load_school_hub(spark, school, school_change, tmp_dir + "/hub_school") == 0
+    hubs = spark.read.parquet(tmp_dir + "/hub_student"), spark.read.parquet(tmp_dir + "/hub_school")
+    assert load_enrollment_link(spark, enrollment, *hubs, tmp_dir + "/link") > 0
+    assert load_enrollment_link(spark, enrollment, *hubs, tmp_dir + "/link") == 0
+    load_student_satellite(spark, early, tmp_dir + "/sat")
+    load_student_satellite(spark, change.where(F.col("batch_id") >= "cdc_20230101"), tmp_dir + "/sat")
+    assert load_student_satellite(spark, change, tmp_dir + "/sat") == 0
+    stored = spark.read.parquet(tmp_dir + "/sat")
+    assert stored.count() == stored.select("change_id").distinct().count()
