@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from terrace.operators.history import (
     scd2_merge,
     versions_from_changes,
 )
-from terrace.sources.tables import read_table
+from terrace.sources.tables import overwrite_parquet, read_table
 
 # Clock used by the merges when the caller gives none, so reruns are reproducible.
 DEFAULT_CLOCK = dt.datetime(2024, 8, 1, 0, 0, 0)
@@ -245,6 +246,17 @@ def enrollment_state_replay(spark: SparkSession, base: str) -> DataFrame:
     return enrollment_replay_from(read_table(spark, base, "enrollment"))
 
 
+# ---------------------------------------------------------------- stored tables
+
+def publish_merge(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> int:
+    """Merge into a stored table: read it, apply ``merge``, stage the new state, replace it.
+
+    The new full state is written to a staged copy first, so the stored table is never the
+    source of its own overwrite and stays whole when the merge fails. Returns the rows stored.
+    """
+    return overwrite_parquet(spark, merge(spark.read.parquet(path)), path)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LATEST_TIEBREAK = """student_usi DESC NULLS LAST, school_id DESC NULLS LAST, enrollment_status DESC NULLS LAST,

@@ -126,3 +126,21 @@ def test_scd1_repeated_source_keys_fail_unless_ordered(spark):
         scd1_merge(target, source, ["k"], ["v"], F.lit(t)).collect()
     out = sorted(spark_rows(scd1_merge(target, source, ["k"], ["v"], F.lit(t), order=["seq"])))
     assert out == [(1, "y", t), (2, "z", t)]
+
+
+def test_stored_type2_merge_replaces_the_table_and_replays_idempotently(spark, sf001, tmp_dir):
+    from terrace.sources.tables import read_table
+    path = tmp_dir + "/school_history"
+    history.school_open_versions(read_table(spark, sf001, "school")).write.parquet(path)
+    change = read_table(spark, sf001, "school_change")
+    source = history.school_batch_source(change, history.busiest_batch(change))
+    day = F.lit(_d("2024-08-01"))
+
+    def merge(h):
+        return scd2_merge(h, source, ["school_id"], history.SCHOOL_TRACKED, day)
+
+    first = history.publish_merge(spark, path, merge)
+    after_first = sorted(spark_rows(spark.read.parquet(path)), key=repr)
+    second = history.publish_merge(spark, path, merge)
+    assert first == second == len(after_first)
+    assert sorted(spark_rows(spark.read.parquet(path)), key=repr) == after_first
