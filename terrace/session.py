@@ -12,13 +12,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit the job shapes in this library: adaptive execution re-plans joins and
-# coalesces partitions at run time, splits skewed join partitions, and all times are UTC.
+# coalesces partitions at run time, splits skewed join partitions, all times are UTC, and
+# checkpoint files of frozen intermediate results are removed once no longer referenced.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
 }
 
