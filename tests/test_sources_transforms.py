@@ -11,6 +11,7 @@ from terrace.sources.tables import overwrite_parquet
 
 
 def test_rename_stamp_derive(spark):
+    # A made-up student row for the test.
     df = spark.createDataFrame([(1, " Ann ", "Lee")], "StudentUSI bigint, FirstName string, LastSurname string")
     out = derive(stamp(rename(df, {"StudentUSI": "student_usi"}), "b1", dt.datetime(2024, 1, 1)),
                  {"full": "concat_ws(' ', trim(FirstName), LastSurname)", "twice": F.col("student_usi") * 2})
