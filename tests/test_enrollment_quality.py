@@ -111,3 +111,19 @@ def test_date_order_is_lenient_unless_strict(spark):
                                 (d(2024, 1, 1), None), (d(2024, 1, 1), d(2024, 2, 1))], "s date, e date")
     assert spark_rows(quality.date_order_check(df, "s", "e")) == [(1, 1, False)]
     assert spark_rows(quality.date_order_check(df, "s", "e", strict=True)) == [(2, 1, False)]
+
+
+def test_bronze_checks_evaluate_both_then_fail(spark):
+    from terrace.operators.quality import raise_on_failures
+    df = spark.createDataFrame([(None,), (None,)], "student_usi bigint")
+    results = quality.bronze_student_checks(df)
+    with pytest.raises(ValueError, match="not_null_student_usi: 2 == 0"):
+        raise_on_failures(results)
+    raise_on_failures(quality.bronze_student_checks(spark.createDataFrame([(1,)], "student_usi bigint")))
+
+
+def test_rule_suite_writes_the_report_then_raises(spark, sf001, tmp_dir):
+    with pytest.raises(ValueError) as err:
+        quality.run_rule_suite(spark, sf001, tmp_dir + "/report")
+    assert "9390 (error)" in str(err.value) and "9400 (error)" in str(err.value)
+    assert spark.read.parquet(tmp_dir + "/report").count() == 33
