@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrace.functions import utc_date
 from terrace.sources.tables import read_table
 
 # Relative standard deviation for distinct-count sketches: 1% keeps a 5% bound at 5 sigma.
@@ -55,7 +56,8 @@ def approx_column_profile(spark: SparkSession, base: str) -> DataFrame:
     return column_profile(read_table(spark, base, "enrollment"))
 
 
-def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int = 7, threshold: float = 3.5) -> DataFrame:
+def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int = 7, threshold: float = 3.5,
+                     audit: DataFrame | None = None) -> DataFrame:
     """Flag daily batches whose row volume departs from what earlier batches predict.
 
     The model is learned from each batch's predecessors only: the median and the median
@@ -80,15 +82,25 @@ def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int
     # (about 1 / sqrt(count) on the log scale), so small daily counts do not look anomalous.
     spread = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1.0) / F.sqrt(F.expm1(F.col("_med")) + F.lit(1.0)))
     z = (F.col("_log") - F.col("_med")) / spread
-    return scored.select(
+    result = scored.select(
         "batch_id", "batch_date", "rows", F.size("_hist").alias("history_batches"),
         F.round(F.expm1(F.col("_med"))).alias("expected_rows"), z.alias("robust_z"),
         F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"))
+    if audit is None:
+        return result
+    # Context from the run log of the same UTC day: flow runs started and steps that failed.
+    day_runs = (audit.distinct().withColumn("batch_date", utc_date("timestamp")).groupBy("batch_date")
+                .agg(F.count_distinct(F.when(F.col("event") == "PIPELINE_START", F.col("batch_id"))).alias("flow_runs"),
+                     F.count_if(F.col("event") == "STEP_FAIL").alias("failed_steps")))
+    return (result.join(day_runs, "batch_date", "left")
+            .select(*result.columns, F.coalesce("flow_runs", F.lit(0)).alias("flow_runs"),
+                    F.coalesce("failed_steps", F.lit(0)).alias("failed_steps")))
 
 
 def dq_load_volume_anomaly(spark: SparkSession, base: str) -> DataFrame:
-    """Daily extract batches whose volume departs from the learned expectation."""
-    return volume_anomalies(read_table(spark, base, "enrollment"))
+    """Daily extract batches whose volume departs from the learned expectation, with the day's
+    flow runs and failed steps from the audit log as context."""
+    return volume_anomalies(read_table(spark, base, "enrollment"), audit=read_table(spark, base, "audit_event"))
 
 
 def duration_anomalies(events: DataFrame, threshold: float = 4.0, min_attempts: int = 10) -> DataFrame:
