@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions import batch_date
 from terrace.operators.history import scd1_merge, scd2_merge
-from terrace.plans import audit, enrollment, history, quality, star, vault
+from terrace.plans import audit, enrollment, exploration, history, quality, star, storage, vault
 from terrace.sources.tables import read_table
 
 
@@ -93,3 +93,28 @@ def test_plans_use_no_row_udf_and_no_unpartitioned_window(spark, sf01, job):
     names = {n.nodeName() for n in nodes}
     assert "BatchEvalPython" not in names and "ArrowEvalPython" not in names
     assert not [n for n in nodes if n.nodeName() == "Window" and n.partitionSpec().isEmpty()]
+
+
+def _scans(df):
+    return [n for n in _nodes(df._jdf.queryExecution().sparkPlan()) if n.nodeName().startswith("Scan")]
+
+
+def _read_columns(df, table):
+    cols = set()
+    for n in _scans(df):
+        if f"{table}.parquet" in n.toString():
+            cols |= set(n.requiredSchema().fieldNames())
+    return cols
+
+
+def test_scans_read_only_the_columns_a_job_needs(spark, sf01):
+    assert _read_columns(exploration.students_by_surname(spark, sf01), "student") == {"last_surname"}
+    assert _read_columns(enrollment.school_enrollment_report(spark, sf01), "enrollment") == {
+        "enrollment_id", "last_modified", "extracted_at", "student_usi", "school_id", "school_year", "enrollment_status"}
+    assert "batch_id" not in _read_columns(star.fact_enrollment_build(spark, sf01), "enrollment")
+
+
+def test_filters_reach_the_parquet_scan(spark, sf01):
+    df = storage.sql_parameterized_filter(spark, sf01, batch="daily_20240101")
+    pushed = " ".join(n.toString() for n in _scans(df))
+    assert "batch_id" in pushed and "PushedFilters" in pushed and "EqualTo(batch_id" in pushed
