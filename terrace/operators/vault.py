@@ -30,19 +30,25 @@ def hub(sources: list[KeySource], keys: list[str], existing: DataFrame | None =
     """One row per distinct non-NULL business key with its earliest load date.
 
     ``record_source`` names the source of that date; on a tie the earlier listed source wins.
+    Rows without a load date are ignored unless a key has no dated row at all.
     With ``existing``, stored keys keep their rows and only unseen keys are added (the result
     is the stored hub plus the new rows). Keys are aggregated per source partition before the
     shuffle, so repeated keys cost little.
     """
+    # (date, source rank) is packed into one bigint, days * n + rank, so the earliest pair is a
+    # plain min: Spark then aggregates with its hash aggregate and combines on the map side.
+    n = len(sources)
     parts = None
     for rank, src in enumerate(sources):
-        part = src.frame.select(*[F.col(k).alias(n) for k, n in zip(src.keys, keys)],
-                                src.load_date.alias(date_col), F.lit(rank).alias("_rank"),
-                                F.lit(src.name).alias(source_col))
+        code = F.unix_date(src.load_date).cast("bigint") * F.lit(n) + F.lit(rank)
+        part = src.frame.select(*[F.col(k).alias(name) for k, name in zip(src.keys, keys)], code.alias("_code"))
         parts = part if parts is None else parts.unionByName(part)
     not_null = parts.where(F.greatest(*[F.col(k).isNull().cast("int") for k in keys], F.lit(0)) == 0)
-    first = not_null.groupBy(*keys).agg(F.min(F.struct(date_col, "_rank", source_col)).alias("_first"))
-    rows = first.select(*keys, F.col(f"_first.{date_col}").alias(date_col), F.col(f"_first.{source_col}").alias(source_col))
+    first = not_null.groupBy(*keys).agg(F.min("_code").alias("_code"))
+    names = F.array(*[F.lit(src.name) for src in sources])
+    rows = first.select(*keys,
+                        F.date_from_unix_date(F.floor(F.col("_code") / F.lit(n)).cast("int")).alias(date_col),
+                        F.element_at(names, (F.pmod(F.col("_code"), F.lit(n)) + 1).cast("int")).alias(source_col))
     if existing is None:
         return rows
     new_rows = rows.join(existing.select(*keys), keys, "left_anti")
