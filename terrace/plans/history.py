@@ -43,8 +43,12 @@ def _ts(value: dt.datetime):
 
 
 def distinct_changes(student_change: DataFrame) -> DataFrame:
-    """Change rows with each change_id once (delivered copies are identical)."""
-    return student_change.dropDuplicates(["change_id"])
+    """Change rows with each change_id once.
+
+    Rows sharing a change_id are identical delivered copies, so a whole-row distinct keeps one
+    of each; Spark runs it as a hash aggregate with map-side combining.
+    """
+    return student_change.distinct()
 
 
 # ---------------------------------------------------------------- type 1: students

@@ -55,7 +55,7 @@ def satellite_changes(student_change: DataFrame) -> DataFrame:
     """Change rows that carry attributes: deletes dropped, delivered copies counted once."""
     return (student_change.where(F.upper("operation") != "D")
             .select("change_id", "student_usi", F.col("changed_at").alias("load_ts"), *STUDENT_ATTRIBUTES)
-            .dropDuplicates(["change_id"]))
+            .distinct())
 
 
 def student_satellite_from(student_change: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def satellite_replay_from(student_change: DataFrame) -> DataFrame:
     attrs = list(STUDENT_ATTRIBUTES)
     rows = (student_change.where(F.upper("operation") != "D")
             .select("change_id", "student_usi", F.col("changed_at").alias("load_ts"), *attrs, "batch_id")
-            .dropDuplicates(["change_id"]))
+            .distinct())
     values = F.struct(*[F.col(a) for a in attrs])
     w = Window.partitionBy("student_usi", "batch_id").orderBy("load_ts", "change_id")
     marked = rows.withColumn("_pos", F.row_number().over(w)).withColumn("_prev", F.lag(values).over(w))
