@@ -31,10 +31,13 @@ STUDENT_STATE = ["first_name", "last_surname", "email", "sex", "city"]
 
 
 def busiest_batch(df: DataFrame) -> str:
-    """The batch id with the most rows (the later id on a tie): a representative batch."""
+    """The batch id with the most rows (the later id on a tie): a representative batch.
+
+    An empty feed gives the empty string, which matches no batch.
+    """
     row = (df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col("batch_id").desc()).first())
-    return row["batch_id"]
+    return "" if row is None or row["batch_id"] is None else row["batch_id"]
 
 
 def _ts(value: dt.datetime):

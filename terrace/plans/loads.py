@@ -55,6 +55,8 @@ def load_batches(spark: SparkSession, enrollment: DataFrame, batches: list[str],
     for b in batches:
         load_batch_once(spark, enrollment.where(F.col("batch_id") == b), store, b, log)
     log.flush()
+    if not batches:
+        return enrollment.limit(0).withColumn("load_batch", F.lit(None).cast("string"))
     return spark.read.parquet(store)
 
 

@@ -186,3 +186,11 @@ def test_bronze_flow_retries_then_fails_and_keeps_the_old_table(spark, sf001, tm
     events = [r[0] for r in spark.read.parquet(tmp_dir + "/audit").where("batch_id = 'b2'")
               .orderBy("timestamp").select("event").collect()]
     assert events == ["PIPELINE_START"] + ["STEP_START", "STEP_FAIL"] * 4 + ["PIPELINE_END"]
+
+
+def test_empty_feeds_give_empty_results(spark, sf001):
+    from terrace.plans.history import busiest_batch, enrollment_upsert_from, DEFAULT_CLOCK
+    empty = read_table(spark, sf001, "enrollment").where("false")
+    assert busiest_batch(empty) == ""
+    assert enrollment_upsert_from(empty, busiest_batch(empty), DEFAULT_CLOCK).count() == 0
+    assert loads.load_batches(spark, empty, [], "/nonexistent/never-written").count() == 0
