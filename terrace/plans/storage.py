@@ -52,6 +52,10 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
 def append_batches(spark: SparkSession, enrollment: DataFrame, batches: list[str], path: str, fmt: str = "parquet") -> DataFrame:
     """Append each listed batch to ``path`` in ``fmt``; read the folder back with the schema."""
     options = TEXT_SINK_OPTIONS if fmt in ("json", "csv") else {}
+    if fmt == "csv":
+        # Spark's CSV writer trims values unless told not to; stored text must stay exact.
+        options = {**options, "header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                   "multiLine": "true", "escape": '"'}
     for b in batches:
         enrollment.where(F.col("batch_id") == b).write.mode("append").format(fmt).options(**options).save(path)
     return spark.read.format(fmt).schema(enrollment.schema).options(**options).load(path)

@@ -194,3 +194,29 @@ def test_empty_feeds_give_empty_results(spark, sf001):
     assert busiest_batch(empty) == ""
     assert enrollment_upsert_from(empty, busiest_batch(empty), DEFAULT_CLOCK).count() == 0
     assert loads.load_batches(spark, empty, [], "/nonexistent/never-written").count() == 0
+
+
+def test_land_source_round_trips_a_csv_export(spark, sf001, tmp_dir):
+    from terrace.plans.bronze import land_source
+    student = read_table(spark, sf001, "student").select("student_usi", "student_unique_id", "first_name", "last_surname")
+    student.write.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false") \
+        .csv(tmp_dir + "/csv")
+    rows = land_source(spark, tmp_dir + "/csv", tmp_dir + "/bronze_student",
+                       schema="student_usi bigint, student_unique_id string, first_name string, last_surname string")
+    landed = spark.read.parquet(tmp_dir + "/bronze_student")
+    assert rows == student.count()
+    assert Counter(spark_rows(landed)) == Counter(spark_rows(student))
+    with pytest.raises(ValueError):
+        land_source(spark, tmp_dir + "/csv", tmp_dir + "/bronze_student", options={"pathGlobFilter": "*.none"},
+                    schema="student_usi bigint")
+    assert spark.read.parquet(tmp_dir + "/bronze_student").count() == rows
+
+
+def test_csv_sink_keeps_text_exactly(spark, sf001, tmp_dir):
+    enrollment_rows = read_table(spark, sf001, "enrollment")
+    batches = loads.representative_batches(enrollment_rows)
+    back = storage.append_batches(spark, enrollment_rows, batches, tmp_dir + "/csv_sink", fmt="csv")
+    want = Counter()
+    for b in batches:
+        want.update(spark_rows(enrollment_rows.where(enrollment_rows.batch_id == b)))
+    assert Counter(spark_rows(back)) == want
