@@ -12,9 +12,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit the job shapes in this library: adaptive execution re-plans joins and
-# coalesces partitions at run time, splits skewed join partitions, all times are UTC, and
-# checkpoint files of frozen intermediate results are removed once no longer referenced.
+# coalesces partitions at run time, splits skewed join partitions, all times are UTC,
+# checkpoint files of frozen intermediate results are removed once no longer referenced, and
+# streaming state (de-duplication keeps every distinct row) lives in RocksDB, off the heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
