@@ -71,6 +71,45 @@ def fact_enrollment_build(spark: SparkSession, base: str) -> DataFrame:
                                 dim_school_build(spark, base))
 
 
+FACT_COLUMNS = ["enrollment_id", "dim_student_id", "dim_school_id", "enrollment_date", "graduation_date",
+                "enrollment_status", "school_year"]
+VERSION_COLUMNS = ["version_last_modified", "version_extracted_at"]
+
+
+def versioned_fact(enrollment: DataFrame, dim_student: DataFrame, dim_school: DataFrame) -> DataFrame:
+    """The fact with the version stamps (last_modified, extracted_at) of each row kept."""
+    latest = latest_enrollments(enrollment)
+    with_ids = attach_ids(attach_ids(latest, dim_student, ["student_usi"], "dim_student_id"),
+                          dim_school, ["school_id"], "dim_school_id")
+    return with_ids.select(*FACT_COLUMNS[:3], F.col("entry_date").alias("enrollment_date"),
+                           F.col("exit_withdraw_date").alias("graduation_date"), "enrollment_status", "school_year",
+                           F.col("last_modified").alias("version_last_modified"),
+                           F.col("extracted_at").alias("version_extracted_at"))
+
+
+def refresh_fact(stored: DataFrame, batch_rows: DataFrame, dim_student: DataFrame, dim_school: DataFrame) -> DataFrame:
+    """Load one extract batch onto a stored versioned fact: per enrollment the newer version wins.
+
+    Only the batch's rows are reduced and joined to the dimensions; the stored fact (one row per
+    enrollment, far smaller than the extract history) is merged by a partially aggregated
+    maximum of the version stamps, so a late, older version never replaces a newer one.
+    """
+    delta = versioned_fact(batch_rows, dim_student, dim_school)
+    merged = latest_per_key(stored.select(*FACT_COLUMNS, *VERSION_COLUMNS).unionByName(delta),
+                            ["enrollment_id"], VERSION_COLUMNS)
+    return merged.select(*FACT_COLUMNS, *VERSION_COLUMNS)
+
+
+def fact_enrollment_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """The fact after loading the latest extract batch onto the fact of all earlier batches."""
+    enrollment = read_table(spark, base, "enrollment")
+    dim_student, dim_school = dim_student_build(spark, base), dim_school_build(spark, base)
+    last = enrollment.agg(F.max("batch_id")).first()[0] or ""
+    stored = versioned_fact(enrollment.where(F.col("batch_id") < last), dim_student, dim_school)
+    refreshed = refresh_fact(stored, enrollment.where(F.col("batch_id") == last), dim_student, dim_school)
+    return refreshed.select(*FACT_COLUMNS)
+
+
 def enrollment_report(fact: DataFrame, dim_school: DataFrame) -> DataFrame:
     """Enrollments, distinct students, withdrawals and graduations by school type and year."""
     status = normalized("enrollment_status")

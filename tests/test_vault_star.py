@@ -132,3 +132,10 @@ def test_stored_vault_loads_append_only_what_is_new(spark, sf001, tmp_dir):
     assert load_student_satellite(spark, change, tmp_dir + "/sat") == 0
     stored = spark.read.parquet(tmp_dir + "/sat")
     assert stored.count() == stored.select("change_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_fact_equals_the_full_build(spark, data_dir, folder):
+    import os
+    base = os.path.join(data_dir, folder)
+    assert_same_bag(star.fact_enrollment_incremental(spark, base), star.FACT_ENROLLMENT_SQL, base)
