@@ -79,8 +79,12 @@ def overwrite_parquet(spark: SparkSession, df: DataFrame, target: str, check=Non
     """Write ``df`` to a staging copy, optionally check it, then publish it over ``target``.
 
     ``check`` receives the staged DataFrame and raises to refuse publication; the previous
-    table then stays in place. Safe when ``df`` reads ``target`` itself. Returns the row count.
+    table then stays in place. Safe when ``df`` reads ``target`` itself. A new target with no
+    check is written directly. Returns the row count.
     """
+    if check is None and not path_exists(spark, target):
+        # Nothing to protect and nothing to check: the source cannot be reading a missing path.
+        return write_counted(df, target)
     staged = scratch_path(spark, "staged")
     rows = write_counted(df, staged)
     if check is not None:
