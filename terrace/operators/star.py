@@ -22,9 +22,12 @@ def dense_ids(keys: DataFrame, key_cols: list[str], id_col: str, start: int = 1,
     the ids then do not depend on how the input was partitioned.
     """
     spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.select(*key_cols)
-              .repartitionByRange(n, *key_cols)
+    # Without an explicit count, adaptive execution may merge neighbouring small ranges; merged
+    # partitions stay in key order, so the numbering below is unchanged.
+    selected = keys.select(*key_cols)
+    by_range = (selected.repartitionByRange(partitions, *key_cols) if partitions
+                else selected.repartitionByRange(*key_cols))
+    ranged = (by_range
               .sortWithinPartitions(*key_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
