@@ -120,3 +120,13 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         data = np.frombuffer(b"".join(v or b"" for v in values), np.uint8)
         yield rows, data, np.concatenate(([0], total[at:to] - base))
         at = to
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one holder of each distinct key, and for every key the number of its holder."""
+    order = np.argsort(keys, kind="stable")
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
