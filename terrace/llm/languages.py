@@ -18,7 +18,7 @@ from terrace.llm import text as T
 from terrace.sources.tables import read_table
 
 BUCKETS = 1 << 16
-STEPS = 8
+STEPS = 5
 SMOOTHING = 0.5
 UNKNOWN = "und"
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -71,7 +71,7 @@ def _shares(likelihood: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> t
     filled = np.flatnonzero(np.diff(first))
     for step in range(STEPS + 1):
         joint = likelihood * share[text]
-        total = np.maximum(joint.sum(axis=1, keepdims=True), 1e-30)
+        total = np.maximum(joint @ np.ones((joint.shape[1], 1)), 1e-30)
         if step == STEPS:
             break
         share[filled] = np.add.reduceat(joint / total, first[filled], axis=0) / n[filled, None]
@@ -92,17 +92,27 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.nda
     inside = np.arange(n.sum()) + np.repeat(start - (np.cumsum(n) - n), n)
     score = np.add.reduceat(model[grams[inside]], np.cumsum(n) - n, axis=0).astype(np.float64)
     likelihood = 10 ** (score - score.max(axis=1, keepdims=True))[order]
-    full, _ = _shares(likelihood, words.first, np.ones_like(best))
-    rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    highest = np.full(len(best), -np.inf)
+    share, most = _shares(likelihood, words.first, np.ones_like(best))
+    order = np.argsort(-share, axis=1, kind="stable")
+    top = order[:, 0]
+    best[np.arange(len(best)), top] = 1
+    alone = np.log(np.maximum(likelihood[np.arange(len(likelihood)), np.repeat(top, np.diff(words.first))], 1e-30))
+    highest = np.bincount(words.text(), alone, len(best))
     penalty = np.log(np.maximum(np.diff(words.first), 2)) / 2
-    for size in range(1, model.shape[1] + 1):
-        share, fit = _shares(likelihood, words.first, (rank < size).astype(float))
-        better = fit - penalty * size > highest
-        highest[better] = (fit - penalty * size)[better]
-        best[better] = share[better]
-        if not better.any():
-            break
+    # No set fits better than all languages together, so most texts are settled here.
+    open_texts = np.flatnonzero(highest < most - penalty)
+    if len(open_texts):
+        n = np.diff(words.first)[open_texts]
+        first = np.concatenate(([0], np.cumsum(n)))
+        own = likelihood[np.arange(first[-1]) + np.repeat(words.first[open_texts] - first[:-1], n)]
+        rank = np.argsort(order[open_texts], axis=1)
+        reached = highest[open_texts]
+        for size in range(2, model.shape[1] + 1):
+            share, fit = _shares(own, first, (rank < size).astype(float))
+            fit -= penalty[open_texts] * (size - 1)
+            better = fit > reached
+            reached[better] = fit[better]
+            best[open_texts[better]] = share[better]
     return best
 
 
