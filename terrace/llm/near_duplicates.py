@@ -25,7 +25,7 @@ from terrace.session import ensure_checkpoint_dir
 from terrace.sources.tables import read_table
 
 RETAINED = 48
-WIDE = 256
+WIDE = 1024
 BLOCK = 256
 
 
@@ -130,27 +130,27 @@ def _widely_retained(width: int):
 def _sharing_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that may be similar, by their rarest shingles.
 
-    Similar sets share so many of their smallest 256 hashes that, ordered from the rarest, the
+    Similar sets share so many of their smallest 1024 hashes that, ordered from the rarest, the
     first few of one must hold one of the other's. Passages and phrases common to many texts come
     last in that order, so they bring no unrelated texts together. What follows a shared value in
     either order bounds what the two sets can share, and one of the two must hold the value very
-    early. The share asked of sets that may be cut to 256 lies five standard deviations under the
+    early. The share asked of sets that may be cut to 1024 lies five standard deviations under the
     one expected.
     """
     values = (texts.mapInArrow(_widely_retained(width), "node bigint, label bigint, values array<bigint>")
-              .select("node", "label", F.size("values").alias("n"), F.explode("values").alias("value")).checkpoint())
+              .select("node", "label", F.size("values").alias("n"), F.explode("values").alias("value")))
     common = values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
     # left: how many of a set's values stand from this one to the most common one.
     ranked = values.join(common, "value").withColumn(
         "left", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("value"))))
     whole = F.col("n") * 100 < percent * WIDE
     rare = ranked.withColumn("whole", whole).where(
-        F.col("left") * 100 >= F.col("n") * F.when(whole, percent).otherwise(percent - 15))
+        F.col("left") * 100 >= F.col("n") * F.when(whole, percent).otherwise(percent - 7))
     early = rare.where(~whole | (F.col("left") * (100 + percent) >= 2 * percent * F.col("n")))
     side = lambda entries, mark: entries.select("value", *[F.col(c).alias(f"{c}_{mark}") for c in ("node", "label", "n", "left", "whole")])
     shared = F.least("left_a", "left_b")
     enough = F.when(F.col("whole_a") & F.col("whole_b"), shared * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-                    ).otherwise(shared * 100 >= (percent - 15) * F.greatest("n_a", "n_b"))
+                    ).otherwise(shared * 100 >= (percent - 7) * F.greatest("n_a", "n_b"))
     return (side(early, "a").join(side(rare, "b"), "value").where((F.col("label_a") != F.col("label_b")) & enough)
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
@@ -206,7 +206,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     compared = pairs.union(pairs.select("b", "a"))
     found = _confirmed(rest.join(compared, ["a", "b"], "left_anti"), nodes, texts, width, percent).checkpoint()
     if not found.isEmpty():
-        groups = components(links.union(found))
+        groups = components(groups.toDF("a", "b").union(found))
 
     firsts = sets.groupBy("node").agg(F.min("doc_id").alias("first"))
     labels = firsts.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
