@@ -182,7 +182,7 @@ def repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "doc_id"
     held = whole.select("row").union(left.select("row")).distinct()
     texts = bodies.join(held, "row").dropDuplicates(["row"]).checkpoint()
     repeated = [whole]
-    for block in (BLOCK, 1):
+    for block in (min(BLOCK, max(1, length // 2)), 1):
         digits = texts.join(_by_text(left), "row").mapInArrow(_next_digit(length, block), _DIGITS)
         whole, left = _sort_pass(digits)
         repeated.append(whole)
