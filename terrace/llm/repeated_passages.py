@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm import text as T
@@ -129,7 +129,8 @@ def _sort_pass(digits: DataFrame) -> tuple[DataFrame, DataFrame]:
     left = digits.join(shared.select("common"), "common").checkpoint()
     groups = (left.where("together IS NOT NULL").groupBy("together")
               .agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one")).where("n > 1"))
-    marked = left.join(groups, "together", "left").withColumns({
+    # Copies of a text have the same runs; one is enough from here on.
+    marked = left.dropDuplicates(["row", "first"]).join(groups, "together", "left").withColumns({
         "whole": F.col("n").isNotNull(), "one": F.col("one") == F.struct("row", "first")}).drop("n", "together").checkpoint()
     whole, still_open = marked.where("whole"), marked.where("NOT whole")
     beside = whole.where("one").join(still_open.select("common").distinct(), "common", "left_semi")
@@ -161,23 +162,22 @@ def _remove(length: int):
     return run
 
 
-def text_key(doc_id: str = "doc_id", text: str = "text"):
-    """A key of a row's id and text, by which results of this module are joined to rows."""
-    return F.xxhash64(F.col(doc_id).cast("bigint"), T.utf8(text))
+def text_key(text: str = "text") -> Column:
+    """A key of a text, by which results of this module are joined to rows."""
+    return F.xxhash64(T.utf8(text))
 
 
-def repeated_passages(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
     """Find every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Strings lie within one text and are compared in the texts as given, as UTF-8; all copies count,
     overlapping ones and those in the same text too. Returns one row per distinct text with such
     bytes: row (see ``text_key``), spans (their maximal runs) and remaining (the other bytes joined).
     Texts that are NULL, empty or shorter than ``length`` have none; repeated rows are copies of
-    each other; a row without an id counts like others; other columns are ignored. Windows are
-    compared by 64-bit hashes of their digits.
+    each other; other columns are ignored. Windows are compared by 64-bit hashes of their digits.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    bodies = docs.select(text_key(doc_id, text).alias("row"), T.utf8(text).alias("body"))
+    bodies = docs.select(text_key(text).alias("row"), T.utf8(text).alias("body"))
     whole, left = _sort_pass(bodies.mapInArrow(_first_digit(length), _DIGITS))
     held = whole.select("row").union(left.select("row")).distinct()
     texts = bodies.join(held, "row").dropDuplicates(["row"]).checkpoint()
