@@ -23,7 +23,7 @@ from terrace.llm.languages import id_remainder
 from terrace.session import ensure_checkpoint_dir
 from terrace.sources.tables import read_table
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 COMMON_WORDS = 1 << 18
 CLUSTERED_WORDS = 4096
 CLASSES = 64

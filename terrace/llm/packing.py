@@ -24,7 +24,7 @@ from terrace.llm.bpe import word_vocabulary
 from terrace.session import ensure_checkpoint_dir
 from terrace.sources.tables import read_table
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 
 
 def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:

@@ -22,7 +22,7 @@ from terrace.llm.bpe import Lexicon, byte_vocabulary
 from terrace.session import scratch_path
 from terrace.sources.tables import read_table
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 LEXICON_WORDS = 1 << 16
 # Counts under this in one slice of text do not make a word frequent.
 LEAST_IN_SLICE = 4
