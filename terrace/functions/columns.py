@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # Text accepted as a 64-bit integer: an optional sign and digits, nothing else (no spaces).
-INT64_PATTERN = r"^[+-]?[0-9]+$"
+INT64_PATTERN = r"^[+-]?[0-9]+\z"
 # Accepted date spellings: ISO year-month-day and US month/day/year, both zero-padded.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

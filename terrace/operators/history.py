@@ -8,6 +8,9 @@ by key; nothing is gathered on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,36 +46,18 @@ def latest_with_versions(df: DataFrame, keys: list[str], order: list[str], versi
         .select(*df.columns, versions_col)
 
 
-# Rows of one key that one task may order in a window; above it, windows are split by day.
-HOT_KEY_ROWS = 5_000_000
-
-
-def largest_key_rows(df: DataFrame, keys: list[str]) -> int:
-    """Rows held by the most frequent key: a partially aggregated count over the key columns."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def hot_key_segment(df: DataFrame, keys: list[str], column: str, limit: int | None = None) -> Column | None:
-    """A day segment for ``column`` when some key holds more than ``limit`` rows, else None.
-
-    The check reads only the key columns; below the limit a plain key-partitioned window is
-    cheaper, above it the day-split windows of ``keep_changes`` keep a hot key off one task.
-    """
-    segment = day_segment(df, column)
-    if segment is None:
-        return None
-    return segment if largest_key_rows(df, keys) > (HOT_KEY_ROWS if limit is None else limit) else None
+# Days of one key that a window orders together.
+SEGMENT_DAYS = 32
 
 
-def day_segment(df: DataFrame, column: str) -> Column | None:
-    """A day number of a timestamp column, used to split a key's rows into ordered segments.
+def time_segment(df: DataFrame, column: str) -> Column | None:
+    """The number of the 32-day period of a timestamp column, which splits a key's rows in order.
 
     Returns None for other types: after one row per (key, date) is kept, a date-ordered key
     has at most one row per day, so its window is already bounded by the calendar.
     """
     if df.schema[column].dataType.typeName() in ("timestamp", "timestamp_ntz"):
-        return F.floor(F.unix_micros(F.col(column)) / F.lit(86_400_000_000))
+        return F.floor(F.unix_micros(F.col(column)) / F.lit(SEGMENT_DAYS * 86_400_000_000))
     return None
 
 
@@ -130,22 +115,21 @@ def close_ranges(versions: DataFrame, keys: list[str], start: str, end: str, fla
 
 def versions_from_changes(changes: DataFrame, keys: list[str], effective: str, tiebreak: list[str],
                           tracked: list[str], carry: list[str] | None = None,
-                          start: str = "start_ts", end: str = "end_ts", hot_key_rows: int | None = None) -> DataFrame:
+                          start: str = "start_ts", end: str = "end_ts") -> DataFrame:
     """Type 2 versions rebuilt from dated change rows, with ranges taken from the data.
 
     Among a key's rows with equal ``effective`` only the one with the greatest ``tiebreak``
     counts. In ``effective`` order a counted row opens a version when its tracked values differ
     from the previous counted row's, else it is absorbed. Ranges are half-open
-    ``[start, end)``; the last version is current. Arrival order does not matter. When a key
-    holds more than ``hot_key_rows`` rows (checked first), timestamp-ordered windows are split
-    per day (see ``keep_changes``), so no key needs one task.
+    ``[start, end)``; the last version is current. Arrival order does not matter.
+    Timestamp-ordered windows are split by period (see ``keep_changes``), so no key needs one task.
     """
     carry = carry or []
-    segment = hot_key_segment(changes, keys, effective, hot_key_rows)
+    segment = time_segment(changes, effective)
     counted = latest_per_key(changes.select(*keys, effective, *tiebreak, *tracked, *carry), keys + [effective], tiebreak)
     opened = keep_changes(counted, keys, [effective], tracked, segment)
     versions = opened.select(*keys, *carry, *tracked, F.col(effective).alias(start))
-    end_segment = None if segment is None else day_segment(versions, start)
+    end_segment = None if segment is None else time_segment(versions, start)
     return close_ranges(versions, keys, start, end, segment=end_segment)
 
 
@@ -167,7 +151,9 @@ def scd1_merge(target: DataFrame, source: DataFrame, keys: list[str], update: li
     if order:
         source = latest_per_key(source, keys, order).select(*source.columns)
     else:
-        repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        # NULL keys match nothing, so any number of them may be inserted.
+        known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+        repeats = F.when(known, F.count(F.lit(1)).over(Window.partitionBy(*keys))).otherwise(F.lit(1))
         source = source.withColumn("_n", repeats).withColumn(
             "_n", F.when(F.col("_n") > 1, F.raise_error(F.lit("source holds a key more than once"))).otherwise(F.col("_n"))
         ).where(F.col("_n") == 1).drop("_n")

@@ -56,14 +56,15 @@ def approx_column_profile(spark: SparkSession, base: str) -> DataFrame:
     return column_profile(read_table(spark, base, "enrollment"))
 
 
-def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int = 7, threshold: float = 3.5,
+def volume_anomalies(enrollment: DataFrame, threshold: float = 3.5,
                      audit: DataFrame | None = None) -> DataFrame:
     """Flag daily batches whose row volume departs from what earlier batches predict.
 
     The model is learned from each batch's predecessors only: the median and the median
-    absolute deviation of log row counts over the previous ``history`` batches of the same
-    weekday kind (weekday or weekend), with the spread floored at the counting noise of the
-    expected volume. A batch is flagged when its robust z-score exceeds ``threshold``; batches with fewer than ``min_history`` predecessors are scored as normal.
+    absolute deviation of log row counts over all earlier batches of the same weekday kind (weekday or
+    weekend). The spread is floored at the counting noise of the expected volume and is wider
+    while few batches are known. A batch is flagged when its robust z-score exceeds ``threshold``;
+    the first of its kind has nothing to be compared with.
     Batches are first reduced to one row each, so the windows run over a small table of batch
     days (one row per day), not over the extracts.
     """
@@ -71,16 +72,17 @@ def volume_anomalies(enrollment: DataFrame, history: int = 28, min_history: int
     day = F.to_date(F.regexp_extract("batch_id", r"([0-9]{8})$", 1), "yyyyMMdd")
     per_batch = per_batch.withColumn("batch_date", day).withColumn(
         "day_kind", F.when(F.dayofweek("batch_date").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday")))
-    w = Window.partitionBy("day_kind").orderBy("batch_date").rowsBetween(-history, -1)
+    w = Window.partitionBy("day_kind").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     log_rows = F.log1p(F.col("rows").cast("double"))
     with_hist = per_batch.withColumn("_log", log_rows).withColumn("_hist", F.collect_list("_log").over(w))
     median = F.expr("array_sort(_hist)[cast(floor((size(_hist) - 1) / 2) as int)]")
-    with_med = with_hist.withColumn("_med", F.when(F.size("_hist") >= min_history, median))
+    with_med = with_hist.withColumn("_med", F.when(F.size("_hist") > 0, median))
     mad = F.expr("array_sort(transform(_hist, x -> abs(x - _med)))[cast(floor((size(_hist) - 1) / 2) as int)]")
     scored = with_med.withColumn("_mad", F.when(F.col("_med").isNotNull(), mad))
     # Spread: the robust deviation, but never below the counting noise of the expected volume
     # (about 1 / sqrt(count) on the log scale), so small daily counts do not look anomalous.
-    spread = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1.0) / F.sqrt(F.expm1(F.col("_med")) + F.lit(1.0)))
+    spread = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1.0) / F.sqrt(F.expm1(F.col("_med")) + F.lit(1.0)),
+                        F.lit(1.0) / F.greatest(F.size("_hist"), F.lit(1)))
     z = (F.col("_log") - F.col("_med")) / spread
     result = scored.select(
         "batch_id", "batch_date", "rows", F.size("_hist").alias("history_batches"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrace.functions import batch_date, utc_date
-from terrace.operators.history import hot_key_segment
+from terrace.operators.history import time_segment
 from terrace.operators.vault import KeySource, hub, link, satellite
 from terrace.sources.tables import path_exists, read_table, write_counted
 
@@ -62,7 +62,7 @@ def student_satellite_from(student_change: DataFrame) -> DataFrame:
     """Satellite rows: the first state of each student and every change of its attributes."""
     changes = satellite_changes(student_change)
     return satellite(changes, ["student_usi"], ["load_ts", "change_id"], STUDENT_ATTRIBUTES,
-                     segment=hot_key_segment(student_change, ["student_usi"], "changed_at"))
+                     segment=time_segment(changes, "load_ts"))
 
 
 def sat_student_demographics_build(spark: SparkSession, base: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_backfill_ignores_arrival_order_and_keeps_a_b_a(spark):
 def test_segmented_windows_equal_plain_windows_on_a_hot_key(spark):
     import random
 
-    from terrace.operators.history import close_ranges, day_segment, keep_changes
+    from terrace.operators.history import close_ranges, time_segment, keep_changes
     rnd = random.Random(7)
     rows = []
     for i in range(600):
@@ -87,28 +87,14 @@ def test_segmented_windows_equal_plain_windows_on_a_hot_key(spark):
         rows.append((key, ts, i, rnd.choice(["A", "B", None])))
     df = spark.createDataFrame(rows, "k bigint, ts timestamp, id bigint, v string").repartition(5)
     plain = keep_changes(df, ["k"], ["ts", "id"], ["v"])
-    split = keep_changes(df, ["k"], ["ts", "id"], ["v"], day_segment(df, "ts"))
+    split = keep_changes(df, ["k"], ["ts", "id"], ["v"], time_segment(df, "ts"))
     assert sorted(spark_rows(plain)) == sorted(spark_rows(split))
     versions = plain.select("k", F.col("ts").alias("s"), "id")
     a = close_ranges(versions, ["k"], "s", "e")
-    b = close_ranges(versions, ["k"], "s", "e", segment=day_segment(versions, "s"))
+    b = close_ranges(versions, ["k"], "s", "e", segment=time_segment(versions, "s"))
     assert sorted(spark_rows(a)) == sorted(spark_rows(b))
 
 
-def test_hot_keys_switch_to_day_segments_with_the_same_result(spark):
-    import random
-
-    from terrace.operators.history import hot_key_segment
-    rnd = random.Random(3)
-    rows = [(1 if i % 4 else 2, dt.datetime(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 500)), i,
-             rnd.choice(["A", "B", None])) for i in range(400)]
-    df = spark.createDataFrame(rows, "k bigint, ts timestamp, id bigint, v string")
-    assert hot_key_segment(df, ["k"], "ts", limit=1000) is None
-    assert hot_key_segment(df, ["k"], "ts", limit=100) is not None
-    plain = versions_from_changes(df, ["k"], "ts", ["id"], ["v"], hot_key_rows=1000)
-    split = versions_from_changes(df, ["k"], "ts", ["id"], ["v"], hot_key_rows=100)
-    assert sorted(spark_rows(plain), key=repr) == sorted(spark_rows(split), key=repr)
-
 
 def test_scd2_refuses_a_date_before_any_current_start_even_unchanged(spark):
     hist = spark.createDataFrame([(1, "a", _d("2024-02-01"), None, 1), (2, "b", _d("2023-01-01"), None, 1)],
