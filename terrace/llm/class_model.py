@@ -24,7 +24,9 @@ from terrace.session import ensure_checkpoint_dir
 from terrace.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
-COMMON_WORDS = 1 << 18
+# Words with at least this share of all tokens travel with the tasks; there are no more than its
+# inverse, and in natural text about a twentieth of that.
+COMMON_SHARE = 2 ** -21
 CLUSTERED_WORDS = 4096
 CLASSES = 64
 ROUNDS = 6
@@ -139,7 +141,7 @@ class ClassModel:
 def train(bodies: DataFrame, counts: DataFrame) -> ClassModel:
     """Fit the model to all texts of ``bodies``, whose tokens ``counts`` has counted."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = counts.where(F.col("n") >= total["n"] * COMMON_SHARE).toPandas().sort_values(["n", "word"], ascending=[False, True])
     word, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     words = np.union1d(word[:CLUSTERED_WORDS], [END]) if len(word) else word
     pairs = _count_pairs(bodies, words).checkpoint()
