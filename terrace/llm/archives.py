@@ -22,12 +22,13 @@ RECORDS_PER_FILE = 8192
 
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 digest in upper-case base 32, as archives write it."""
-    digest = F.sha1(payload)
-    parts = []
-    for i in range(8):  # five hexadecimal digits are four of base 32
-        bits = F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int")
-        parts += [F.substring(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)]
-    return F.concat(*parts)
+    letter = lambda bits, shift: F.substring(F.lit(BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1))
+    # Five hexadecimal digits are four of base 32. The digest is bound once, so it is computed once.
+    parts = lambda digest: F.transform(F.sequence(F.lit(1), F.lit(36), F.lit(5)), lambda at: F.conv(
+        F.substring(digest, at, F.lit(5)), 16, 10).cast("int"))
+    spelled = lambda digest: F.array_join(F.transform(parts(digest), lambda bits: F.concat(
+        *[letter(bits, shift) for shift in (15, 10, 5, 0)])), "")
+    return F.transform(F.array(F.sha1(payload)), spelled)[0]
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
