@@ -121,15 +121,17 @@ def _widely_retained(width: int):
             for rows, data, offsets in T.slices(batch, "body"):
                 kept = [s[:WIDE].view(np.int64) for s in _shingle_sets(data, offsets, width)]
                 yield pa.RecordBatch.from_arrays([
-                    rows["node"], rows["label"],
+                    rows["node"],
                     pa.ListArray.from_arrays(np.cumsum([0] + [len(k) for k in kept]).astype(np.int32),
-                                             np.concatenate(kept))], ["node", "label", "values"])
+                                             np.concatenate(kept))], ["node", "values"])
     return run
 
 
-def _sharing_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _sharing_rare_shingles(texts: DataFrame, labels: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that may be similar, by their rarest shingles.
 
+    ``labels`` holds node, label (its component) and n (hashes kept of its set) of each text.
+
     Similar sets share so many of their smallest 1024 hashes that, ordered from the rarest, the
     first few of one must hold one of the other's. Passages and phrases common to many texts come
     last in that order, so they bring no unrelated texts together. What follows a shared value in
@@ -137,11 +139,12 @@ def _sharing_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFr
     early. The share asked of sets that may be cut to 1024 lies five standard deviations under the
     one expected.
     """
-    values = (texts.mapInArrow(_widely_retained(width), "node bigint, label bigint, values array<bigint>")
-              .select("node", "label", F.size("values").alias("n"), F.explode("values").alias("value")))
-    common = values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Counting and joining share one shuffle of the two narrow columns.
+    values = (texts.mapInArrow(_widely_retained(width), "node bigint, values array<bigint>")
+              .select("node", F.explode("values").alias("value")).repartition("value"))
+    common = values.groupBy("value").agg(F.count("node").alias("texts")).where("texts > 1")
     # left: how many of a set's values stand from this one to the most common one.
-    ranked = values.join(common, "value").withColumn(
+    ranked = values.join(common, "value").join(labels, "node").withColumn(
         "left", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("value"))))
     whole = F.col("n") * 100 < percent * WIDE
     rare = ranked.withColumn("whole", whole).where(
@@ -202,7 +205,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     labelled = postings.join(groups, "node", "left").select("list", "node", F.coalesce("label", "node").alias("label"))
     split = labelled.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     still_open = labelled.join(split.select("list"), "list").select("node", "label").distinct()
-    rest = _sharing_rare_shingles(texts.join(still_open, "node"), width, percent)
+    still_open = still_open.join(nodes.select("node", F.least("n_shingles", F.lit(WIDE)).alias("n")), "node").checkpoint()
+    rest = _sharing_rare_shingles(texts.join(still_open.select("node"), "node"), still_open, width, percent)
     compared = pairs.union(pairs.select("b", "a"))
     found = _confirmed(rest.join(compared, ["a", "b"], "left_anti"), nodes, texts, width, percent).checkpoint()
     if not found.isEmpty():
