@@ -1,7 +1,7 @@
 """The audit log: appending run events and reading runs, steps and failures back.
 
 Events are rows ``(timestamp, batch_id, pipeline_name, step_name, event, duration_sec,
-error_message)``. A run writes its events together in one append, and a failed append only
+error_message)``. A flow writes each step's events in one append, and a failed append only
 warns, so logging never fails the job that logs.
 """
 
@@ -50,7 +50,7 @@ def append_events(spark: SparkSession, audit_path: str, events: list[tuple], clo
 
 
 class RunLog:
-    """Collects the events of one run in memory and appends them together at the end."""
+    """Collects the events of a run and appends those since the last flush together."""
 
     def __init__(self, spark: SparkSession, audit_path: str | None, batch_id: str, pipeline_name: str):
         self.spark, self.audit_path = spark, audit_path

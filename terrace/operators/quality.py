@@ -117,7 +117,7 @@ def convertible(value: Column, type_name: str) -> Column:
 
 # A literal in SQL syntax: a number, a quoted string, a typed date or timestamp, a boolean or NULL.
 LITERAL_PATTERN = re.compile(
-    r"^\s*(NULL|TRUE|FALSE|[+-]?[0-9]+(\.[0-9]+)?|'(?:[^']|'')*'|(DATE|TIMESTAMP)\s*'[^']*')\s*$", re.IGNORECASE)
+    r"^\s*(NULL|TRUE|FALSE|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(E[+-]?[0-9]+)?(L|S|Y|D|F|BD)?|'(?:[^']|'')*'|(DATE|TIMESTAMP)\s*'[^']*')\s*$", re.IGNORECASE)
 
 
 def rule_status(observed: Column, operator: str | None, expected: str | None, observed_type=None,

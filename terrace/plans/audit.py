@@ -6,7 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.operators.audit import AUDIT_COLUMNS, events_frame, flow_runs, pending_steps, step_durations, step_summary
+from terrace.operators.audit import (
+    AUDIT_COLUMNS,
+    AUDIT_SCHEMA,
+    append_events,
+    flow_runs,
+    pending_steps,
+    step_durations,
+    step_summary,
+)
+from terrace.session import scratch_path
 from terrace.sources.tables import read_table
 
 # Steps each kind of flow declares, in order; a flow's name ends with its kind.
@@ -53,14 +62,11 @@ def step_duration_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_event_append(spark: SparkSession, base: str, events: list[tuple] | None = None,
                        clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
-    """The audit table after appending a run's events stamped with ``clock``.
-
-    This form returns the appended table without writing; ``terrace.operators.audit``
-    ``append_events`` writes the same rows to a stored audit table in one append.
-    """
-    stored = read_table(spark, base, "audit_event").select(*AUDIT_COLUMNS)
-    new = events_frame(spark, SAMPLE_EVENTS if events is None else events, clock)
-    return stored.unionByName(new)
+    """A copy of the audit table after a run's events, stamped with ``clock``, were appended to it."""
+    path = scratch_path(spark, "audit")
+    read_table(spark, base, "audit_event").select(*AUDIT_COLUMNS).write.parquet(path)
+    append_events(spark, path, SAMPLE_EVENTS if events is None else events, clock)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(path)
 
 
 AUDIT_RUN_SUMMARY_SQL = """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from terrace.functions import normalized
 from terrace.operators.history import latest_per_key, latest_with_versions
 from terrace.plans.history import enrollment_history_from
+from terrace.session import scratch_path
 from terrace.sources.tables import read_table, write_counted
 
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_usi", "school_id", "entry_date", "exit_withdraw_date",
@@ -73,9 +74,10 @@ def validate_enrollments(enrollment: DataFrame, student: DataFrame, school: Data
 
 def enrollment_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Extract rows that fail validation, each with all its reasons."""
-    checked = validate_enrollments(read_table(spark, base, "enrollment"), read_table(spark, base, "student"),
-                                   read_table(spark, base, "school"))
-    return checked.where(F.col("reasons").isNotNull())
+    folder = scratch_path(spark, "validation")
+    publish_validation(read_table(spark, base, "enrollment"), read_table(spark, base, "student"),
+                       read_table(spark, base, "school"), f"{folder}/validated", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def publish_validation(enrollment: DataFrame, student: DataFrame, school: DataFrame, validated_path: str,

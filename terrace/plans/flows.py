@@ -123,6 +123,7 @@ def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFra
             rows = overwrite_parquet(spark, step.build(tables), target, check=check)
         except Exception as exc:
             log.log(STEP_FAIL, step.audit_name, time.monotonic() - t0, str(exc))
+            log.flush()
             failed.add(step.table)
             results.append((step.table, step.layer, "failed", None))
             continue
@@ -132,6 +133,7 @@ def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFra
             warnings = evaluate_counts(tables[step.table], step.warn_checks).where(~F.col("passed")).collect()
         note = ", ".join(f"warning {r['check']}={r['observed']}" for r in warnings) or None
         log.log(STEP_END, step.audit_name, time.monotonic() - t0, note)
+        log.flush()  # a run that stops here resumes after this step
         results.append((step.table, step.layer, "success", rows))
     return results
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terrace.functions import batch_date, utc_date
 from terrace.operators.history import time_segment
 from terrace.operators.vault import KeySource, hub, link, satellite
+from terrace.session import scratch_path
 from terrace.sources.tables import path_exists, read_table, write_counted
 
 # Attributes of the student demographics satellite, in stored order.
@@ -30,12 +31,16 @@ def school_hub_from(school: DataFrame, school_change: DataFrame, existing: DataF
 
 def hub_student_build(spark: SparkSession, base: str) -> DataFrame:
     """One row per student business key with its first load date and the source of that date."""
-    return student_hub_from(read_table(spark, base, "student"), read_table(spark, base, "student_change"))
+    path = scratch_path(spark, "hub_student")
+    load_student_hub(spark, read_table(spark, base, "student"), read_table(spark, base, "student_change"), path)
+    return spark.read.parquet(path)
 
 
 def hub_school_build(spark: SparkSession, base: str) -> DataFrame:
     """One row per school business key with its first load date and the source of that date."""
-    return school_hub_from(read_table(spark, base, "school"), read_table(spark, base, "school_change"))
+    path = scratch_path(spark, "hub_school")
+    load_school_hub(spark, read_table(spark, base, "school"), read_table(spark, base, "school_change"), path)
+    return spark.read.parquet(path)
 
 
 def enrollment_link_from(enrollment: DataFrame, student_hub: DataFrame, school_hub: DataFrame,
@@ -47,8 +52,10 @@ def enrollment_link_from(enrollment: DataFrame, student_hub: DataFrame, school_h
 
 def link_enrollment_build(spark: SparkSession, base: str) -> DataFrame:
     """The enrollment link over all extracts, first seen on the earliest extract date."""
-    return enrollment_link_from(read_table(spark, base, "enrollment"), hub_student_build(spark, base),
-                                hub_school_build(spark, base))
+    path = scratch_path(spark, "link_enrollment")
+    load_enrollment_link(spark, read_table(spark, base, "enrollment"), hub_student_build(spark, base),
+                         hub_school_build(spark, base), path)
+    return spark.read.parquet(path)
 
 
 def satellite_changes(student_change: DataFrame) -> DataFrame:

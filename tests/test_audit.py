@@ -4,6 +4,7 @@ import warnings
 
 import pytest
 from oracle import assert_same_bag, spark_rows
+from pyspark.sql import functions as F
 
 from terrace.operators.audit import append_events, step_summary
 from terrace.plans import audit
@@ -52,3 +53,33 @@ def test_append_is_one_write_and_failure_only_warns(spark, tmp_dir):
         warnings.simplefilter("always")
         assert not append_events(spark, os.path.join(blocker, "audit"), events)
     assert any("audit events could not be written" in str(w.message) for w in caught)
+
+
+def test_a_killed_flow_resumes_after_its_last_finished_step(spark, tmp_dir):
+    from terrace.plans.flows import Step, build_medallion
+
+    ran = []
+
+    def build(name, stop=False):
+        def run(tables):
+            ran.append(name)
+            if stop:
+                raise KeyboardInterrupt  # ends the run without any handler of the flow
+            return spark.range(3)
+        return run
+
+    audit_path = tmp_dir + "/audit"
+    with pytest.raises(KeyboardInterrupt):
+        build_medallion(spark, {}, tmp_dir + "/lake", audit_path, "b1",
+                        steps=[Step("one", "silver", build("one")), Step("two", "silver", build("two", stop=True))])
+    results = build_medallion(spark, {}, tmp_dir + "/lake", audit_path, "b1", resume=True,
+                              steps=[Step("one", "silver", build("one")), Step("two", "silver", build("two"))])
+    assert ran == ["one", "two", "two"]
+    assert [r[2] for r in results] == ["finished", "success"]
+
+
+@pytest.mark.parametrize("literal", ["1e3", "1000L", "1000", "1000.", "+1.0E3", "1000BD"])
+def test_rules_accept_every_numeric_literal(spark, literal):
+    from terrace.operators.quality import rule_status
+
+    assert spark.range(1).select(rule_status(F.lit(1000), "==", literal)).first()[0] == "pass"
