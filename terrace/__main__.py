@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from terrace.plans.flows import FLOWS, SOURCE_TABLES, build_medallion, run_flow
+from terrace.plans.flows import FLOWS, SOURCE_TABLES, run_flow
 from terrace.plans.quality import run_rule_suite
 from terrace.session import build_session, ensure_checkpoint_dir
 from terrace.sources.tables import read_table
@@ -49,13 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown flow {args.name!r}")
     sources = {t: read_table(spark, args.source, t) for t in SOURCE_TABLES}
     try:
-        if args.name == "medallion" and args.resume:
-            results = build_medallion(spark, sources, args.lake, args.audit, args.batch_id, resume=True)
-            rows = [(args.name, t, i + 1, status, n) for i, (t, _, status, n) in enumerate(results)]
-            if any(status in ("failed", "skipped") for *_, status, _ in rows):
-                raise RuntimeError("flow medallion failed")
-        else:
-            rows = run_flow(spark, args.name, sources, args.lake, args.audit, args.batch_id)
+        rows = run_flow(spark, args.name, sources, args.lake, args.audit, args.batch_id, args.resume)
     except RuntimeError as exc:
         print(exc, file=sys.stderr)
         return 1

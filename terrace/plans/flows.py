@@ -171,16 +171,19 @@ FLOWS = ("bronze", "medallion")
 
 
 def run_flow(spark: SparkSession, flow: str, sources: dict[str, DataFrame], base_path: str, audit_path: str | None,
-             batch_id: str | None = None) -> list[tuple]:
+             batch_id: str | None = None, resume: bool = False) -> list[tuple]:
     """Run a named flow and return (flow, step, step_order, status, rows) per declared step.
 
+    With ``resume``, steps that the same batch already finished are not run again.
     Raises ``ValueError`` for an unknown flow before any step runs, and ``RuntimeError``
     after the run when any step failed.
     """
     if flow not in FLOWS:
         raise ValueError(f"unknown flow {flow!r}; expected one of {', '.join(FLOWS)}")
     batch_id = batch_id or dt.datetime.now(dt.timezone.utc).strftime("auto_%Y%m%d_%H%M%S")
-    if flow == "bronze":
+    if flow == "bronze" and resume and "bronze_load" in finished_steps(spark, audit_path, batch_id, "sis_bronze_only"):
+        out = [(flow, "bronze_load", 1, "finished", None)]
+    elif flow == "bronze":
         try:
             r = checked_bronze_load(spark, sources["landing_file"], f"{base_path}/bronze", audit_path, batch_id,
                                     pipeline_name="sis_bronze_only")
@@ -188,9 +191,9 @@ def run_flow(spark: SparkSession, flow: str, sources: dict[str, DataFrame], base
         except RuntimeError:
             out = [(flow, "bronze_load", 1, "failed", None)]
     else:
-        results = build_medallion(spark, sources, base_path, audit_path, batch_id)
+        results = build_medallion(spark, sources, base_path, audit_path, batch_id, resume=resume)
         out = [(flow, t, i + 1, status, rows) for i, (t, _, status, rows) in enumerate(results)]
-    if any(status != "success" for *_, status, _ in out):
+    if any(status not in ("success", "finished") for *_, status, _ in out):
         raise RuntimeError(f"flow {flow} failed: " + ", ".join(f"{s}={st}" for _, s, _, st, _ in out))
     return out
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from terrace.functions import full_name, normalized
 from terrace.operators.history import latest_per_key
+from terrace.operators.quality import CountCheck, evaluate_counts, raise_on_failures
 from terrace.operators.star import attach_ids, dense_ids, extend_ids
 from terrace.plans.vault import STUDENT_ATTRIBUTES, school_hub_from, student_hub_from, student_satellite_from
-from terrace.sources.tables import read_table
+from terrace.session import scratch_path
+from terrace.sources.tables import read_table, write_counted
 
 
 def school_dimension_from(school_hub: DataFrame, school: DataFrame) -> DataFrame:
@@ -37,10 +39,18 @@ def dim_school_build(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_student_build(spark: SparkSession, base: str) -> DataFrame:
-    """The student dimension: one row per student hub key, latest attributes and full name."""
+    """The stored student dimension: one row per student hub key, latest attributes and full name.
+
+    Raises ``ValueError`` when a written row has no surrogate id.
+    """
     change = read_table(spark, base, "student_change")
     hub_rows = student_hub_from(read_table(spark, base, "student"), change)
-    return student_dimension_from(hub_rows, student_satellite_from(change))
+    path = scratch_path(spark, "dim_student")
+    write_counted(student_dimension_from(hub_rows, student_satellite_from(change)), path)
+    stored = spark.read.parquet(path)
+    raise_on_failures(evaluate_counts(stored, [
+        CountCheck("not_null_dim_id", F.count_if(F.col("dim_student_id").isNull()), "==", 0)]), "student dimension")
+    return stored
 
 
 # Extract columns the fact reads; the others are pruned at the scan.

@@ -83,3 +83,13 @@ def test_rules_accept_every_numeric_literal(spark, literal):
     from terrace.operators.quality import rule_status
 
     assert spark.range(1).select(rule_status(F.lit(1000), "==", literal)).first()[0] == "pass"
+
+
+def test_a_finished_bronze_flow_is_not_run_again(spark, sf001, tmp_dir):
+    from terrace.plans.flows import run_flow
+    from terrace.sources.tables import read_table
+
+    sources = {"landing_file": read_table(spark, sf001, "landing_file")}
+    first = run_flow(spark, "bronze", sources, tmp_dir + "/lake", tmp_dir + "/audit", "b1", resume=True)
+    second = run_flow(spark, "bronze", sources, tmp_dir + "/lake", tmp_dir + "/audit", "b1", resume=True)
+    assert [first[0][3], second[0][3]] == ["success", "finished"]
