@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from terrace.session import ensure_checkpoint_dir
 
 
-def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """Link every neighbour of a node, and the node, to the smallest of them."""
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    near = pairs.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return near.union(smallest.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
+def _pairs(first, second, names: tuple[str, str] = ("a", "b")):
+    """Two rows (each a pair of columns) from every row."""
+    pair = lambda x, y: F.struct(F.col(x).alias(names[0]), F.col(y).alias(names[1]))
+    return F.inline(F.array(pair(*first), pair(*second)))
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether all links (a, b) form stars: each a has one b, which links no further."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -25,14 +32,12 @@ def components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        both = links.select(_pairs(("a", "b"), ("b", "a")))
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = _to_smallest(larger.where("a <> b")).checkpoint()
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
-                links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
-        seen = state
+        smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        links = larger.join(smallest, "a").select(_pairs(("a", "m"), ("b", "m"))).where("a <> b").distinct().checkpoint()
+        if _settled(links):
+            return (links.select(_pairs(("a", "b"), ("b", "b"), ("node", "label")))
+                    .groupBy("node").agg(F.min("label").alias("label")))

@@ -139,9 +139,11 @@ def _sharing_rare_shingles(texts: DataFrame, labels: DataFrame, width: int, perc
     early. The share asked of sets that may be cut to 1024 lies five standard deviations under the
     one expected.
     """
-    # Counting and joining share one shuffle of the two narrow columns.
+    # Counting and joining share one shuffle of the two narrow columns, for which both must ask
+    # the same of the keys. A value stands once in a text, so even one in all texts is a small part.
     values = (texts.mapInArrow(_widely_retained(width), "node bigint, values array<bigint>")
-              .select("node", F.explode("values").alias("value")).repartition("value"))
+              .select("node", F.explode("values").alias("value"))
+              .where("node IS NOT NULL AND value IS NOT NULL").repartition("value"))
     common = values.groupBy("value").agg(F.count("node").alias("texts")).where("texts > 1")
     # left: how many of a set's values stand from this one to the most common one.
     ranked = values.join(common, "value").join(labels, "node").withColumn(
@@ -187,22 +189,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, doc_id:
     run = lambda size: F.transform(F.sequence(F.lit(0), F.size("sketch") - size),
                                    lambda i: F.xxhash64(*[F.get("sketch", i + k) for k in range(size)]))
     # Similar sets with 4 and 5 shingles may share two neighbours only; larger ones share three.
-    postings = nodes.where("n_shingles >= 4").select("node", "doc_id", F.explode(
+    postings = nodes.where("n_shingles >= 4").select("node", F.explode(
         F.when(F.size("sketch") == 4, run(2)).when(F.size("sketch") == 5, F.concat(run(2), run(3)))
         .otherwise(run(3))).alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     postings = postings.join(lists, "list").checkpoint()
-    near = postings.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.sum("size").alias("reach"))
-    nodes = nodes.join(near.select("node"), "node", "left_semi").checkpoint()
-    texts = bodies.join(near.select("node", "doc_id"), "doc_id").select("node", "body").checkpoint()
+    reach = postings.groupBy("node").agg(F.sum("size").alias("reach"))
+    nodes = nodes.join(reach, "node").checkpoint()
+    texts = bodies.join(nodes.select("node", "doc_id"), "doc_id").select("node", "body").checkpoint()
 
-    central = (postings.join(near.select("node", "reach"), "node").groupBy("list")
+    central = (postings.join(nodes.select("node", "reach"), "node").groupBy("list")
                .agg(F.max(F.struct("reach", "node")).alias("lead")))
     pairs = (postings.join(central, "list").select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
              .where("a <> b").distinct().checkpoint())
     links = _confirmed(pairs, nodes, texts, width, percent).checkpoint()
     groups = components(links)
-    labelled = postings.join(groups, "node", "left").select("list", "node", F.coalesce("label", "node").alias("label"))
+    # Stating what the later joins ask of the keys lets both uses of this table share one shuffle.
+    labelled = (postings.where("list IS NOT NULL AND node IS NOT NULL").join(groups, "node", "left")
+                .select("list", "node", F.coalesce("label", "node").alias("label")))
     split = labelled.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     still_open = labelled.join(split.select("list"), "list").select("node", "label").distinct()
     still_open = still_open.join(nodes.select("node", F.least("n_shingles", F.lit(WIDE)).alias("n")), "node").checkpoint()

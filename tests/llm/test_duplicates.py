@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from terrace.llm.exact_duplicates import exact_duplicates
+from terrace.llm.graph import components
 from terrace.llm.near_duplicates import near_duplicates
 from terrace.llm.repeated_passages import repeated_passages, text_key
 
@@ -51,6 +52,18 @@ def test_near_duplicates_match_all_pairs(table, texts, width):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 260)]
+    ring = [(300 + i, 300 + (i + 1) % 9) for i in range(9)]
+    edges = chain + star + ring + chain[:3] + [(5, 5), (None, 8), (9, None)]
+    got = sorted(tuple(r) for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
+    expected = ([(i, 100) for i in range(100, 141)] + [(7, 7)] + [(i, 7) for i in range(200, 260)]
+                + [(i, 300) for i in range(300, 309)])
+    assert got == sorted(expected)
+    assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
 def test_near_duplicates_of_odd_rows(table):
     rows = [(None, "one two three"), (None, "one two three"), (5, "one two three"), (5, "one two three"), (7, None)]
     got = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates(table(rows), 2).collect())
