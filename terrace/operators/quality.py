@@ -12,11 +12,19 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import (
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    NumberFormatException,
+    SparkRuntimeException,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NullType, StringType
 
 from terrace.functions import parse_date_iso, parse_int64
+from terrace.session import ensure_checkpoint_dir
 
 # The comparison operators a check may use.
 OPERATORS = {
@@ -28,6 +36,10 @@ OPERATORS = {
     "!=": lambda a, b: a != b,
 }
 
+# What an expression raises for a value that it cannot take; a failing cluster raises other errors.
+VALUE_ERRORS = (ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException, NumberFormatException,
+                SparkRuntimeException)
+
 CHECK_SCHEMA = "check string, observed bigint, operator string, expected bigint, passed boolean"
 
 
@@ -154,7 +166,18 @@ def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
 
-def _rule_part(spark, rule: dict, tables: dict[str, DataFrame], report):
+def _report(df: DataFrame, rule: dict, observed: Column, status: Column) -> DataFrame:
+    return df.select(F.lit(rule["rule_id"]).cast("bigint").alias("rule_id"),
+                     F.lit(rule["target_table"]).alias("target_table"), F.lit(rule["check_kind"]).alias("check_kind"),
+                     observed.cast("string").alias("observed"), status.alias("status"),
+                     F.lit(rule["severity"]).alias("severity"))
+
+
+def _error_row(spark, rule: dict) -> DataFrame:
+    return _report(spark.range(1), rule, F.lit(None), F.lit("error"))
+
+
+def _rule_part(spark, rule: dict, tables: dict[str, DataFrame]):
     """A row-level count Column for the table's shared aggregate, or a one-row report DataFrame.
 
     Raises when the rule cannot be analysed; every expression is resolved here, so a bad rule
@@ -180,11 +203,11 @@ def _rule_part(spark, rule: dict, tables: dict[str, DataFrame], report):
         cols = [x.strip() for x in col.split(",")]
         dup = (df.where(_all([F.col(c).isNotNull() for c in cols])).groupBy(*cols).count()
                .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v")))
-        return report(dup, rule, F.col("v"), rule_status(F.col("v"), rule["operator"], rule["expected"], LongType(),
+        return _report(dup, rule, F.col("v"), rule_status(F.col("v"), rule["operator"], rule["expected"], LongType(),
                                                          _literal_type(spark, rule["expected"])))
     if kind == "referential":
         o = orphans(df.select(col), col, tables[rule["ref_table"]], rule["ref_column_or_arg"])
-        return report(o, rule, F.col("orphan_rows"), rule_status(F.col("orphan_rows"), rule["operator"], rule["expected"],
+        return _report(o, rule, F.col("orphan_rows"), rule_status(F.col("orphan_rows"), rule["operator"], rule["expected"],
                                                                  LongType(), _literal_type(spark, rule["expected"])))
     if kind == "sql":
         result = spark.sql(rule["ref_column_or_arg"])
@@ -192,7 +215,7 @@ def _rule_part(spark, rule: dict, tables: dict[str, DataFrame], report):
         status = F.when(F.col("n") != 1, F.lit("error")).otherwise(
             rule_status(F.col("v"), rule["operator"], rule["expected"], result.schema[0].dataType,
                         _literal_type(spark, rule["expected"])))
-        return report(one, rule, F.when(F.col("n") == 1, F.col("v")), status)
+        return _report(one, rule, F.when(F.col("n") == 1, F.col("v")), status)
     raise ValueError(f"unknown check kind {kind!r}")
 
 
@@ -206,22 +229,13 @@ def evaluate_rules(spark, rules: list[dict], tables: dict[str, DataFrame]) -> Da
     """
     parts: list[DataFrame] = []
 
-    def report(df: DataFrame, rule: dict, observed: Column, status: Column) -> DataFrame:
-        return df.select(F.lit(rule["rule_id"]).cast("bigint").alias("rule_id"),
-                         F.lit(rule["target_table"]).alias("target_table"), F.lit(rule["check_kind"]).alias("check_kind"),
-                         observed.cast("string").alias("observed"), status.alias("status"),
-                         F.lit(rule["severity"]).alias("severity"))
-
-    def error_row(rule: dict) -> DataFrame:
-        return report(spark.range(1), rule, F.lit(None), F.lit("error"))
-
     by_table: dict[str, list[tuple[dict, Column]]] = {}
     for rule in rules:
         try:
-            part = _rule_part(spark, rule, tables, report)
+            part = _rule_part(spark, rule, tables)
         except Exception:
             # A malformed rule (unknown table, kind or column, bad SQL) reports an error row.
-            parts.append(error_row(rule))
+            parts.append(_error_row(spark, rule))
             continue
         if isinstance(part, DataFrame):
             parts.append(part)
@@ -240,3 +254,19 @@ def evaluate_rules(spark, rules: list[dict], tables: dict[str, DataFrame]) -> Da
                                  F.lit(rule["severity"]).alias("severity")))
         parts.append(agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def settled_rules(spark, rules: list[dict], tables: dict[str, DataFrame]) -> DataFrame:
+    """The report of ``evaluate_rules``, computed and checkpointed, whatever values the tables hold.
+
+    A rule whose expression fails on a value has status 'error'. It is found by halving the list
+    of rules, so the others are still evaluated together.
+    """
+    ensure_checkpoint_dir(spark)
+    try:
+        return evaluate_rules(spark, rules, tables).checkpoint()
+    except VALUE_ERRORS:
+        if len(rules) == 1:
+            return _error_row(spark, rules[0])
+    half = len(rules) // 2
+    return settled_rules(spark, rules[:half], tables).unionByName(settled_rules(spark, rules[half:], tables))

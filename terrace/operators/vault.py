@@ -75,26 +75,19 @@ def link(pairs: DataFrame, keys: list[str], load_date: Column, parents: list[tup
 
 
 def satellite(changes: DataFrame, keys: list[str], order: list[str], attrs: list[str],
-              existing: DataFrame | None = None, existing_order: list[str] | None = None,
-              segment: Column | None = None) -> DataFrame:
+              existing: DataFrame | None = None, segment: Column | None = None) -> DataFrame:
     """Rows of ``changes`` that start a new attribute state of their key.
 
     Per key, rows in ``order`` are kept when they are the first or their attribute tuple
-    differs from the previous row's (exact, NULL equal to NULL). With ``existing``, each key's
-    first new row is compared with the key's latest stored row (by ``existing_order``), and the
-    result holds only the new rows to append. This assumes new rows come after stored ones;
-    late rows are compared with the stored latest, not their neighbours in time. ``segment``
-    splits each key's window into ordered pieces (see ``keep_changes``).
+    differs from the previous row's (exact, NULL equal to NULL). With ``existing`` (the stored
+    rows), each row is compared with what precedes it in time, stored or new, and the result
+    holds only the rows to append. Rows loaded before therefore add nothing when they come
+    again, whether they were stored or not. ``segment`` splits each key's window into ordered
+    pieces (see ``keep_changes``).
     """
     if existing is None:
         return keep_changes(changes, keys, order, attrs, segment)
-    existing_order = existing_order or order
-    latest = existing.groupBy(*keys).agg(F.max(F.struct(*existing_order, *attrs)).alias("_s"))
-    seeds = latest.select(*keys, *[F.col(f"_s.{a}").alias(a) for a in attrs], F.lit(0).alias("_seed"))
-    ordered = changes.withColumn("_seed", F.lit(1))
-    # Seed rows sort before every new row of their key and are removed after the comparison.
-    order_cols = ["_seed", *order]
-    seeds = seeds.select(*[F.col(c) if c in seeds.columns else F.lit(None).cast(changes.schema[c].dataType).alias(c)
-                           for c in ordered.columns])
-    kept = keep_changes(ordered.unionByName(seeds), keys, order_cols, attrs)
-    return kept.where(F.col("_seed") == 1).drop("_seed")
+    touched = existing.join(changes.select(*keys).distinct(), keys, "left_semi").select(*changes.columns)
+    # At equal places in the order stored rows come first.
+    rows = touched.withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
+    return keep_changes(rows, keys, [*order, "_new"], attrs, segment).where("_new = 1").drop("_new")

@@ -18,7 +18,8 @@ from terrace.operators.history import (
     scd2_merge,
     versions_from_changes,
 )
-from terrace.sources.tables import overwrite_parquet, read_table
+from terrace.session import scratch_path
+from terrace.sources.tables import overwrite_parquet, read_table, write_counted
 
 # Clock used by the merges when the caller gives none, so reruns are reproducible.
 DEFAULT_CLOCK = dt.datetime(2024, 8, 1, 0, 0, 0)
@@ -56,9 +57,8 @@ def distinct_changes(student_change: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- type 1: students
 
-def student_scd1_from(student: DataFrame, student_change: DataFrame, batch: str, clock) -> DataFrame:
+def student_scd1_from(target: DataFrame, student_change: DataFrame, batch: str, clock) -> DataFrame:
     """The student target after one change batch merged as type 1 history."""
-    target = student.select("student_usi", *STUDENT_TRACKED, F.col("last_modified").alias("last_updated"))
     batch_rows = (distinct_changes(student_change)
                   .where((F.col("batch_id") == batch) & F.upper("operation").isin("I", "U")))
     source = latest_per_key(batch_rows.select("student_usi", "changed_at", "change_id", *STUDENT_TRACKED),
@@ -68,9 +68,12 @@ def student_scd1_from(student: DataFrame, student_change: DataFrame, batch: str,
 
 def student_scd1_merge(spark: SparkSession, base: str, batch: str | None = None,
                        clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
-    """Overwrite student attributes from one change batch (the busiest by default)."""
+    """Overwrite student attributes in a stored table from one change batch (the busiest by default)."""
     change = read_table(spark, base, "student_change")
-    return student_scd1_from(read_table(spark, base, "student"), change, batch or busiest_batch(change), clock)
+    batch = batch or busiest_batch(change)
+    target = read_table(spark, base, "student").select(
+        "student_usi", *STUDENT_TRACKED, F.col("last_modified").alias("last_updated"))
+    return merge_into_new_table(spark, "student", target, lambda stored: student_scd1_from(stored, change, batch, clock))
 
 
 # ---------------------------------------------------------------- type 2: schools
@@ -89,11 +92,12 @@ def school_batch_source(school_change: DataFrame, batch: str) -> DataFrame:
 
 def school_scd2_merge(spark: SparkSession, base: str, batch: str | None = None,
                       merge_date: dt.date = DEFAULT_MERGE_DATE) -> DataFrame:
-    """One school change batch applied as type 2 history on ``merge_date``."""
+    """One school change batch applied to a stored type 2 history on ``merge_date``."""
     change = read_table(spark, base, "school_change")
     history = school_open_versions(read_table(spark, base, "school"))
     source = school_batch_source(change, batch or busiest_batch(change))
-    return scd2_merge(history, source, ["school_id"], SCHOOL_TRACKED, F.lit(merge_date).cast("date"))
+    return merge_into_new_table(spark, "school_history", history, lambda stored: scd2_merge(
+        stored, source, ["school_id"], SCHOOL_TRACKED, F.lit(merge_date).cast("date")))
 
 
 def school_history_from(school_change: DataFrame) -> DataFrame:
@@ -196,19 +200,30 @@ def enrollment_upsert_from(enrollment: DataFrame, batch: str, clock, with_year:
     the latest version per key within ``batch``. With ``with_year`` the school year is carried
     and a matched key also takes the source's school year.
     """
-    target = enrollment_target(enrollment.where(F.col("batch_id") < batch))
-    source = enrollment_target(enrollment.where(F.col("batch_id") == batch))
-    update = ["enrollment_status", "enrollment_date"] + (["school_year"] if with_year else [])
-    merged = scd1_merge(target, source, ["enrollment_id"], update, _ts(clock))
-    cols = ["enrollment_id", "student_usi", "school_id", "enrollment_status", "enrollment_date"]
-    return merged.select(*cols, *(["school_year"] if with_year else []), "last_updated")
+    return upsert_enrollments(enrollment_before(enrollment, batch, with_year), enrollment, batch, clock)
+
+
+def enrollment_before(enrollment: DataFrame, batch: str, with_year: bool = False) -> DataFrame:
+    """The enrollment target as the batches before ``batch`` left it."""
+    return enrollment_target(enrollment.where(F.col("batch_id") < batch)).select(
+        "enrollment_id", "student_usi", "school_id", "enrollment_status", "enrollment_date",
+        *(["school_year"] if with_year else []), "last_updated")
+
+
+def upsert_enrollments(target: DataFrame, enrollment: DataFrame, batch: str, clock) -> DataFrame:
+    """``target`` after upserting the latest version of each key in ``batch``."""
+    source = enrollment_target(enrollment.where(F.col("batch_id") == batch)).select(*target.columns)
+    update = [c for c in ("enrollment_status", "enrollment_date", "school_year") if c in target.columns]
+    return scd1_merge(target, source, ["enrollment_id"], update, _ts(clock)).select(*target.columns)
 
 
 def enrollment_incremental_upsert(spark: SparkSession, base: str, batch: str | None = None,
                                   clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
-    """One daily extract batch upserted into the enrollment target (the busiest by default)."""
+    """One daily extract batch upserted into the stored enrollment target (the busiest by default)."""
     enrollment = read_table(spark, base, "enrollment")
-    return enrollment_upsert_from(enrollment, batch or busiest_batch(enrollment), clock)
+    batch = batch or busiest_batch(enrollment)
+    return merge_into_new_table(spark, "enrollment", enrollment_before(enrollment, batch),
+                                lambda stored: upsert_enrollments(stored, enrollment, batch, clock))
 
 
 def enrollment_history_from(enrollment: DataFrame) -> DataFrame:
@@ -264,6 +279,15 @@ def publish_merge(spark: SparkSession, path: str, merge: Callable[[DataFrame], D
     return overwrite_parquet(spark, merge(spark.read.parquet(path)), path)
 
 
+def merge_into_new_table(spark: SparkSession, name: str, target: DataFrame,
+                         merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store ``target`` in the session's shared folder, merge into it there and return the stored rows."""
+    path = scratch_path(spark, name)
+    write_counted(target, path)
+    publish_merge(spark, path, merge)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LATEST_TIEBREAK = """student_usi DESC NULLS LAST, school_id DESC NULLS LAST, enrollment_status DESC NULLS LAST,

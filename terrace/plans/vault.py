@@ -73,8 +73,10 @@ def student_satellite_from(student_change: DataFrame) -> DataFrame:
 
 
 def sat_student_demographics_build(spark: SparkSession, base: str) -> DataFrame:
-    """The student demographics satellite, a new row only when attributes change."""
-    return student_satellite_from(read_table(spark, base, "student_change"))
+    """The stored student demographics satellite, a new row only when attributes change."""
+    path = scratch_path(spark, "sat_student")
+    load_student_satellite(spark, read_table(spark, base, "student_change"), path)
+    return spark.read.parquet(path)
 
 
 def hub_incremental_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -201,16 +203,15 @@ def load_enrollment_link(spark: SparkSession, enrollment: DataFrame, student_hub
 def load_student_satellite(spark: SparkSession, student_change: DataFrame, sat_path: str) -> int:
     """Append only new attribute versions to the stored satellite.
 
-    Changes already stored (by change_id) are skipped; each student's first new change is
-    compared with its stored latest row, later ones with their predecessor.
+    A change is compared with the state that precedes it in time, so loading the same changes
+    again, in whole or in part, appends nothing.
     """
     stored = _stored(spark, sat_path)
-    changes = satellite_changes(student_change)
     if stored is None:
-        return append_rows(satellite(changes, ["student_usi"], ["load_ts", "change_id"], STUDENT_ATTRIBUTES), sat_path)
-    unseen = changes.join(stored.select("change_id"), "change_id", "left_anti")
+        return append_rows(student_satellite_from(student_change), sat_path)
+    unseen = satellite_changes(student_change).join(stored.select("change_id"), "change_id", "left_anti")
     new_rows = satellite(unseen, ["student_usi"], ["load_ts", "change_id"], STUDENT_ATTRIBUTES, existing=stored,
-                         existing_order=["load_ts", "change_id"])
+                         segment=time_segment(unseen, "load_ts"))
     return append_rows(new_rows.select(*stored.columns), sat_path)
 
 

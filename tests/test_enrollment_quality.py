@@ -51,6 +51,24 @@ def test_rule_suite_reports_every_enabled_rule(spark, sf01):
     assert rows[9280][4] == "pass"
 
 
+def test_a_rule_that_fails_on_a_value_leaves_the_others_their_results(spark):
+    from terrace.operators.quality import settled_rules
+    t = spark.createDataFrame([(1, "7"), (None, "seven")], "k bigint, v string")
+    base = dict(target_table="t", ref_table=None, ref_column_or_arg=None, operator="==", expected="1", severity="error")
+    rules = [dict(base, rule_id=1, check_kind="not_null", column_name="k"),
+             dict(base, rule_id=2, check_kind="row_count", column_name="CAST(v AS INT) > 1"),
+             dict(base, rule_id=3, check_kind="row_count", column_name="v = 'seven'"),
+             dict(base, rule_id=4, check_kind="row_count", column_name="1 / (k - 1) > 0")]
+    got = {r.rule_id: (r.observed, r.status) for r in settled_rules(spark, rules, {"t": t}).collect()}
+    assert got == {1: ("1", "pass"), 2: (None, "error"), 3: ("1", "pass"), 4: (None, "error")}
+
+
+def test_bronze_student_checks_fail_their_step(spark, tmp_dir):
+    spark.createDataFrame([(1,), (None,)], "student_usi bigint").write.parquet(tmp_dir + "/keys/student.parquet")
+    with pytest.raises(ValueError, match="not_null_student_usi: 1 == 0"):
+        quality.dq_bronze_student_checks(spark, tmp_dir + "/keys")
+
+
 def test_malformed_rules_report_errors_without_breaking_the_suite(spark):
     from terrace.operators.quality import evaluate_rules
     t = spark.createDataFrame([(1, "a"), (None, "b")], "k bigint, v string")

@@ -108,6 +108,19 @@ def test_satellite_replay_matches_a_batch_by_batch_simulation(spark, data_dir, f
     assert got == sorted(kept)
 
 
+def test_a_satellite_reload_adds_no_versions(spark, tmp_dir):
+    from terrace.plans.vault import load_student_satellite
+    # Made-up changes of one student: city A, A, B, then a later delivery with B, A.
+    rows = [(i, 1, "U", f"2024-01-0{i} 00:00:00", "n", "s", "e", "x", city) for i, city in enumerate("AABBA", 1)]
+    feed = spark.createDataFrame(rows, "change_id bigint, student_usi bigint, operation string, changed_at string, "
+                                 "first_name string, last_surname string, email string, sex string, city string")
+    feed = feed.withColumn("changed_at", feed.changed_at.cast("timestamp"))
+    path = tmp_dir + "/sat_reload"
+    early = feed.where("change_id <= 3")
+    assert [load_student_satellite(spark, part, path) for part in (early, early, feed, feed, early)] == [2, 0, 1, 0, 0]
+    assert sorted(r.change_id for r in spark.read.parquet(path).collect()) == [1, 3, 5]
+
+
 def test_stored_vault_loads_append_only_what_is_new(spark, sf001, tmp_dir):
     from pyspark.sql import functions as F
 
