@@ -92,7 +92,8 @@ def refresh_partitions(spark: SparkSession, store: str, source: DataFrame, clock
     so a key whose year changes is removed from its old partition and written to its new one.
     Only touched partitions are read in full and rewritten; a touched partition left without
     rows is replaced by an empty one. ``only_years`` redoes a subset (for a failed partition)
-    with the same result. Each partition's outcome is appended to ``log_path``.
+    with the same result. Each partition's outcome, ``rewritten`` or ``failed``, is appended to
+    ``log_path``; partitions are replaced together, so when the write fails all of them have failed.
     """
     ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(store)
@@ -111,19 +112,27 @@ def refresh_partitions(spark: SparkSession, store: str, source: DataFrame, clock
     kept = stored.where(F.col("school_year").isin(touched)).join(keys, "enrollment_id", "left_anti")
     new_rows = kept.select(*STORE_COLUMNS).unionByName(merged.select(*STORE_COLUMNS)) \
         .where(F.col("school_year").isin(touched))
-    # The new rows read the store they replace: freeze them before overwriting.
-    new_rows = new_rows.checkpoint(eager=True)
-    counts = {r["school_year"]: r["n"] for r in new_rows.groupBy("school_year").agg(F.count(F.lit(1)).alias("n")).collect()}
-    new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("school_year") \
-        .parquet(store)
-    empty = [y for y in touched if y not in counts]
-    for y in empty:
-        spark.createDataFrame([], new_rows.drop("school_year").schema).write.mode("overwrite") \
-            .parquet(f"{store}/school_year={y}")
-    if log_path:
-        outcomes = [(batch_id, int(y), "rewritten", int(counts.get(y, 0))) for y in touched]
-        spark.createDataFrame(outcomes, "batch_id string, school_year int, status string, rows bigint") \
-            .coalesce(1).write.mode("append").parquet(log_path)
+
+    def record(status: str, counts: dict) -> None:
+        if log_path:
+            outcomes = [(batch_id, int(y), status, int(counts.get(y, 0))) for y in touched]
+            spark.createDataFrame(outcomes, "batch_id string, school_year int, status string, rows bigint") \
+                .coalesce(1).write.mode("append").parquet(log_path)
+
+    try:
+        # The new rows read the store they replace: freeze them before overwriting.
+        new_rows = new_rows.checkpoint(eager=True)
+        counts = {r["school_year"]: r["n"]
+                  for r in new_rows.groupBy("school_year").agg(F.count(F.lit(1)).alias("n")).collect()}
+        new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("school_year") \
+            .parquet(store)
+        for y in [y for y in touched if y not in counts]:
+            spark.createDataFrame([], new_rows.drop("school_year").schema).write.mode("overwrite") \
+                .parquet(f"{store}/school_year={y}")
+    except Exception:
+        record("failed", {})
+        raise
+    record("rewritten", counts)
     return touched
 
 

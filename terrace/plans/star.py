@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +78,19 @@ def enrollment_fact_from(enrollment: DataFrame, dim_student: DataFrame, dim_scho
 
 
 def fact_enrollment_build(spark: SparkSession, base: str) -> DataFrame:
-    """The enrollment fact built from the extracts and both dimensions."""
-    return enrollment_fact_from(read_table(spark, base, "enrollment"), dim_student_build(spark, base),
-                                dim_school_build(spark, base))
+    """The stored enrollment fact, built from the extracts and both dimensions.
+
+    Warns when written rows have an enrollment_date after their graduation_date: some extracts
+    record an exit before the entry, and reports still need the other rows.
+    """
+    path = scratch_path(spark, "fact_enrollment")
+    write_counted(enrollment_fact_from(read_table(spark, base, "enrollment"), dim_student_build(spark, base),
+                                       dim_school_build(spark, base)), path)
+    stored = spark.read.parquet(path)
+    late = stored.where("enrollment_date > graduation_date").count()
+    if late:
+        warnings.warn(f"enrollment fact: {late} rows have an enrollment_date after their graduation_date")
+    return stored
 
 
 FACT_COLUMNS = ["enrollment_id", "dim_student_id", "dim_school_id", "enrollment_date", "graduation_date",

@@ -126,6 +126,26 @@ def test_redoing_one_partition_gives_the_same_store(spark, sf01, tmp_dir):
     assert Counter(spark_rows(spark.read.parquet(store))) == before
 
 
+def test_failed_partitions_are_recorded_and_can_be_redone(spark, sf001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from terrace.plans.history import DEFAULT_CLOCK, busiest_batch
+    enrollment = read_table(spark, sf001, "enrollment")
+    b = busiest_batch(enrollment)
+    store, log = tmp_dir + "/store", tmp_dir + "/log"
+    loads.write_store(loads.latest_versions(enrollment.where(enrollment.batch_id < b)), store)
+    before = Counter(spark_rows(spark.read.parquet(store)))
+    source = loads.latest_versions(enrollment.where(enrollment.batch_id == b))
+    broken = source.withColumn("enrollment_status", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        loads.refresh_partitions(spark, store, broken, DEFAULT_CLOCK, log_path=log, batch_id=b)
+    assert Counter(spark_rows(spark.read.parquet(store))) == before
+    failed = [r.school_year for r in spark.read.parquet(log).where("status = 'failed'").collect()]
+    redone = loads.refresh_partitions(spark, store, source, DEFAULT_CLOCK, only_years=failed, log_path=log, batch_id=b)
+    assert redone == sorted(failed) and failed
+    assert spark.read.parquet(log).where("status = 'rewritten'").count() == len(failed)
+
+
 def test_failed_step_skips_dependents_and_resume_runs_only_the_rest(spark, sf001, tmp_dir):
     from pyspark.sql import functions as F
 
