@@ -25,6 +25,10 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 _LOWER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
 _LETTER = _UPPER | _LOWER | (np.arange(256) >= 128)
+# Capitals and letters among the characters of all scripts; those from LAST_CHAR on are ideographs.
+LAST_CHAR = 0x20000
+_CAPITAL_CHAR = np.array([chr(c).isupper() for c in range(LAST_CHAR + 1)])
+_LETTER_CHAR = np.array([chr(c).isalpha() for c in range(LAST_CHAR + 1)])
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -34,6 +38,17 @@ def _totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
+def _wide_chars(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The code points, at most ``LAST_CHAR``, of the characters of several bytes that begin at ``at``."""
+    lead = data[at].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    chars = lead & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        chars[more] = chars[more] << 6 | data[np.minimum(at[more] + k, len(data) - 1)] & 0x3F
+    return np.minimum(chars, LAST_CHAR)
+
+
 def _repeats(keys: np.ndarray) -> np.ndarray:
     """Which keys occur more than once."""
     order = np.argsort(keys)
@@ -109,8 +124,15 @@ class Texts:
         return _totals(sums[self.words.end] > sums[self.words.start], self.words.first)
 
     def shouting(self) -> np.ndarray:
-        upper, lower = _totals(_UPPER[self.data], self.offsets), _totals(_LOWER[self.data], self.offsets)
-        return upper > lower
+        """Which texts have more capitals than other letters; those of scripts without case are such."""
+        upper, other = _totals(_UPPER[self.data], self.offsets), _totals(_LOWER[self.data], self.offsets)
+        at = np.flatnonzero(self.data >= 0xC0)
+        chars = _wide_chars(self.data, at)
+        text = np.searchsorted(self.offsets, at, "right") - 1
+        capital = _CAPITAL_CHAR[chars]
+        upper = upper + np.bincount(text[capital], minlength=len(upper))
+        other = other + np.bincount(text[_LETTER_CHAR[chars] & ~capital], minlength=len(other))
+        return upper > other
 
 
 @dataclass(frozen=True)
@@ -131,7 +153,7 @@ RULES = (
     Rule("over two fifths of lines repeated", _line_rule),
     Rule("over three tenths of words equal to the one before", lambda t: 10 * t.n_same_as_previous() > 3 * t.n_words),
     Rule("under half of words with a letter", lambda t: 2 * t.n_words_with_letters() < t.n_words),
-    Rule("more capitals than small letters", lambda t: t.shouting()),
+    Rule("more capitals than other letters", lambda t: t.shouting()),
 )
 
 

@@ -39,6 +39,15 @@ def test_quality_counts(table):
     assert quality_verdicts(table([])).count() == 0
 
 
+def test_capitals_count_against_letters_of_all_scripts(table):
+    r = random.Random(4)
+    scripts = ["абвгдежз", "αβγδεζηθ", "ابتثجحخد", "कखगघचछजझ", "的一是不了人我在", "𐐨𐐩𐐪𐐫𐐬𐐭𐐮𐐯"]
+    texts = [" ".join("".join(r.choices(s, k=5)) for _ in range(40)) + " NATO" for s in scripts]
+    loud = [texts[0].upper(), texts[1].upper(), texts[5].upper()]
+    got = {x.doc_id: x.kept for x in quality_verdicts(table(list(enumerate(texts + loud)))).collect()}
+    assert got == {i: i < len(texts) for i in range(len(texts + loud))}
+
+
 @pytest.fixture(scope="module")
 def labelled():
     r = random.Random(2)
