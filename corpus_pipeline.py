@@ -23,25 +23,42 @@ from terrace.sources.tables import read_table
 PASSAGE_BYTES = 250
 
 
-def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents with a kept verdict, once for each id."""
-    kept = verdicts.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+# Names a document by its id and text, so rows that lack an id or share one stay apart.
+KEY = "document_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """One document of each group: that with the smallest id, or any if none has an id.
+
+    ``groups`` names documents by their key in doc_id, and their group in the column ``group``.
+    """
+    keyed = _keyed(docs)
+    members = keyed.select(KEY, "doc_id").distinct().join(
+        groups.select(F.col("doc_id").alias(KEY), F.col(group).alias("group")).distinct(), KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
+    chosen = members.groupBy("group").agg(first.alias("first")).select(F.col(f"first.{KEY}").alias(KEY))
+    return keyed.join(chosen, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules."""
-    return _only_kept(docs, quality_verdicts(docs))
+    keyed = _keyed(docs)
+    kept = quality_verdicts(keyed, doc_id=KEY).where("kept").select(F.col("doc_id").alias(KEY)).distinct()
+    return keyed.join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only_kept(docs, exact_duplicates(docs))
+    return _one_of_each(docs, exact_duplicates(_keyed(docs), doc_id=KEY), "keep_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates by shingles of five words."""
-    return _only_kept(docs, near_duplicates(docs))
+    return _one_of_each(docs, near_duplicates(_keyed(docs), doc_id=KEY), "component_id")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
