@@ -44,3 +44,14 @@ def test_main_text(table):
     pages = table([(i, "http://host.example/x", html) for i, (html, _) in rows.items()], SCHEMA)
     assert {r.page_id: r.text for r in main_texts(pages).collect()} == {i: text for i, (_, text) in rows.items()}
     assert main_texts(table([], SCHEMA)).count() == 0
+
+
+def texts(table, pages):
+    return [r.text for r in sorted(main_texts(table([(i, "http://host.example/x", h) for i, h in enumerate(pages)], SCHEMA)).collect())]
+
+
+def test_copied_pages_keep_their_text(table):
+    menu = "<div>one two three four five six seven eight nine</div>"
+    story = "a story of more than eight words that stands in two copies"
+    copy = f"{menu}<p>{story}</p>"
+    assert texts(table, [copy, f"<nav>elsewhere</nav>{copy}", menu + "<p>another page</p>"]) == [story, story, "another page"]
