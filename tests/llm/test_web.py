@@ -55,3 +55,10 @@ def test_copied_pages_keep_their_text(table):
     story = "a story of more than eight words that stands in two copies"
     copy = f"{menu}<p>{story}</p>"
     assert texts(table, [copy, f"<nav>elsewhere</nav>{copy}", menu + "<p>another page</p>"]) == [story, story, "another page"]
+
+
+
+def test_ids_made_from_headings_leave_nothing_out(table):
+    page = ("<article><h2 id='share-prices'>Share prices</h2><p>rose</p><section id='related-work'><h2 id='menu'>Menu</h2><p>soup</p></section>"
+            "<div id='comments'>nice</div><div class='wide related'>more</div></article>")
+    assert texts(table, [page]) == ["Share prices\nrose\nMenu\nsoup"]
