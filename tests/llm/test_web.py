@@ -57,6 +57,12 @@ def test_copied_pages_keep_their_text(table):
     assert texts(table, [copy, f"<nav>elsewhere</nav>{copy}", menu + "<p>another page</p>"]) == [story, story, "another page"]
 
 
+def test_blocks_that_a_host_repeats_leave_its_articles(table):
+    menu = "<ul>" + "".join(f"<li>{w}</li>" for w in "home news sport money travel food music films books".split()) + "</ul>"
+    quote = "these are nine words that one article quotes here"
+    pages = [f"<main>{menu}<p>first page</p><p>it says {quote} again</p></main>", f"<main>{menu}<p>second page</p><p>{quote} too</p></main>"]
+    assert texts(table, pages) == [f"first page\nit says {quote} again", f"second page\n{quote} too"]
+
 
 def test_ids_made_from_headings_leave_nothing_out(table):
     page = ("<article><h2 id='share-prices'>Share prices</h2><p>rose</p><section id='related-work'><h2 id='menu'>Menu</h2><p>soup</p></section>"
