@@ -1,11 +1,12 @@
 """A class-based bigram language model and the log-probability of every text under it.
 
 A word's probability is that of its class after the class before it, times its share of its class.
-Exchange clustering finds the classes: the most frequent words move, a part at a time, to the class
-in which their neighbours are most likely. All other words form a class of their own.
+Exchange clustering finds the classes: words move, a part at a time, to the class in which their
+neighbours are most likely. Tasks choose the classes, each from all neighbours of its words.
 
-The counts of all words stay in a table. Its most frequent words travel with the tasks; tokens of
-the others meet their counts in a join, so scores rest on exact counts of the whole corpus.
+The counts of all words stay in a table. Words with more than a tiny share of all tokens have
+classes and travel with the tasks; tokens of the others meet their counts in a join, so scores rest
+on exact counts of the whole corpus. These rare words share one class with unseen ones.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ SLICE_BYTES = 4 << 20
 # Words with at least this share of all tokens travel with the tasks; there are no more than its
 # inverse, and in natural text about a twentieth of that.
 COMMON_SHARE = 2 ** -21
-CLUSTERED_WORDS = 4096
+HELD_SLICES = 4
+SUMMING_TASKS = 8
 CLASSES = 64
 ROUNDS = 6
 ADDED = 0.1
@@ -60,48 +62,96 @@ def count_words(bodies: DataFrame) -> DataFrame:
     return bodies.select("body").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(bodies: DataFrame, clustered: np.ndarray) -> DataFrame:
-    """(a, b, n): neighbouring tokens of all texts; 0 is the start, 1 any other word, then ``clustered``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(bodies: DataFrame, words: np.ndarray) -> DataFrame:
+    """(word, other, n) as arrays in binary columns, with all neighbours of a word in one row.
+
+    Only the start, the end and other words, which never move, are spread over all rows.
+
+    0 is the start, 1 any other word, then ``words``. ``other`` is the next token, or the inverted
+    bits of the one before.
+    """
+    size = len(words) + 2
+    names = ["word", "other", "n"]
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        pairs, order = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+        n = pa.array(np.bincount(order, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int32))
+        a, b = (x.astype(np.int32) for x in np.divmod(pairs, size))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), n], names)
+        yield pa.RecordBatch.from_arrays([pa.array(b), pa.array(~a), n], names)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for _, data, offsets in T.slices(batch, "body", SLICE_BYTES):
                 hashes, first = _tokens(data, offsets)
-                number = _place(clustered, hashes) + 2
-                number[number == 1] = 1
+                number = _place(words, hashes) + 2
                 before = np.concatenate(([0], number[:-1]))
                 before[first[:-1]] = 0
-                pairs, n = np.unique(before * (len(clustered) + 2) + number, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs // (len(clustered) + 2)), pa.array(pairs % (len(clustered) + 2)), pa.array(n)], ["a", "b", "n"])
+                held.append(np.unique(before * size + number, return_counts=True))
+                if len(held) == HELD_SLICES:
+                    yield from rows(held)
+                    held = []
+        if held:
+            yield from rows(held)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[batch[c].to_numpy() for c in names] for batch in batches]
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(x).tobytes()], pa.binary()) for x in zip(*held)], names)
 
-    return bodies.select("body").mapInArrow(run, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return (bodies.select("body").mapInArrow(count, "word int, other int, n int")
+            .repartition("word", F.when(F.col("word") < 3, F.col("other")))
+            .mapInArrow(pack, "word binary, other binary, n binary"))
 
 
-def _neighbours(pairs: DataFrame, classes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each word stands before and after each class, summed by Spark."""
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield [np.frombuffer(batch[c][i].as_buffer(), np.int32) for c in ("word", "other", "n")]
+
+
+def _between(neighbours: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
+    """How often each class stands before each class; tasks add up whole tables of sums."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after, before = np.zeros(len(classes) * count), np.zeros(len(classes) * count)
+        total = np.zeros(count * count)
+        for word, other, n in _unpack(batches):
+            after = other >= 0
+            total += np.bincount(classes[word[after]] * count + classes[other[after]], n[after], count * count)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(count * count)
         for batch in batches:
-            a, b, n = (batch[c].to_numpy() for c in ("a", "b", "n"))
-            after += np.bincount(a * count + classes[b], n, len(after))
-            before += np.bincount(b * count + classes[a], n, len(before))
-        for side, sums in enumerate((after, before)):
-            at = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), side)), pa.array(at), pa.array(sums[at])], ["side", "cell", "n"])
+            for sums in batch["sums"].to_pylist():
+                total += np.frombuffer(sums)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    found = neighbours.mapInArrow(run, "sums binary").repartition(SUMMING_TASKS).mapInArrow(add, "sums binary").collect()
+    return sum((np.frombuffer(r["sums"]) for r in found), np.zeros(count * count)).reshape(count, count)
 
-    found = pairs.mapInArrow(run, "side bigint, cell bigint, n double").groupBy("side", "cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros((2, len(classes) * count))
-    out[found["side"], found["cell"]] = found["n"]
-    return tuple(out.reshape(2, len(classes), count))
 
+def _best_classes(neighbours: DataFrame, classes: np.ndarray, between: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every second word, and the class under which its neighbours' classes are most likely."""
+    count = len(between)
+    between = between + 0.01
+    # What a neighbour of each class says for each class of the word: first those after it.
+    says = np.concatenate((np.log(between / between.sum(axis=1)[:, None]).T, np.log(between / between.sum(axis=0)[None, :])))[:, 3:]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, other, n in _unpack(batches):
+            moving = (word >= 3) & (word % 2 == part)
+            word, other, n = word[moving], other[moving], n[moving]
+            side = np.where(other >= 0, classes[np.maximum(other, 0)], count + classes[np.maximum(~other, 0)])
+            one, order = np.unique(word, return_inverse=True)
+            sums = np.bincount(order * 2 * count + side, n, len(one) * 2 * count).reshape(len(one), 2 * count)
+            yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(3 + (sums @ says).argmax(axis=1))], ["word", "class"])
 
-def _sum_by_class(rows: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
-    total = np.zeros((count, rows.shape[1]))
-    np.add.at(total, classes, rows)
-    return total
+    found = neighbours.mapInArrow(run, "word int, class bigint").toPandas()
+    return found["word"].to_numpy(int), found["class"].to_numpy(int)
 
 
-def exchange_classes(pairs: DataFrame, words: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def exchange_classes(neighbours: DataFrame, words: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """Assign words to classes and return (class of each word, counts of class after class).
 
     Classes 0, 1 and 2 hold the start, all other words and the end. In each round every second word
@@ -111,15 +161,12 @@ def exchange_classes(pairs: DataFrame, words: int, classes: int = CLASSES, round
     of = np.concatenate(([0, 1], 3 + np.arange(words) % classes))
     if words:
         of[2] = 2  # the end sorts before all words
-    for step in range(rounds):
-        after, before = _neighbours(pairs, of, count)
-        between = _sum_by_class(after, of, count) + 0.01
-        left, right = between.sum(axis=1), between.sum(axis=0)
-        gain = after @ np.log(between / left[:, None]).T + before @ np.log(between / right[None, :])
-        moving = np.arange(3, len(of))[step % 2::2] if step < rounds - 1 else np.arange(0)
-        of[moving] = 3 + gain[moving, 3:].argmax(axis=1)
-    after, _ = _neighbours(pairs, of, count)
-    return of, _sum_by_class(after, of, count)
+    between = _between(neighbours, of, count)
+    for step in range(rounds if words > 1 else 0):
+        word, best = _best_classes(neighbours, of, between, step % 2)
+        of[word] = best
+        between = _between(neighbours, of, count)
+    return of, between
 
 
 @dataclass(frozen=True)
@@ -143,9 +190,8 @@ def train(bodies: DataFrame, counts: DataFrame) -> ClassModel:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = counts.where(F.col("n") >= total["n"] * COMMON_SHARE).toPandas().sort_values(["n", "word"], ascending=[False, True])
     word, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    words = np.union1d(word[:CLUSTERED_WORDS], [END]) if len(word) else word
-    pairs = _count_pairs(bodies, words).checkpoint()
-    of, between = exchange_classes(pairs, len(words))
+    words = np.union1d(word, [END]) if len(word) else word
+    of, between = exchange_classes(_neighbours(bodies, words).checkpoint(), len(words))
     order = np.argsort(word)
     word, n = word[order], n[order]
     at = _place(words, word)

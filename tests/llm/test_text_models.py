@@ -84,3 +84,16 @@ def test_scores(table, labelled):
     assert sum(got[i].score for i in range(15)) > sum(got[i].base_score for i in range(15))
     assert all(math.isfinite(x.score) for x in score_texts(table(asked), table([])).collect())
     assert score_texts(table([]), table(learned)).count() == 0
+
+
+def test_words_of_small_languages_have_classes(table):
+    r = random.Random(8)
+    often = [f"w{i}" for i in range(4200)]
+    small = [[f"{lang}{i}" for i in range(40)] for lang in "xy"]
+    learned = [" ".join(r.sample(often, len(often))) for _ in range(30)] + [" ".join(r.choices(words, k=40)) for words in small * 20]
+    alone = [" ".join(words) for words in small]
+    mixed = [" ".join(w for pair in zip(*(words[k:k + 20] for words in small)) for w in pair) for k in (0, 20)]
+    got = {x.doc_id: x for x in score_texts(table(list(enumerate(alone + mixed))), table(list(enumerate(learned)))).collect()}
+    assert got[0].base_score + got[1].base_score == pytest.approx(got[2].base_score + got[3].base_score)
+    # The same words are likelier among those of their own language.
+    assert got[0].score + got[1].score > got[2].score + got[3].score + 10
