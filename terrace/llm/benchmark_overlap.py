@@ -2,8 +2,9 @@
 
 Both sides are reduced to words: runs of letters, digits and characters beyond ASCII, with A-Z
 lower-cased. Every window of ten consecutive benchmark words goes into a hash set that each task
-holds. Tasks scan the windows of their documents against it; a hit compares the words themselves.
-Everything is built-in expressions, so the scan stays inside the JVM.
+holds, and so does every shorter run inside a window. Tasks look up the run at every sixth word of
+a document, since each window around must hold one of them; only where a run is known are whole
+windows spelled out and compared. Everything is built-in expressions, so the scan stays in the JVM.
 """
 
 from __future__ import annotations
@@ -20,30 +21,29 @@ from terrace.sources.tables import read_table
 WINDOW_WORDS = 10
 # Windows broadcast at once, in bytes. A larger benchmark is scanned for in several blocks.
 BLOCK_BYTES = 128 << 20
-# What a row of the hash set takes besides its text.
-ROW_BYTES = 100
-# Document windows that are spelled out together.
-CHUNK = 512
+# What a window takes besides its text, its shorter runs included.
+ROW_BYTES = 600
+# Runs looked up together; they share one copy of their words.
+RUNS_PER_PIECE = 10
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def _words(text: Column) -> Column:
-    """The words of a text with A-Z lower-cased; NULL has none."""
-    spaced = F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), SEPARATOR + "+", " "))
-    folded = F.when(F.octet_length(spaced) == F.char_length(spaced), F.lower(spaced)).otherwise(
-        F.translate(spaced, string.ascii_uppercase, string.ascii_lowercase))
-    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(folded, " "))
+    """The words of a text in their own case; NULL has none."""
+    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), SEPARATOR + "+"), "")
 
 
-def _windows(words: Column, width: Column | int, most: Column | int | None = None) -> Column:
-    """Structs (at, window) of each run of ``width`` words, the first ``most`` of them."""
-    width = F.lit(width) if isinstance(width, int) else width
-    last = F.size(words) - width
-    if most is not None:
-        last = F.least(last, F.lit(most) - 1)
-    window = lambda at: F.struct(at.alias("at"), F.array_join(F.slice(words, at + 1, width), " ").alias("window"))
-    return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")), window)
+def _spelled(words: Column, at: Column, width: Column | int) -> Column:
+    """``width`` words from ``at`` on, A-Z lower-cased."""
+    run = F.array_join(F.slice(words, at + 1, width), " ")
+    return F.translate(run, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _run(width: int) -> tuple[int, int]:
+    """Words in a run, and the step between runs so that every window of ``width`` holds one whole."""
+    run = (width + 1) // 2
+    return run, width - run + 1
 
 
 def benchmark_windows(benchmark: DataFrame, length: int = WINDOW_WORDS, item_id: str = "item_id",
@@ -55,8 +55,35 @@ def benchmark_windows(benchmark: DataFrame, length: int = WINDOW_WORDS, item_id:
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), _words(F.col(text)).alias("words"))
     width = F.least(F.size("words"), F.lit(length))
     windows = items.where(F.size("words") > 0).select("item", width.alias("width"),
-                                                      F.explode(_windows(F.col("words"), width)).alias("w"))
-    return windows.groupBy(F.col("w.window").alias("window"), "width").agg(F.sort_array(F.collect_set("item")).alias("items"))
+                                                      "words", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
+    return windows.groupBy(_spelled(F.col("words"), F.col("at"), F.col("width")).alias("window"), "width").agg(
+        F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _hits(words: DataFrame, windows: DataFrame, width: int) -> DataFrame:
+    """Where windows of ``width`` words stand in the documents: KEY, start, end, item_set."""
+    run, step = _run(width)
+    held = windows.where(F.col("width") == width)
+    # Full lower-casing is faster and finds at least as much; whole windows are compared exactly.
+    runs = held.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(width - run)), lambda at: F.lower(
+        F.array_join(F.slice(F.split("window", " "), at + 1, run), " ")))).alias("run")).distinct()
+    # Long texts go piece by piece. A piece holds its windows whole.
+    size = RUNS_PER_PIECE * step
+    piece = lambda at: F.struct(at.alias("start"), F.slice("words", at + 1, size + width - 1).alias("words"))
+    starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width, F.lit(size)))
+    pieces = words.select(*KEY, F.explode(F.transform(starts, piece)).alias("piece"))
+    pieces = pieces.select(*KEY, F.col("piece.start").alias("start"), F.col("piece.words").alias("words"))
+    spelled = lambda at: F.struct(at.alias("at"), F.lower(F.array_join(F.slice("words", at + 1, run), " ")).alias("run"))
+    looked_up = pieces.select(*KEY, "start", "words", F.explode(F.transform(
+        F.sequence(F.lit(0), F.size("words") - run, F.lit(step)), spelled)).alias("r"))
+    known = looked_up.select(*KEY, "start", "words", F.col("r.at").alias("at"), F.col("r.run").alias("run")).join(
+        F.broadcast(runs), "run", "left_semi")
+    first, last = F.greatest(F.col("at") + run - width, F.lit(0)), F.least("at", F.size("words") - width)
+    around = known.where(first <= last).select(*KEY, "start", "words", F.explode(F.sequence(first, last)).alias("at"))
+    spelled_out = around.select(*KEY, (F.col("start") + F.col("at")).alias("start"),
+                                _spelled(F.col("words"), F.col("at"), width).alias("window"))
+    return spelled_out.join(F.broadcast(held.select("window", "item_set")), "window").select(
+        *KEY, "start", (F.col("start") + width).alias("end"), "item_set")
 
 
 def _row_key(doc_id: str, text: str) -> list[Column]:
@@ -84,26 +111,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, length: int = WIND
     windows = windows.withColumn("item_set", F.md5(F.to_json("items"))).checkpoint()
     found = windows.agg(F.sum(F.octet_length("window") + ROW_BYTES).alias("size"), F.collect_set("width").alias("widths")).first()
     blocks = -(-(found["size"] or 0) // block_bytes)
-    words = docs.select(*_row_key(doc_id, text), _words(F.col(text)).alias("words")).where(F.size("words") > 0)
-    # Long texts go piece by piece, so no row holds all windows of one.
-    piece = lambda at: F.struct(at.alias("start"), F.slice("words", at + 1, CHUNK + length - 1).alias("words"))
-    pieces = words.select(*KEY, F.explode(F.transform(
-        F.sequence(F.lit(0), F.size("words") - 1, F.lit(CHUNK)), piece)).alias("piece"))
-    pieces = pieces.select(*KEY, F.col("piece.start").alias("start"), F.col("piece.words").alias("words"))
-
-    def scan(width: int) -> Column:
-        return F.transform(_windows(F.col("words"), width, CHUNK), lambda w: F.struct(
-            (F.col("start") + w["at"]).alias("start"), F.lit(width).alias("width"), w["window"].alias("window")))
-
-    scans = [scan(width) for width in sorted(found["widths"])]
+    words = docs.select(*_row_key(doc_id, text), _words(F.col(text)).alias("words"))
     hits = []
     for block in range(blocks):
-        held = windows.select("window", "width", "item_set")
-        if blocks > 1:
-            held = held.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-        scanned = pieces.select(*KEY, F.explode(F.concat(*scans)).alias("w")).select(*KEY, "w.*")
-        hits.append(scanned.join(F.broadcast(held), ["window", "width"]).select(
-            *KEY, "start", (F.col("start") + F.col("width")).alias("end"), "item_set"))
+        held = windows if blocks == 1 else windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
+        hits += [_hits(words, held, width) for width in sorted(found["widths"])]
     if not hits:
         nothing = "passages array<struct<start:int,end:int>>, items array<string>"
         return docs.select(*_row_key(doc_id, text)).where("false").select(
@@ -132,8 +144,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, length: int = WINDO
     passages and items (empty if none). NULL or empty text has no words; other columns are ignored.
     """
     found = benchmark_passages(docs, benchmark, length, doc_id, text, **names)
-    counted = F.regexp_count(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(LETTER + "+")).cast("bigint")
-    rows = docs.select(*_row_key(doc_id, text), counted.alias("n_words"))
+    rows = docs.select(*_row_key(doc_id, text), F.size(_words(F.col(text))).cast("bigint").alias("n_words"))
     same = [F.col(f"d.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEY]
     joined = rows.alias("d").join(found.alias("f"), same, "left")
     hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda n, p: n + p["end"] - p["start"])
