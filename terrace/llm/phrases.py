@@ -81,11 +81,13 @@ def _phrases(data: np.ndarray, lang: str, step: int, shards: int, since: list[np
     if 1 in lengths:
         yield pa.table({"phrase": [""], "since": pa.array([0], pa.int32()), "n": [len(start)], "words": pa.array([0], pa.int32())})
     for words in lengths:
-        whole = np.flatnonzero(piece[words - 1:] == piece[:len(piece) - words + 1])
+        whole = np.flatnonzero(piece[words - 1:] == piece[:max(0, len(piece) - words + 1)])
+        if not len(whole):
+            continue
         begun = np.zeros(len(whole), np.uint8)
         if words > 1:
-            for part in (whole, whole + 1):
-                begun = np.maximum(begun, since[words - 1][_slots(sums, start[part], end[part + words - 2], lang)])
+            known = since[words - 1][_slots(sums, start[:len(start) - words + 2], end[words - 2:], lang)]
+            begun = np.maximum(known[whole], known[whole + 1])
             now = (begun <= step) & (step < begun.astype(np.int64) + shards)
             whole, begun = whole[now], begun[now]
         if not len(whole):
