@@ -240,3 +240,40 @@ def history_anomalies(history: DataFrame, keys: list[str], start: str = "start_d
     )
     return per_key.where((F.col("current_rows") != 1) | (F.col("overlaps") > 0) | (F.col("gaps") > 0)
                          | (F.col("bad_flags") > 0))
+
+
+def join_as_of(rows: DataFrame, versions: DataFrame, keys: list[str], at: str, start: str, end: str,
+               version: list[str]) -> DataFrame:
+    """Give each row the ``version`` columns of its key's version that is valid at its own time.
+
+    ``versions`` holds half-open ranges [start, end) per key, without gaps between them; empty
+    ranges are never valid. A row before its key's first version takes that one; a NULL key or one
+    without versions gives NULL. ``rows`` keep their columns and their number.
+
+    Rows and versions are ordered together by time in 32-day periods. A period's rows find versions
+    that start in it directly, and earlier ones through a summary with one row per period, so no
+    task orders a key's whole history and no row meets more than one version.
+    """
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    valid = versions.where(known & (F.col(end).isNull() | (F.col(end) > F.col(start))))
+    found = F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(version)])
+    named = [F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]
+    ids = [f"k{i}" for i in range(len(keys))]
+    starts = valid.select(*named, F.col(start).alias("time"), F.lit(0).alias("kind"), found.alias("version"))
+    asked = rows.where(known).select(*named, F.col(at).alias("time"), F.lit(1).alias("kind"), F.struct("*").alias("row"))
+    events = starts.unionByName(asked, allowMissingColumns=True)
+    events = events.withColumn("period", F.coalesce(time_segment(events, "time"), F.lit(0)))
+    order = Window.partitionBy(*ids, "period").orderBy("time", "kind")
+    seen = events.withColumn("near", F.last("version", ignorenulls=True).over(order))
+    periods = seen.groupBy(*ids, "period").agg(
+        F.max(F.when(F.col("kind") == 0, F.struct("time", "version"))).alias("last"),
+        F.min(F.when(F.col("kind") == 0, F.struct("time", "version"))).alias("first"))
+    by_period = Window.partitionBy(*ids).orderBy("period")
+    earlier = F.last("last", ignorenulls=True).over(by_period.rowsBetween(Window.unboundedPreceding, -1))
+    later = F.first("first", ignorenulls=True).over(by_period.rowsBetween(0, Window.unboundedFollowing))
+    periods = periods.select(*ids, "period", earlier["version"].alias("earlier"), later["version"].alias("later"))
+    joined = seen.where("kind = 1").join(periods, [*ids, "period"])
+    chosen = joined.select("row.*", F.coalesce("near", "earlier", "later").alias("version"))
+    out = [F.col("version")[f"v{i}"].alias(c) for i, c in enumerate(version)]
+    unknown = rows.where(~known).select("*", *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in version])
+    return chosen.select(*[F.col(f"`{c}`") for c in rows.columns], *out).unionAll(unknown)
