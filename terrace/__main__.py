@@ -48,14 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in FLOWS:
         parser.error(f"unknown flow {args.name!r}")
     sources = {t: read_table(spark, args.source, t) for t in SOURCE_TABLES}
-    try:
-        rows = run_flow(spark, args.name, sources, args.lake, args.audit, args.batch_id, args.resume)
-    except RuntimeError as exc:
-        print(exc, file=sys.stderr)
-        return 1
+    rows = run_flow(spark, args.name, sources, args.lake, args.audit, args.batch_id, args.resume)
     for flow_name, step, order, status, n in rows:
         print(f"{flow_name}\t{order}\t{step}\t{status}\t{'' if n is None else n}")
-    return 0
+    return int(any(status not in ("success", "finished") for _, _, _, status, _ in rows))
 
 
 if __name__ == "__main__":

@@ -30,14 +30,18 @@ SOURCE_TABLES = ["landing_file", "student", "student_change", "school", "school_
 
 @dataclass
 class Step:
-    """One table of a flow: how to build it from the published tables, and its checks."""
+    """One table of a flow: how to build it from the published tables, and its checks.
+
+    A table that fails ``checks`` is not published. ``late_checks`` run on the published table: when
+    one fails, so does the step, but the table stays and steps that read it go on.
+    """
 
     table: str
     layer: str
     build: Callable[[dict], DataFrame]
     depends_on: list[str] = field(default_factory=list)
     checks: list[CountCheck] = field(default_factory=list)
-    warn_checks: list[CountCheck] = field(default_factory=list)
+    late_checks: list[CountCheck] = field(default_factory=list)
     step_name: str | None = None
 
     @property
@@ -53,8 +57,8 @@ def _count_rows() -> CountCheck:
 def medallion_steps() -> list[Step]:
     """The nine tables of the medallion flow in dependency order, with their checks.
 
-    The fact's date-order check is reported as a warning: extracts legitimately contain exits
-    recorded before entries, and the fact keeps them.
+    Extracts may hold exits recorded before entries. The fact keeps such rows for its readers, but
+    its date check then fails the step.
     """
     return [
         Step("bronze_students", "bronze", lambda t: bronze_entity(t["landing_file"], "student"), [],
@@ -92,7 +96,7 @@ def finished_steps(spark: SparkSession, audit_path: str | None, batch_id: str, p
 
 def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFrame], base_path: str, log: RunLog,
               skip: set[str] | None = None) -> list[tuple]:
-    """Run steps in order; returns (table, layer, status, rows) per step.
+    """Run steps in order; returns (table, layer, status, rows written) per step.
 
     Steps in ``skip`` finished in an earlier run of the same batch: they are not rebuilt, and
     their published tables are read so later steps can use them.
@@ -128,13 +132,11 @@ def run_steps(spark: SparkSession, steps: list[Step], sources: dict[str, DataFra
             results.append((step.table, step.layer, "failed", None))
             continue
         tables[step.table] = spark.read.parquet(target)
-        warnings = []
-        if step.warn_checks:
-            warnings = evaluate_counts(tables[step.table], step.warn_checks).where(~F.col("passed")).collect()
-        note = ", ".join(f"warning {r['check']}={r['observed']}" for r in warnings) or None
-        log.log(STEP_END, step.audit_name, time.monotonic() - t0, note)
+        late = evaluate_counts(tables[step.table], step.late_checks).where(~F.col("passed")).collect() if step.late_checks else []
+        error = "checks failed: " + ", ".join(f"{r['check']}={r['observed']}" for r in late) if late else None
+        log.log(STEP_FAIL if late else STEP_END, step.audit_name, time.monotonic() - t0, error)
         log.flush()  # a run that stops here resumes after this step
-        results.append((step.table, step.layer, "success", rows))
+        results.append((step.table, step.layer, "failed" if late else "success", rows))
     return results
 
 
@@ -174,9 +176,9 @@ def run_flow(spark: SparkSession, flow: str, sources: dict[str, DataFrame], base
              batch_id: str | None = None, resume: bool = False) -> list[tuple]:
     """Run a named flow and return (flow, step, step_order, status, rows) per declared step.
 
-    With ``resume``, steps that the same batch already finished are not run again.
-    Raises ``ValueError`` for an unknown flow before any step runs, and ``RuntimeError``
-    after the run when any step failed.
+    With ``resume``, steps that the same batch already finished are not run again. Failed and
+    skipped steps are reported too, without rows. Raises ``ValueError`` for an unknown flow before
+    any step runs.
     """
     if flow not in FLOWS:
         raise ValueError(f"unknown flow {flow!r}; expected one of {', '.join(FLOWS)}")
@@ -192,9 +194,7 @@ def run_flow(spark: SparkSession, flow: str, sources: dict[str, DataFrame], base
             out = [(flow, "bronze_load", 1, "failed", None)]
     else:
         results = build_medallion(spark, sources, base_path, audit_path, batch_id, resume=resume)
-        out = [(flow, t, i + 1, status, rows) for i, (t, _, status, rows) in enumerate(results)]
-    if any(status not in ("success", "finished") for *_, status, _ in out):
-        raise RuntimeError(f"flow {flow} failed: " + ", ".join(f"{s}={st}" for _, s, _, st, _ in out))
+        out = [(flow, t, i + 1, status, rows if status == "success" else None) for i, (t, _, status, rows) in enumerate(results)]
     return out
 
 

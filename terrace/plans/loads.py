@@ -16,7 +16,7 @@ from terrace.operators.audit import PIPELINE_END, PIPELINE_START, STEP_END, STEP
 from terrace.operators.history import latest_per_key, scd1_merge
 from terrace.plans.enrollment import validate_enrollments
 from terrace.plans.history import DEFAULT_CLOCK, UPSERT_COLUMNS, busiest_batch
-from terrace.session import ensure_checkpoint_dir, scratch_path
+from terrace.session import scratch_path
 from terrace.sources.tables import path_exists, read_table, write_counted
 
 STORE_COLUMNS = ["enrollment_id", "student_usi", "school_id", "enrollment_status", "enrollment_date", "school_year",
@@ -91,49 +91,55 @@ def refresh_partitions(spark: SparkSession, store: str, source: DataFrame, clock
     Touched school years are those of the source rows and the stored years of matched keys,
     so a key whose year changes is removed from its old partition and written to its new one.
     Only touched partitions are read in full and rewritten; a touched partition left without
-    rows is replaced by an empty one. ``only_years`` redoes a subset (for a failed partition)
-    with the same result. Each partition's outcome, ``rewritten`` or ``failed``, is appended to
+    rows is replaced by an empty one. The new rows are stored under ``<store>_refresh`` before any
+    partition is replaced, so ``only_years`` redoes failed partitions of the same batch from them,
+    whatever was replaced since. Each partition's outcome, ``rewritten`` or ``failed``, is appended to
     ``log_path``; partitions are replaced together, so when the write fails all of them have failed.
     """
-    ensure_checkpoint_dir(spark)
-    stored = spark.read.parquet(store)
-    keys = source.select("enrollment_id")
-    # Matched keys may sit in any partition: find their years from two narrow columns only.
-    matched_years = stored.select("enrollment_id", "school_year").join(keys, "enrollment_id", "left_semi")
-    years = {r[0] for r in source.select("school_year").union(matched_years.select("school_year")).distinct().collect()}
-    all_touched = sorted(y for y in years if y is not None)
-    touched = [y for y in all_touched if only_years is None or y in set(only_years)]
-    if not touched:
-        return []
-    # Whole rows are read from the touched partitions only (partition pruning on school_year).
-    matched_old = stored.where(F.col("school_year").isin(all_touched)).join(keys, "enrollment_id", "left_semi")
-    merged = scd1_merge(matched_old.select(*STORE_COLUMNS), source.select(*STORE_COLUMNS), ["enrollment_id"],
-                        ["enrollment_status", "enrollment_date", "school_year"], F.lit(clock).cast("timestamp"))
-    kept = stored.where(F.col("school_year").isin(touched)).join(keys, "enrollment_id", "left_anti")
-    new_rows = kept.select(*STORE_COLUMNS).unionByName(merged.select(*STORE_COLUMNS)) \
-        .where(F.col("school_year").isin(touched))
+    pending = f"{store}_refresh/{batch_id or 'unnamed'}"
+    years: list[int] = []
 
     def record(status: str, counts: dict) -> None:
-        if log_path:
-            outcomes = [(batch_id, int(y), status, int(counts.get(y, 0))) for y in touched]
+        if log_path and years:
+            outcomes = [(batch_id, int(y), status, int(counts.get(y, 0))) for y in years]
             spark.createDataFrame(outcomes, "batch_id string, school_year int, status string, rows bigint") \
                 .coalesce(1).write.mode("append").parquet(log_path)
 
     try:
-        # The new rows read the store they replace: freeze them before overwriting.
-        new_rows = new_rows.checkpoint(eager=True)
-        counts = {r["school_year"]: r["n"]
-                  for r in new_rows.groupBy("school_year").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if only_years is None or batch_id is None or not path_exists(spark, f"{pending}/years"):
+            _prepare_refresh(spark, spark.read.parquet(store), source, clock, pending, years)
+        years[:] = sorted(r[0] for r in spark.read.parquet(f"{pending}/years").collect()
+                          if only_years is None or r[0] in only_years)
+        if not years:
+            return []
+        new_rows = spark.read.parquet(f"{pending}/rows").where(F.col("school_year").isin(years))
+        counts = {r["school_year"]: r["count"] for r in new_rows.groupBy("school_year").count().collect()}
         new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("school_year") \
             .parquet(store)
-        for y in [y for y in touched if y not in counts]:
+        for y in [y for y in years if y not in counts]:
             spark.createDataFrame([], new_rows.drop("school_year").schema).write.mode("overwrite") \
                 .parquet(f"{store}/school_year={y}")
     except Exception:
         record("failed", {})
         raise
     record("rewritten", counts)
-    return touched
+    return list(years)
+
+
+def _prepare_refresh(spark: SparkSession, stored: DataFrame, source: DataFrame, clock, pending: str, years: list[int]) -> None:
+    """Store the new rows of all touched partitions, then the list of those, in ``pending``."""
+    keys = source.select("enrollment_id")
+    # Matched keys may sit in any partition: find their years from two narrow columns only.
+    matched_years = stored.select("enrollment_id", "school_year").join(keys, "enrollment_id", "left_semi")
+    touched = source.select("school_year").union(matched_years.select("school_year")).distinct().collect()
+    years[:] = sorted(r[0] for r in touched if r[0] is not None)
+    # Whole rows are read from the touched partitions only (partition pruning on school_year).
+    old = stored.where(F.col("school_year").isin(years)).select(*STORE_COLUMNS)
+    merged = scd1_merge(old.join(keys, "enrollment_id", "left_semi").select(*STORE_COLUMNS), source.select(*STORE_COLUMNS),
+                        ["enrollment_id"], ["enrollment_status", "enrollment_date", "school_year"], F.lit(clock).cast("timestamp"))
+    kept = old.join(keys, "enrollment_id", "left_anti").select(*STORE_COLUMNS)
+    kept.unionByName(merged.select(*STORE_COLUMNS)).write.mode("overwrite").partitionBy("school_year").parquet(f"{pending}/rows")
+    spark.createDataFrame([(y,) for y in years], "school_year int").coalesce(1).write.mode("overwrite").parquet(f"{pending}/years")
 
 
 def partition_refresh_run(spark: SparkSession, enrollment: DataFrame, batch: str, clock, store: str) -> tuple[DataFrame, list[int]]:

@@ -1,5 +1,6 @@
 import csv
 import io
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -165,7 +166,7 @@ def test_failed_step_skips_dependents_and_resume_runs_only_the_rest(spark, sf001
     second = build_medallion(spark, sources, tmp_dir + "/lake", audit_path, "b1", resume=True)
     status2 = {t: st for t, _, st, _ in second}
     assert status2["bronze_students"] == status2["hub_school"] == status2["dim_school"] == "finished"
-    assert all(status2[t] == "success" for t in ["hub_student", "link_enrollment", "dim_student", "fact_enrollment"])
+    assert all(status2[t] == "success" for t in ["hub_student", "link_enrollment", "dim_student"])
     events = spark.read.parquet(audit_path).where("batch_id = 'b1' AND event = 'STEP_START'")
     assert events.where("step_name = 'hub_school'").count() == 1
 
@@ -193,7 +194,38 @@ def test_medallion_audit_steps_match_the_declared_restart_steps(spark, sf001, tm
     from terrace.plans.flows import SOURCE_TABLES, build_medallion
     sources = {t: read_table(spark, sf001, t) for t in SOURCE_TABLES}
     build_medallion(spark, sources, tmp_dir + "/lake", tmp_dir + "/audit", "b2")
-    assert pending_steps(spark.read.parquet(tmp_dir + "/audit"), declared_steps(spark)).count() == 0
+    pending = pending_steps(spark.read.parquet(tmp_dir + "/audit"), declared_steps(spark)).collect()
+    assert [r.step_name for r in pending] == ["fact_enrollment"]  # its date check fails on these tables
+
+
+def test_a_failed_date_check_fails_the_step_but_keeps_the_fact(spark, sf001, tmp_dir):
+    from terrace.plans.flows import SOURCE_TABLES, run_flow
+    sources = {t: read_table(spark, sf001, t) for t in SOURCE_TABLES}
+    rows = run_flow(spark, "medallion", sources, tmp_dir + "/lake", tmp_dir + "/audit", "b3")
+    assert [(r[1], r[3]) for r in rows if r[3] != "success"] == [("fact_enrollment", "failed")]
+    assert rows[-1][4] is None and len(rows) == 9
+    assert spark.read.parquet(tmp_dir + "/lake/gold/fact_enrollment").where("enrollment_date > graduation_date").count() > 0
+    events = spark.read.parquet(tmp_dir + "/audit").where("step_name = 'fact_enrollment'").orderBy("timestamp").collect()
+    assert [e.event for e in events] == ["STEP_START", "STEP_FAIL"]
+
+
+def test_a_moved_key_keeps_its_stored_values_when_one_partition_is_redone(spark, tmp_dir):
+    store, columns = tmp_dir + "/store", ", ".join(
+        ["enrollment_id bigint", "student_usi bigint", "school_id bigint", "enrollment_status string", "enrollment_date date",
+         "school_year int", "last_updated timestamp"])
+    clock = dt.datetime(2024, 8, 1)
+    old = [(1, 100, 10, "Active", dt.date(2023, 1, 1), 2023, clock), (2, 200, 20, "Active", dt.date(2024, 1, 1), 2024, clock)]
+    loads.write_store(spark.createDataFrame(old, columns), store)
+    untouched = spark.read.parquet(store).where("school_year = 2024").collect()
+    source = spark.createDataFrame([(1, 999, 99, "Moved", dt.date(2024, 2, 2), 2024, clock)], columns)
+    loads.refresh_partitions(spark, store, source, clock, batch_id="b")
+    complete = Counter(spark_rows(spark.read.parquet(store).select(*loads.STORE_COLUMNS)))
+    assert (1, 100, 10, "Moved", dt.date(2024, 2, 2), 2024, clock) in complete
+    # The partition of 2024 as if its replacement had failed.
+    spark.createDataFrame(untouched, spark.read.parquet(store).schema).drop("school_year").write.mode("overwrite").parquet(
+        store + "/school_year=2024")
+    assert loads.refresh_partitions(spark, store, source, clock, only_years=[2024], batch_id="b") == [2024]
+    assert Counter(spark_rows(spark.read.parquet(store).select(*loads.STORE_COLUMNS))) == complete
 
 
 def test_bronze_flow_retries_then_fails_and_keeps_the_old_table(spark, sf001, tmp_dir):
