@@ -16,17 +16,25 @@ from terrace.session import scratch_path
 from terrace.sources.tables import read_table, write_counted
 
 
-def school_dimension_from(school_hub: DataFrame, school: DataFrame) -> DataFrame:
-    """Hub keys numbered densely in key order, with the master-list attributes of each school."""
-    ids, _ = dense_ids(school_hub.select("school_id"), ["school_id"], "dim_school_id")
+def school_dimension_from(school_hub: DataFrame, school: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Hub keys with the master-list attributes of each school.
+
+    Keys are numbered densely in key order unless ``ids`` gives them their dim_school_id.
+    """
+    if ids is None:
+        ids, _ = dense_ids(school_hub.select("school_id"), ["school_id"], "dim_school_id")
     attrs = school.select("school_id", "name_of_institution", "school_type", "local_education_agency_id")
     return (ids.join(attrs, "school_id", "left")
             .select("dim_school_id", "school_id", "name_of_institution", "school_type", "local_education_agency_id"))
 
 
-def student_dimension_from(student_hub: DataFrame, satellite: DataFrame) -> DataFrame:
-    """Hub keys numbered densely, the latest satellite attributes, and a full name."""
-    ids, _ = dense_ids(student_hub.select("student_usi"), ["student_usi"], "dim_student_id")
+def student_dimension_from(student_hub: DataFrame, satellite: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Hub keys with the latest satellite attributes and a full name.
+
+    Keys are numbered densely in key order unless ``ids`` gives them their dim_student_id.
+    """
+    if ids is None:
+        ids, _ = dense_ids(student_hub.select("student_usi"), ["student_usi"], "dim_student_id")
     latest = latest_per_key(satellite.select("student_usi", "load_ts", "change_id", *STUDENT_ATTRIBUTES),
                             ["student_usi"], ["load_ts", "change_id"])
     joined = ids.join(latest.select("student_usi", *STUDENT_ATTRIBUTES), "student_usi", "left")

@@ -64,34 +64,40 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def publish_staged(spark: SparkSession, staged: str, target: str) -> None:
+def publish_staged(spark: SparkSession, staged: str, target: str, fmt: str = "parquet") -> None:
     """Replace ``target`` with the checked copy in ``staged``, then drop the staged copy.
 
     Spark overwrites the target from the staged files, so the target is never the source of
     its own overwrite, and replacing the old files is left to Spark's overwrite. This is not
     atomic; where readers must never see a partial table, use a transactional table format.
     """
-    spark.read.parquet(staged).write.mode("overwrite").option("compression", "snappy").parquet(target)
+    options = {"compression": "snappy"} if fmt == "parquet" else {}
+    spark.read.format(fmt).load(staged).write.mode("overwrite").format(fmt).options(**options).save(target)
     remove_scratch(spark, staged)
 
 
-def overwrite_parquet(spark: SparkSession, df: DataFrame, target: str, check=None) -> int:
+def overwrite_table(spark: SparkSession, df: DataFrame, target: str, check=None, fmt: str = "parquet") -> int:
     """Write ``df`` to a staging copy, optionally check it, then publish it over ``target``.
 
     ``check`` receives the staged DataFrame and raises to refuse publication; the previous
     table then stays in place. Safe when ``df`` reads ``target`` itself. A new target with no
-    check is written directly. Returns the row count.
+    check is written directly. ``fmt`` must keep types by itself. Returns the row count.
     """
     if check is None and not path_exists(spark, target):
         # Nothing to protect and nothing to check: the source cannot be reading a missing path.
-        return write_counted(df, target)
+        return write_counted(df, target, fmt=fmt)
     staged = scratch_path(spark, "staged")
-    rows = write_counted(df, staged)
+    rows = write_counted(df, staged, fmt=fmt)
     if check is not None:
         try:
-            check(spark.read.parquet(staged))
+            check(spark.read.format(fmt).load(staged))
         except Exception:
             remove_scratch(spark, staged)
             raise
-    publish_staged(spark, staged, target)
+    publish_staged(spark, staged, target, fmt)
     return rows
+
+
+def overwrite_parquet(spark: SparkSession, df: DataFrame, target: str, check=None) -> int:
+    """``overwrite_table`` for a Parquet table."""
+    return overwrite_table(spark, df, target, check)
