@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrace.session import scratch_path
+from terrace.llm.text import stored
 
 PART_TURNS = 2048
 PART_BYTES = 4 << 20
@@ -101,12 +101,6 @@ def _batch(rows: list[dict], names: list[str], types: dict[str, pa.DataType] | N
     return pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], known.get(n, pa.int64())) for n in names], names)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _parts(turns: DataFrame) -> DataFrame:
     """Sorted turns in parts of bounded size; the numbers of a conversation's parts grow."""
     order = ["conv_id", "turn", "role", "text"]
@@ -193,7 +187,7 @@ def _settled(coded: DataFrame) -> DataFrame:
     ends = F.array(*map(F.lit, END)).cast("array<bigint>")
     guess = coded.withColumn("after", F.when(F.col("last"), ends).otherwise(F.array_repeat(F.lit(0).cast("bigint"), 4)))
     while True:
-        now = _stored(guess.join(_mapped(guess.select("part", "codes", "after"), step, vector), "part"), "turn-costs")
+        now = stored(guess.join(_mapped(guess.select("part", "codes", "after"), step, vector), "part"), "turn-costs")
         now = now.withColumn("due", F.coalesce(F.lead("before").over(order), "after"))
         now = now.withColumn("shifts", F.zip_with("due", "after", lambda x, y: x - y))
         off = F.array_max("shifts") != F.array_min("shifts")
@@ -205,7 +199,7 @@ def _settled(coded: DataFrame) -> DataFrame:
     guess = now.withColumn("state", F.when(F.col("first"), NOTHING).otherwise(ASSISTANT).cast("bigint"))
     while not guess.where("not first").isEmpty():
         ended = _mapped(guess.select("part", "codes", "after", "state", "last"), end, "part bigint, state_after bigint")
-        now = _stored(guess.join(ended, "part"), "turn-states")
+        now = stored(guess.join(ended, "part"), "turn-states")
         now = now.withColumn("due", F.coalesce(F.lag("state_after").over(order), "state"))
         if now.where("due <> state").isEmpty():
             break
@@ -229,8 +223,8 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     """
     rows = turns.select(F.col(conv_id).alias("conv_id"), F.col(turn).cast("bigint").alias("turn"),
                         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((role, "role"), (text, "text"))])
-    parts = _stored(_parts(rows), "conversation-parts")
-    settled = _settled(_stored(_coded(parts), "turn-codes"))
+    parts = stored(_parts(rows), "conversation-parts")
+    settled = _settled(stored(_coded(parts), "turn-codes"))
 
     def rewrite(r: dict) -> dict:
         letters, _ = trace(r["codes"], r["after"], r["state"], r["last"])
