@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 
 from terrace.llm.archives import read_archives, write_archives
 from terrace.llm.main_text import main_texts
@@ -68,3 +69,30 @@ def test_ids_made_from_headings_leave_nothing_out(table):
     page = ("<article><h2 id='share-prices'>Share prices</h2><p>rose</p><section id='related-work'><h2 id='menu'>Menu</h2><p>soup</p></section>"
             "<div id='comments'>nice</div><div class='wide related'>more</div></article>")
     assert texts(table, [page]) == ["Share prices\nrose\nMenu\nsoup"]
+
+
+def test_near_copies_keep_the_paragraphs_they_share(table):
+    shared = " ".join(f"word{i}" for i in range(40))
+    pages = [f"<article><p>{shared}</p><p>{end}</p></article>" for end in ("one end", "another end")] + ["<p>no article</p>"]
+    assert texts(table, pages) == [f"{shared}\none end", f"{shared}\nanother end", "no article"]
+
+
+def test_runs_that_differing_pages_repeat_match_brute_force(table):
+    r = random.Random(6)
+    phrases = [" ".join(r.choices("abcdefghij", k=r.randint(2, 14))) for _ in range(8)]
+    pages = [[r.choice(phrases) for _ in range(r.randint(1, 5))] for _ in range(30)]
+    streams = [" ".join(p).split() for p in pages]
+    holders = {}
+    for page, words in zip(pages, streams):
+        for i in range(len(words) - 7):
+            holders.setdefault(tuple(words[i:i + 8]), set()).add(tuple(page))
+    expected = []
+    for page, words in zip(pages, streams):
+        gone = {i + k for i in range(len(words) - 7) if len(holders[tuple(words[i:i + 8])]) > 1 for k in range(8)}
+        lines, at = [], 0
+        for block in page:
+            n = len(block.split())
+            lines.append(" ".join(words[i] for i in range(at, at + n) if i not in gone))
+            at += n
+        expected.append("\n".join(line for line in lines if line))
+    assert texts(table, ["".join(f"<p>{b}</p>" for b in page) for page in pages]) == expected
