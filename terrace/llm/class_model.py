@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from terrace.llm import text as T
 from terrace.llm.languages import id_remainder
-from terrace.session import ensure_checkpoint_dir
 from terrace.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
@@ -30,6 +29,8 @@ SLICE_BYTES = 4 << 20
 COMMON_SHARE = 2 ** -21
 HELD_SLICES = 4
 SUMMING_TASKS = 8
+# Pairs of neighbours in one row. A word has at most two with every word that travels with the tasks.
+PACKED_PAIRS = 1 << 20
 CLASSES = 64
 ROUNDS = 6
 ADDED = 0.1
@@ -63,7 +64,7 @@ def count_words(bodies: DataFrame) -> DataFrame:
 
 
 def _neighbours(bodies: DataFrame, words: np.ndarray) -> DataFrame:
-    """(word, other, n) as arrays in binary columns, with all neighbours of a word in one row.
+    """(word, other, n) as arrays in binary columns, with all neighbours of a word in one row, each once.
 
     Only the start, the end and other words, which never move, are spread over all rows.
 
@@ -95,10 +96,28 @@ def _neighbours(bodies: DataFrame, words: np.ndarray) -> DataFrame:
         if held:
             yield from rows(held)
 
+    def combine(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        pairs, order = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+        return pairs, np.bincount(order, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[batch[c].to_numpy() for c in names] for batch in batches]
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(x).tobytes()], pa.binary()) for x in zip(*held)], names)
+        held, waiting = [], 0
+        for batch in batches:
+            word, other, n = (batch[c].to_numpy().astype(np.int64) for c in names)
+            held.append((word << 32 | other & 0xFFFFFFFF, n))
+            waiting += len(n)
+            if waiting > max(PACKED_PAIRS, len(held[0][0])):
+                held, waiting = [combine(held)], 0
+        if not held:
+            return
+        pairs, n = combine(held)
+        word, other = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        # Rows of about PACKED_PAIRS pairs that end where a word does.
+        at = 0
+        while at < len(word):
+            to = int(np.searchsorted(word, word[min(at + PACKED_PAIRS, len(word)) - 1], "right"))
+            yield pa.RecordBatch.from_arrays([pa.array([x[at:to].tobytes()], pa.binary()) for x in (word, other, n)], names)
+            at = to
 
     return (bodies.select("body").mapInArrow(count, "word int, other int, n int")
             .repartition("word", F.when(F.col("word") < 3, F.col("other")))
@@ -108,7 +127,7 @@ def _neighbours(bodies: DataFrame, words: np.ndarray) -> DataFrame:
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     for batch in batches:
         for i in range(batch.num_rows):
-            yield [np.frombuffer(batch[c][i].as_buffer(), np.int32) for c in ("word", "other", "n")]
+            yield [np.frombuffer(batch[c][i].as_buffer(), kind) for c, kind in (("word", np.int32), ("other", np.int32), ("n", np.int64))]
 
 
 def _between(neighbours: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
@@ -191,7 +210,7 @@ def train(bodies: DataFrame, counts: DataFrame) -> ClassModel:
     top = counts.where(F.col("n") >= total["n"] * COMMON_SHARE).toPandas().sort_values(["n", "word"], ascending=[False, True])
     word, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     words = np.union1d(word, [END]) if len(word) else word
-    of, between = exchange_classes(_neighbours(bodies, words).checkpoint(), len(words))
+    of, between = exchange_classes(T.stored(_neighbours(bodies, words), "neighbours"), len(words))
     order = np.argsort(word)
     word, n = word[order], n[order]
     at = _place(words, word)
@@ -215,9 +234,8 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     an empty table gives no rows, an empty ``training`` gives finite scores with nothing known, and
     other columns are ignored. Words are told apart by 64-bit hashes.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     learned = training.select(T.utf8(text).alias("body"))
-    counts = count_words(learned).checkpoint()
+    counts = T.stored(count_words(learned), "word-counts")
     model = train(learned, counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
