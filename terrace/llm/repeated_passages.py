@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm import text as T
-from terrace.session import ensure_checkpoint_dir
 from terrace.sources.tables import read_table
 
 SEGMENT = 4 << 20
@@ -126,12 +125,12 @@ def _sort_pass(digits: DataFrame) -> tuple[DataFrame, DataFrame]:
     group stays in the sort beside them.
     """
     shared = digits.groupBy("common").agg(F.count("*").alias("n")).where("n > 1")
-    left = digits.join(shared.select("common"), "common").checkpoint()
+    left = T.stored(digits.join(shared.select("common"), "common"), "windows")
     groups = (left.where("together IS NOT NULL").groupBy("together")
               .agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one")).where("n > 1"))
     # Copies of a text have the same runs; one is enough from here on.
-    marked = left.dropDuplicates(["row", "first"]).join(groups, "together", "left").withColumns({
-        "whole": F.col("n").isNotNull(), "one": F.col("one") == F.struct("row", "first")}).drop("n", "together").checkpoint()
+    marked = T.stored(left.dropDuplicates(["row", "first"]).join(groups, "together", "left").withColumns({
+        "whole": F.col("n").isNotNull(), "one": F.col("one") == F.struct("row", "first")}).drop("n", "together"), "windows")
     whole, still_open = marked.where("whole"), marked.where("NOT whole")
     beside = whole.where("one").join(still_open.select("common").distinct(), "common", "left_semi")
     runs = ["row", "anchor", "first", "last"]
@@ -176,11 +175,10 @@ def repeated_passages(docs: DataFrame, length: int = 400, text: str = "text") ->
     Texts that are NULL, empty or shorter than ``length`` have none; repeated rows are copies of
     each other; other columns are ignored. Windows are compared by 64-bit hashes of their digits.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     bodies = docs.select(text_key(text).alias("row"), T.utf8(text).alias("body"))
     whole, left = _sort_pass(bodies.mapInArrow(_first_digit(length), _DIGITS))
     held = whole.select("row").union(left.select("row")).distinct()
-    texts = bodies.join(held, "row").dropDuplicates(["row"]).checkpoint()
+    texts = T.stored(bodies.join(held, "row").dropDuplicates(["row"]), "texts")
     repeated = [whole]
     for block in (min(BLOCK, max(1, length // 2)), 1):
         digits = texts.join(_by_text(left), "row").mapInArrow(_next_digit(length, block), _DIGITS)
