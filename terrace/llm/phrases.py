@@ -11,6 +11,7 @@ that share a slot may start to count phrases that are too rare in the end; all c
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import count
 
@@ -116,14 +117,16 @@ def count_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, text:
         lengths = [1] * (step < shards) + [w for w in range(2, MOST_WORDS + 1) if open_since[w - 1]]
         if not lengths:
             return counts.select("lang", "phrase", "words", "n")
-        shared = spark.sparkContext.broadcast(since)
+        # The tables are mostly empty, so little travels.
+        shared = spark.sparkContext.broadcast([zlib.compress(s.tobytes(), 1) for s in since])
 
         def scan(batches: Iterator[pa.RecordBatch], step=step, lengths=lengths, shared=shared) -> Iterator[pa.RecordBatch]:
+            known = [np.frombuffer(zlib.decompress(s), np.uint8) for s in shared.value]
             for batch in batches:
                 langs, bodies = batch["lang"].to_pylist(), batch["body"].to_pylist()
                 for name in sorted(set(langs)):
                     for data in _stretches([b for l, b in zip(langs, bodies) if l == name]):
-                        for t in _phrases(data, name, step, shards, shared.value, lengths):
+                        for t in _phrases(data, name, step, shards, known, lengths):
                             t = t.append_column("lang", pa.array([name] * len(t), pa.string()))
                             yield from t.select(["lang", "phrase", "words", "since", "n"]).to_batches()
 
@@ -133,6 +136,7 @@ def count_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, text:
         running = F.col("since") > step + 1 - shards
         total.where(running | (F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/counts-{step}")
         counts = spark.read.parquet(f"{folder}/counts-{step}")
+        shared.destroy()
         for words, slots in _reached(counts.where((F.col("n") >= least) & F.col("words").between(1, MOST_WORDS - 1))):
             since[words][slots[since[words][slots] == NEVER]] = step + 1
 
