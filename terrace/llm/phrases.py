@@ -25,7 +25,8 @@ from terrace.session import scratch_path
 from terrace.sources.tables import read_table
 
 MOST_WORDS = 4
-SHARDS = 3
+# More shards start longer phrases earlier, but their counts are merged more often.
+SHARDS = 2
 SLOT_BITS = 22
 NEVER = 255
 STRETCH = 4 << 20
@@ -63,7 +64,7 @@ def _stretches(texts: list[bytes]) -> Iterator[np.ndarray]:
 def _slots(sums: np.ndarray, start: np.ndarray, end: np.ndarray, lang: str) -> np.ndarray:
     """The slot of each phrase [start, end) of a language."""
     seed = np.uint64(int.from_bytes(lang.encode()[:64], "little") * 0x9E3779B97F4A7C15 & T._MASK)
-    return (T.mix(T.span_hashes(sums, start, end) ^ seed) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return ((T.span_hashes(sums, start, end) ^ seed) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def _spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StringArray:
