@@ -29,7 +29,8 @@ MOST_WORDS = 4
 SHARDS = 2
 SLOT_BITS = 22
 NEVER = 255
-STRETCH = 4 << 20
+# Bytes worked on together; hash tables of the text grow in powers of two.
+STRETCH = 1900 << 10
 SPACE, BREAK = 32, 10
 # A-Z to a-z, tabs to spaces, and everything that ends a piece to a line feed.
 FOLDED = np.arange(256, dtype=np.uint8)
