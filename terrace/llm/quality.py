@@ -2,7 +2,8 @@
 
 A bounded sample gives each rule's cost and the share of documents that it rejects. The rules then
 run in the order of rejections per second, each only over the documents that all before it kept.
-The order changes the work, never the verdict.
+The order changes the work, never the verdict. Texts are split into words once; what is left of
+them takes its words and earlier counts along.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from terrace.llm import text as T
 from terrace.sources.tables import read_table
 
 WINDOW = 8
-SAMPLE_ROWS = 2000
+# Stretches of text, of about T.SLICE_BYTES each, on which the rules are timed.
+SAMPLE_SLICES = 4
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 _LOWER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
@@ -60,18 +62,34 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
 
 
 class Texts:
-    """Several texts and what the rules count in them, each computed once when first asked for."""
+    """Several texts, their words, and what was counted in them so far."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, words: T.Words | None = None, hashes: np.ndarray | None = None):
         self.data, self.offsets = data, offsets
-        self.words = T.find_words(data, offsets)
-        self.hashes = T.word_hashes(data, self.words, T.BYTE_VALUES)
+        self.words = T.find_words(data, offsets) if words is None else words
+        self.hashes = T.word_hashes(data, self.words, T.BYTE_VALUES) if hashes is None else hashes
         self.n_words = np.diff(self.words.first)
+        self.counts: dict[str, np.ndarray] = {}
 
     def only(self, chosen: np.ndarray) -> Texts:
-        """The chosen texts."""
+        """The chosen texts with their words and counts."""
+        if chosen.all():
+            return self
         lengths = np.diff(self.offsets)
-        return Texts(self.data[np.repeat(chosen, lengths)], np.concatenate(([0], np.cumsum(lengths[chosen]))))
+        offsets = np.concatenate(([0], np.cumsum(lengths[chosen])))
+        kept = np.repeat(chosen, self.n_words)
+        moved = np.repeat(offsets[:-1] - self.offsets[:-1][chosen], self.n_words[chosen])
+        first = np.concatenate(([0], np.cumsum(self.n_words[chosen])))
+        words = T.Words(self.words.start[kept] + moved, self.words.end[kept] + moved, first)
+        left = Texts(self.data[np.repeat(chosen, lengths)], offsets, words, self.hashes[kept])
+        left.counts = {name: count[..., chosen] for name, count in self.counts.items()}
+        return left
+
+    def count(self, name: str) -> np.ndarray:
+        """What the method ``name`` counts, made once for these texts and those chosen from them."""
+        if name not in self.counts:
+            self.counts[name] = getattr(self, name)()
+        return self.counts[name]
 
     def salted(self, hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
         return T.mix(hashes + T.mix(text.astype(np.uint64) + np.uint64(1)))
@@ -82,13 +100,13 @@ class Texts:
     def n_symbols(self) -> np.ndarray:
         return _totals(_SYMBOL[self.data], self.offsets)
 
-    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+    def lines(self) -> np.ndarray:
         """Lines with a word in each text, and those of them equal to an earlier one."""
         ends = np.flatnonzero(self.data == 10)
         start = np.unique(np.concatenate((self.offsets[:-1], ends + 1)))
         start = start[start < len(self.data)]
         if not len(start):
-            return np.zeros(len(self.n_words), np.int64), np.zeros(len(self.n_words), np.int64)
+            return np.zeros((2, len(self.n_words)), np.int64)
         text = np.searchsorted(self.offsets, start, "right") - 1
         after = np.concatenate((start[1:], [len(self.data)]))
         end = after - (self.data[after - 1] == 10)
@@ -97,7 +115,7 @@ class Texts:
         keys = self.salted(T.span_hashes(T.prefix_hashes(self.data), start, end), text)
         _, first = np.unique(keys, return_index=True)
         total = np.bincount(text, minlength=len(self.n_words))
-        return total, total - np.bincount(text[first], minlength=len(self.n_words))
+        return np.stack((total, total - np.bincount(text[first], minlength=len(self.n_words))))
 
     def n_repeat_words(self) -> np.ndarray:
         n, text = len(self.hashes), self.words.text()
@@ -144,12 +162,12 @@ class Rule:
 
 
 def _line_rule(texts: Texts) -> np.ndarray:
-    total, repeated = texts.lines()
+    total, repeated = texts.count("lines")
     return 5 * repeated > 2 * total
 
 
 RULES = (
-    Rule("over one symbol in ten words", lambda t: 10 * t.n_symbols() > t.n_words),
+    Rule("over one symbol in ten words", lambda t: 10 * t.count("n_symbols") > t.n_words),
     Rule("over two fifths of lines repeated", _line_rule),
     Rule("over three tenths of words equal to the one before", lambda t: 10 * t.n_same_as_previous() > 3 * t.n_words),
     Rule("under half of words with a letter", lambda t: 2 * t.n_words_with_letters() < t.n_words),
@@ -160,43 +178,49 @@ RULES = (
 def _verdicts(texts: Texts, candidates: np.ndarray, rules: tuple[Rule, ...]) -> np.ndarray:
     """Which candidates pass all rules; each rule sees only what is left."""
     left = np.flatnonzero(candidates)
+    texts = texts.only(candidates)
     for rule in rules:
         if not len(left):
             break
-        left = left[~rule.rejects(texts.only(np.isin(np.arange(len(texts.n_words)), left)))]
-    kept = np.zeros(len(texts.n_words), bool)
+        passed = ~rule.rejects(texts)
+        left, texts = left[passed], texts.only(passed)
+    kept = np.zeros(len(candidates), bool)
     kept[left] = True
     return kept
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
-                sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """Sort rules by documents rejected per second, measured in one task on up to ``sample_rows`` rows."""
+                sample_slices: int = SAMPLE_SLICES) -> tuple[Rule, ...]:
+    """Sort rules by documents rejected per second, measured on ``sample_slices`` stretches of text.
+
+    The tasks that hold the stretches measure them in place. Spark starts with one partition and
+    reads more only while stretches are missing, so the sample costs the same at every size.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in T.slices(batch, "body"):
-                texts = Texts(data, offsets)
-                for i, rule in enumerate(rules):
+                texts, seconds, rejected = Texts(data, offsets), [], []
+                for rule in rules:
                     began = time.perf_counter()
-                    rejected = int(rule.rejects(texts).sum())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([i]), pa.array([time.perf_counter() - began]), pa.array([rejected], pa.int64())],
-                        ["rule", "seconds", "rejected"])
+                    rejected.append(int(rule.rejects(texts).sum()))
+                    seconds.append(time.perf_counter() - began)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([seconds], pa.list_(pa.float64())), pa.array([rejected], pa.list_(pa.int64()))], ["seconds", "rejected"])
 
-    found = (docs.select(T.utf8(text).alias("body")).limit(sample_rows)
-             .mapInArrow(measure, "rule bigint, seconds double, rejected bigint")
-             .groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("gain")).collect())
-    gain = {r["rule"]: r["gain"] or 0.0 for r in found}
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0.0)))
+    found = (docs.select(T.utf8(text).alias("body")).mapInArrow(measure, "seconds array<double>, rejected array<bigint>")
+             .limit(sample_slices).collect())
+    gain = [sum(r["rejected"][i] for r in found) / max(sum(r["seconds"][i] for r in found), 1e-9) for i in range(len(rules))]
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain[i]))
 
 
-def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str = "doc_id", text: str = "text",
+                     least_words: int = 20) -> DataFrame:
     """Count what each text holds and decide whether it is kept.
 
     Returns one row per row of ``docs``: doc_id, n_words, word_chars (code points in words),
     n_symbols (characters of ``#*$%&|<>``), n_dup_lines (lines with a word, equal to an earlier
     line), n_repeat_words (words in 8-word windows found twice or more in the text), base_failed
-    (under 20 words, or over 30 % of words in such windows) and kept (base passed and no rule
+    (under ``least_words`` words, or over 30 % of words in such windows) and kept (base passed and no rule
     rejects). A NULL text counts as empty and is not kept. Repeated rows get equal verdicts, a row
     without an id keeps its NULL id, an empty table gives no rows, and other columns are ignored.
     """
@@ -206,9 +230,9 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: s
         for batch in batches:
             for rows, data, offsets in T.slices(batch, "body"):
                 texts = Texts(data, offsets)
-                repeated = texts.n_repeat_words()
-                failed = (texts.n_words < 20) | (100 * repeated > 30 * texts.n_words)
-                counts = (texts.n_words, texts.word_chars(), texts.n_symbols(), texts.lines()[1], repeated)
+                repeated = texts.count("n_repeat_words")
+                failed = (texts.n_words < least_words) | (100 * repeated > 30 * texts.n_words)
+                counts = (texts.n_words, texts.word_chars(), texts.count("n_symbols"), texts.count("lines")[1], repeated)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], *(pa.array(c, pa.int64()) for c in counts), pa.array(failed),
                      pa.array(_verdicts(texts, ~failed, ordered))],
