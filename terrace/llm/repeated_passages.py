@@ -166,16 +166,19 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(T.utf8(text))
 
 
-def repeated_passages(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 400, text: str = "text", row: str | None = None) -> DataFrame:
     """Find every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Strings lie within one text and are compared in the texts as given, as UTF-8; all copies count,
-    overlapping ones and those in the same text too. Returns one row per distinct text with such
-    bytes: row (see ``text_key``), spans (their maximal runs) and remaining (the other bytes joined).
+    overlapping ones and those in the same text too. Returns one row per text with such bytes: row,
+    spans (their maximal runs) and remaining (the other bytes joined).
+
+    The column ``row`` of ``docs`` numbers its rows, each with a number of its own that no repeated
+    read changes. Without it, texts are named by ``text_key`` and equal ones give one row.
     Texts that are NULL, empty or shorter than ``length`` have none; repeated rows are copies of
     each other; other columns are ignored. Windows are compared by 64-bit hashes of their digits.
     """
-    bodies = docs.select(text_key(text).alias("row"), T.utf8(text).alias("body"))
+    bodies = docs.select((F.col(row) if row else text_key(text)).alias("row"), T.utf8(text).alias("body"))
     whole, left = _sort_pass(bodies.mapInArrow(_first_digit(length), _DIGITS))
     held = whole.select("row").union(left.select("row")).distinct()
     texts = T.stored(bodies.join(held, "row").dropDuplicates(["row"]), "texts")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from terrace.llm.exact_duplicates import exact_duplicates
+from terrace.llm.exact_duplicates import exact_duplicates, merge_rounds
 from terrace.llm.graph import components
 from terrace.llm.near_duplicates import near_duplicates
 from terrace.llm.repeated_passages import repeated_passages, text_key
@@ -82,12 +82,16 @@ def test_exact_duplicates(table, texts, keep):
     assert got == expected
 
 
+def test_each_round_merges_a_bounded_number_of_runs():
+    assert [merge_rounds(n) for n in (1, 8, 9, 600)] == [[1], [8, 1], [64, 8, 1], [4096, 512, 64, 8, 1]]
+
+
 def test_exact_duplicates_of_odd_rows(table):
     rows = [(None, "a"), (3, "A"), (3, "a"), (None, "b"), (None, "b")]
     got = exact_duplicates(table(rows)).collect()
-    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in got) == sorted(
-        [(0, 3, 3, False), (3, 3, 3, True), (3, 3, 3, False), (0, 0, 2, True), (0, 0, 2, False)]) or \
-        Counter(r.kept for r in got) == Counter({True: 2, False: 3})
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size) for r in got) == [(0, 0, 2), (0, 0, 2), (0, 3, 3), (3, 3, 3), (3, 3, 3)]
+    # Of rows that share id and text, either may stay.
+    assert sorted((r.doc_id or 0, r.group_size) for r in got if r.kept) == [(0, 2), (3, 3)]
     assert exact_duplicates(table([])).count() == 0
 
 

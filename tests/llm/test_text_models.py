@@ -3,13 +3,14 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
 from terrace.llm.class_model import score_texts
 from terrace.llm.languages import identify_languages
-from terrace.llm.quality import quality_verdicts
+from terrace.llm.quality import RULES, Rule, order_rules, quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ver"], "cc": ["ção", "nh", "que", "lh"]}
@@ -39,6 +40,30 @@ def test_quality_counts(table):
     assert quality_verdicts(table([])).count() == 0
 
 
+def test_each_rule_rejects_its_own_kind(table):
+    r = random.Random(9)
+    plain = [sentence("aa", 6, r) for _ in range(20)]
+    faulty = ["\n".join(x + " #" for x in plain), "\n".join(plain[:11] + [plain[0]] * 9), " ".join(f"{w} {w}" for w in " ".join(plain).split()),
+              "\n".join(f"{x} 1 2 3 4 5 6 7 {i}" for i, x in enumerate(plain)), "\n".join(plain).upper()]
+    docs = table(list(enumerate(faulty + ["\n".join(plain)])))
+    for i, rule in enumerate(RULES):
+        rejected = {x.doc_id for x in quality_verdicts(docs, (rule,)).collect() if not x.kept and not x.base_failed}
+        assert rejected - {1} == {i} - {1}
+    # Nine equal lines also hold repeated windows, for which the base rejects a text first.
+    assert not {x.doc_id: x.kept for x in quality_verdicts(docs, ()).collect()}[1]
+
+
+def test_rules_that_reject_more_in_less_time_come_first(table):
+    def slow(texts):
+        time.sleep(0.05)
+        return texts.n_words > 0
+
+    rules = (Rule("never", lambda t: t.n_words < 0), Rule("slow", slow), Rule("quick", lambda t: t.n_words > 0))
+    docs = table([(i, "some text") for i in range(20)])
+    assert [x.name for x in order_rules(docs, rules)] == ["quick", "slow", "never"]
+    assert order_rules(table([]), rules) == rules
+
+
 def test_capitals_count_against_letters_of_all_scripts(table):
     r = random.Random(4)
     scripts = ["абвгдежз", "αβγδεζηθ", "ابتثجحخد", "कखगघचछजझ", "的一是不了人我在", "𐐨𐐩𐐪𐐫𐐬𐐭𐐮𐐯"]
@@ -56,12 +81,14 @@ def labelled():
 
 def test_languages_and_their_mixture(table, labelled):
     r = random.Random(3)
-    asked = [(0, sentence("aa", 30, r), "?"), (1, sentence("cc", 5, r), None), (2, sentence("aa", 150, r) + " " + sentence("bb", 50, r), None),
+    first, second = sentence("aa", 150, r), sentence("bb", 50, r)
+    asked = [(0, sentence("aa", 30, r), "?"), (1, sentence("cc", 5, r), None), (2, first + " " + second, None),
              (3, "12 34", None), (4, None, None), (None, sentence("bb", 9, r), None)]
     schema = "doc_id bigint, text string, lang string, body string"
     got = {x.doc_id: x for x in identify_languages(table(asked, schema), table(labelled + [(99, "ka", None)], schema)).collect()}
     assert [got[i].lang_pred for i in (0, 1, 2, 3, 4, None)] == ["aa", "cc", "aa", "und", "und", "bb"]
-    assert {x["lang"]: round(x["share"], 1) for x in got[2].languages} == {"aa": 0.8, "bb": 0.2} or 0.7 < got[2].score < 0.8
+    part = len(first) / (len(first) + len(second))
+    assert {x["lang"]: x["share"] for x in got[2].languages} == pytest.approx({"aa": part, "bb": 1 - part}, abs=0.05)
     nothing = identify_languages(table(asked, schema), table([], schema)).collect()
     assert {x.lang_pred for x in nothing} == {"und"}
     assert identify_languages(table([], schema), table(labelled, schema)).count() == 0
