@@ -15,7 +15,8 @@ from terrace.llm.exact_duplicates import exact_duplicates
 from terrace.llm.near_duplicates import near_duplicates
 from terrace.llm.packing import pack_documents
 from terrace.llm.quality import quality_verdicts
-from terrace.llm.repeated_passages import repeated_passages, text_key
+from terrace.llm.repeated_passages import repeated_passages
+from terrace.llm.text import stored
 from terrace.session import scratch_path
 from terrace.sources.tables import read_table
 
@@ -23,57 +24,93 @@ from terrace.sources.tables import read_table
 PASSAGE_BYTES = 250
 
 
-# Names a document by its id and text, so rows that lack an id or share one stay apart.
-KEY = "document_key"
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the documents has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(KEY, F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a number for each row, and the column that holds it.
 
-def _one_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    Rows without an id, with a shared one or wholly equal stay apart by it.
+    """
+    row = _unused(docs, "row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
+
+
+def _one_of_each(numbered: DataFrame, row: str, groups: DataFrame, group: str) -> DataFrame:
     """One document of each group: that with the smallest id, or any if none has an id.
 
-    ``groups`` names documents by their key in doc_id, and their group in the column ``group``.
+    ``groups`` names documents by their row in doc_id, and their group in the column ``group``.
     """
-    keyed = _keyed(docs)
-    members = keyed.select(KEY, "doc_id").distinct().join(
-        groups.select(F.col("doc_id").alias(KEY), F.col(group).alias("group")).distinct(), KEY)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
-    chosen = members.groupBy("group").agg(first.alias("first")).select(F.col(f"first.{KEY}").alias(KEY))
-    return keyed.join(chosen, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
+    members = numbered.select(F.col(row).alias("member"), F.col("doc_id").alias("id")).join(
+        groups.select(F.col("doc_id").alias("member"), F.col(group).alias("group")), "member")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "member"))
+    chosen = members.groupBy("group").agg(first.alias("first")).select(F.col("first.member").alias(row))
+    return numbered.join(chosen, row, "left_semi").drop(row)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass all quality rules."""
-    keyed = _keyed(docs)
-    kept = quality_verdicts(keyed, doc_id=KEY).where("kept").select(F.col("doc_id").alias(KEY)).distinct()
-    return keyed.join(kept, KEY, "left_semi").select(docs.columns)
+    """Documents that pass all quality rules. Short texts may stay, as packing wastes nothing on them.
+
+    A text that is NULL, empty or blank goes. Each row is judged alone, so repeated rows stay or go
+    alike. No documents give none; further columns of any name are kept as they are.
+    """
+    numbered, row = _numbered(docs)
+    kept = quality_verdicts(numbered, doc_id=row, least_words=1).where("kept").select(F.col("doc_id").alias(row))
+    return numbered.join(kept, row, "left_semi").drop(row)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _one_of_each(docs, exact_duplicates(_keyed(docs), doc_id=KEY), "keep_id")
+    """One document of each group of texts that are equal but for the case of A-Z.
+
+    The smallest doc_id stays; one of several rows that share it, and a row without an id only if
+    none has one. NULL and empty texts are one group. No documents give none; further columns of
+    any name are kept as they are.
+    """
+    numbered, row = _numbered(docs)
+    return _one_of_each(numbered, row, exact_duplicates(numbered, doc_id=row), "keep_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates by shingles of five words."""
-    return _one_of_each(docs, near_duplicates(_keyed(docs), doc_id=KEY), "component_id")
+    """One document of each group of near-duplicates by shingles of five words.
+
+    It is chosen as among exact duplicates. Texts that are NULL, empty or blank resemble nothing
+    and stay. No documents give none; further columns of any name are kept as they are.
+    """
+    numbered, row = _numbered(docs)
+    return _one_of_each(numbered, row, near_duplicates(numbered, doc_id=row), "component_id")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere; those with nothing left go."""
-    found = repeated_passages(docs, PASSAGE_BYTES).select("row", "remaining")
+    """Documents without the passages that occur elsewhere, in other documents or their own.
+
+    Documents with nothing left go, and so do those whose text was NULL, empty or blank. Repeated
+    rows are copies of each other. No documents give none. n_chars, if there is one, follows the
+    text; further columns of any name are kept as they are.
+    """
+    numbered, row = _numbered(docs)
+    rest = _unused(docs, "remaining")
+    found = repeated_passages(numbered, PASSAGE_BYTES, row=row).select(
+        F.col("row").alias(row), F.col("remaining").cast("string").alias(rest))
     # A cut may fall inside a character, whose other bytes go too.
-    remaining = F.regexp_replace(F.try_validate_utf8(F.col("remaining").cast("string")), "^\\s+$", "")
-    repaired = F.coalesce(remaining, F.replace(F.make_valid_utf8(F.col("remaining").cast("string")), F.lit("�"), F.lit("")))
-    text = F.when(F.col("remaining").isNull(), F.col("text")).otherwise(repaired)
-    joined = docs.withColumn("row", text_key()).join(found, "row", "left").withColumn("text", text)
-    return joined.withColumn("n_chars", F.char_length("text").cast("bigint")).where("trim(text) <> ''").select(docs.columns)
+    whole = F.coalesce(F.try_validate_utf8(rest), F.replace(F.make_valid_utf8(rest), F.lit("\ufffd"), F.lit("")))
+    cleaned = numbered.join(found, row, "left").withColumn("text", F.when(F.col(rest).isNull(), F.col("text")).otherwise(whole))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return cleaned.where(F.col("text").rlike("[^\\x20\\x09-\\x0D]")).drop(row, rest)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of all documents with their places in training sequences."""
+    """Pieces of all documents with their places in training sequences.
+
+    A NULL or empty text is a document of its end token alone; repeated rows are packed each. No
+    documents give no pieces; further columns are ignored.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
