@@ -81,14 +81,13 @@ def labelled():
 
 def test_languages_and_their_mixture(table, labelled):
     r = random.Random(3)
-    first, second = sentence("aa", 150, r), sentence("bb", 50, r)
-    asked = [(0, sentence("aa", 30, r), "?"), (1, sentence("cc", 5, r), None), (2, first + " " + second, None),
+    asked = [(0, sentence("aa", 30, r), "?"), (1, sentence("cc", 5, r), None), (2, sentence("aa", 150, r) + " " + sentence("bb", 50, r), None),
              (3, "12 34", None), (4, None, None), (None, sentence("bb", 9, r), None)]
     schema = "doc_id bigint, text string, lang string, body string"
     got = {x.doc_id: x for x in identify_languages(table(asked, schema), table(labelled + [(99, "ka", None)], schema)).collect()}
     assert [got[i].lang_pred for i in (0, 1, 2, 3, 4, None)] == ["aa", "cc", "aa", "und", "und", "bb"]
-    part = len(first) / (len(first) + len(second))
-    assert {x["lang"]: x["share"] for x in got[2].languages} == pytest.approx({"aa": part, "bb": 1 - part}, abs=0.05)
+    # Shares are those of words.
+    assert {x["lang"]: x["share"] for x in got[2].languages} == pytest.approx({"aa": 0.75, "bb": 0.25}, abs=0.01)
     nothing = identify_languages(table(asked, schema), table([], schema)).collect()
     assert {x.lang_pred for x in nothing} == {"und"}
     assert identify_languages(table([], schema), table(labelled, schema)).count() == 0
