@@ -8,7 +8,7 @@ import pytest
 from corpus_pipeline import drop_exact_duplicates, drop_low_quality, drop_near_duplicates, pack, remove_repeated_passages, run
 
 # Columns of the caller whose names intermediate results might use as well.
-SCHEMA = "doc_id bigint, text string, row string, remaining string, document_key string, member string, n_chars bigint"
+SCHEMA = "doc_id bigint, text string, row string, remaining string, document_key string, key string, n_chars bigint"
 KEEPING_STAGES = [drop_low_quality, drop_exact_duplicates, drop_near_duplicates, remove_repeated_passages]
 
 
