@@ -15,8 +15,7 @@ from terrace.llm.exact_duplicates import exact_duplicates
 from terrace.llm.near_duplicates import near_duplicates
 from terrace.llm.packing import pack_documents
 from terrace.llm.quality import quality_verdicts
-from terrace.llm.repeated_passages import repeated_passages
-from terrace.llm.text import stored
+from terrace.llm.repeated_passages import repeated_passages, text_key
 from terrace.session import scratch_path
 from terrace.sources.tables import read_table
 
@@ -33,25 +32,28 @@ def _unused(docs: DataFrame, name: str) -> str:
     return name
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents, stored with a number for each row, and the column that holds it.
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their id and text, and the column that holds it.
 
-    Rows without an id, with a shared one or wholly equal stay apart by it.
+    Rows without an id or with a shared one stay apart by it.
     """
-    row = _unused(docs, "row")
-    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
+    key = _unused(docs, "key")
+    return docs.withColumn(key, F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")), key
 
 
-def _one_of_each(numbered: DataFrame, row: str, groups: DataFrame, group: str) -> DataFrame:
+def _one_of_each(keyed: DataFrame, key: str, groups: DataFrame, group: str) -> DataFrame:
     """One document of each group: that with the smallest id, or any if none has an id.
 
-    ``groups`` names documents by their row in doc_id, and their group in the column ``group``.
+    ``groups`` names documents by their key in doc_id, and their group in the column ``group``.
     """
-    members = numbered.select(F.col(row).alias("member"), F.col("doc_id").alias("id")).join(
-        groups.select(F.col("doc_id").alias("member"), F.col(group).alias("group")), "member")
+    members = keyed.select(F.col(key).alias("member"), F.col("doc_id").alias("id")).distinct().join(
+        groups.select(F.col("doc_id").alias("member"), F.col(group).alias("group")).distinct(), "member")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "member"))
-    chosen = members.groupBy("group").agg(first.alias("first")).select(F.col("first.member").alias(row))
-    return numbered.join(chosen, row, "left_semi").drop(row)
+    chosen = members.groupBy("group").agg(first.alias("first")).select(F.col("first.member").alias(key))
+    # Should two texts ever share a key, a second hash keeps both.
+    check = _unused(keyed, "check")
+    return (keyed.join(chosen, key, "left_semi").withColumn(check, F.xxhash64(F.lit(check), "text"))
+            .dropDuplicates([key, check]).drop(key, check))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +62,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A text that is NULL, empty or blank goes. Each row is judged alone, so repeated rows stay or go
     alike. No documents give none; further columns of any name are kept as they are.
     """
-    numbered, row = _numbered(docs)
-    kept = quality_verdicts(numbered, doc_id=row, least_words=1).where("kept").select(F.col("doc_id").alias(row))
-    return numbered.join(kept, row, "left_semi").drop(row)
+    keyed, key = _keyed(docs)
+    kept = quality_verdicts(keyed, doc_id=key, least_words=1).where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").drop(key)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +74,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     none has one. NULL and empty texts are one group. No documents give none; further columns of
     any name are kept as they are.
     """
-    numbered, row = _numbered(docs)
-    return _one_of_each(numbered, row, exact_duplicates(numbered, doc_id=row), "keep_id")
+    keyed, key = _keyed(docs)
+    return _one_of_each(keyed, key, exact_duplicates(keyed, doc_id=key), "keep_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,8 +84,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     It is chosen as among exact duplicates. Texts that are NULL, empty or blank resemble nothing
     and stay. No documents give none; further columns of any name are kept as they are.
     """
-    numbered, row = _numbered(docs)
-    return _one_of_each(numbered, row, near_duplicates(numbered, doc_id=row), "component_id")
+    keyed, key = _keyed(docs)
+    return _one_of_each(keyed, key, near_duplicates(keyed, doc_id=key), "component_id")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,16 +95,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     rows are copies of each other. No documents give none. n_chars, if there is one, follows the
     text; further columns of any name are kept as they are.
     """
-    numbered, row = _numbered(docs)
-    rest = _unused(docs, "remaining")
-    found = repeated_passages(numbered, PASSAGE_BYTES, row=row).select(
-        F.col("row").alias(row), F.col("remaining").cast("string").alias(rest))
+    key, size, rest = (_unused(docs, name) for name in ("key", "size", "remaining"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    found = repeated_passages(docs, PASSAGE_BYTES).select(
+        F.col("row").alias(key), (removed + F.octet_length("remaining")).alias(size), F.col("remaining").cast("string").alias(rest))
+    keyed = docs.withColumns({key: text_key(), size: F.octet_length("text").cast("bigint")})
     # A cut may fall inside a character, whose other bytes go too.
     whole = F.coalesce(F.try_validate_utf8(rest), F.replace(F.make_valid_utf8(rest), F.lit("\ufffd"), F.lit("")))
-    cleaned = numbered.join(found, row, "left").withColumn("text", F.when(F.col(rest).isNull(), F.col("text")).otherwise(whole))
+    cleaned = keyed.join(found, [key, size], "left").withColumn("text", F.when(F.col(rest).isNull(), F.col("text")).otherwise(whole))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast("bigint"))
-    return cleaned.where(F.col("text").rlike("[^\\x20\\x09-\\x0D]")).drop(row, rest)
+    return cleaned.where(F.col("text").rlike("[^\\x20\\x09-\\x0D]")).drop(key, size, rest)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
