@@ -31,6 +31,8 @@ HELD_SLICES = 4
 SUMMING_TASKS = 8
 # Pairs of neighbours in one row. A word has at most two with every word that travels with the tasks.
 PACKED_PAIRS = 1 << 20
+# Pairs of neighbours that a task works on at once. Each may be another word, with sums for all classes.
+STRETCH_PAIRS = 1 << 15
 CLASSES = 64
 ROUNDS = 6
 ADDED = 0.1
@@ -125,9 +127,15 @@ def _neighbours(bodies: DataFrame, words: np.ndarray) -> DataFrame:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Stretches of (word, other, n) that end where a word does."""
     for batch in batches:
         for i in range(batch.num_rows):
-            yield [np.frombuffer(batch[c][i].as_buffer(), kind) for c, kind in (("word", np.int32), ("other", np.int32), ("n", np.int64))]
+            row = [np.frombuffer(batch[c][i].as_buffer(), kind) for c, kind in (("word", np.int32), ("other", np.int32), ("n", np.int64))]
+            word, at = row[0], 0
+            while at < len(word):
+                to = int(np.searchsorted(word, word[min(at + STRETCH_PAIRS, len(word)) - 1], "right"))
+                yield [x[at:to] for x in row]
+                at = to
 
 
 def _between(neighbours: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
