@@ -29,10 +29,11 @@ SLICE_BYTES = 4 << 20
 COMMON_SHARE = 2 ** -21
 HELD_SLICES = 4
 SUMMING_TASKS = 8
-# Pairs of neighbours in one row. A word has at most two with every word that travels with the tasks.
-PACKED_PAIRS = 1 << 20
+# Pairs of neighbours in one row, or all of one word if it has more: at most two with every word
+# that travels with the tasks.
+PACKED_PAIRS = 1 << 16
 # Pairs of neighbours that a task works on at once. Each may be another word, with sums for all classes.
-STRETCH_PAIRS = 1 << 15
+STRETCH_PAIRS = 1 << 14
 CLASSES = 64
 ROUNDS = 6
 ADDED = 0.1
@@ -98,31 +99,24 @@ def _neighbours(bodies: DataFrame, words: np.ndarray) -> DataFrame:
         if held:
             yield from rows(held)
 
-    def combine(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        pairs, order = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-        return pairs, np.bincount(order, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = [], 0
+        # Pairs come in the order of their words, so only those of the last word wait for more.
+        held = [np.zeros(0, kind) for kind in (np.int32, np.int32, np.int64)]
         for batch in batches:
-            word, other, n = (batch[c].to_numpy().astype(np.int64) for c in names)
-            held.append((word << 32 | other & 0xFFFFFFFF, n))
-            waiting += len(n)
-            if waiting > max(PACKED_PAIRS, len(held[0][0])):
-                held, waiting = [combine(held)], 0
-        if not held:
-            return
-        pairs, n = combine(held)
-        word, other = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        # Rows of about PACKED_PAIRS pairs that end where a word does.
-        at = 0
-        while at < len(word):
-            to = int(np.searchsorted(word, word[min(at + PACKED_PAIRS, len(word)) - 1], "right"))
-            yield pa.RecordBatch.from_arrays([pa.array([x[at:to].tobytes()], pa.binary()) for x in (word, other, n)], names)
-            at = to
-
+            held = [np.concatenate((h, batch[c].to_numpy())) for h, c in zip(held, names)]
+            if len(held[0]) >= PACKED_PAIRS:
+                done = int(np.searchsorted(held[0], held[0][-1]))
+                if done:
+                    yield pa.RecordBatch.from_arrays([pa.array([h[:done].tobytes()], pa.binary()) for h in held], names)
+                    held = [h[done:] for h in held]
+        if len(held[0]):
+            yield pa.RecordBatch.from_arrays([pa.array([h.tobytes()], pa.binary()) for h in held], names)
+
+    spread = F.when(F.col("word") < 3, F.col("other"))
     return (bodies.select("body").mapInArrow(count, "word int, other int, n int")
-            .repartition("word", F.when(F.col("word") < 3, F.col("other")))
+            .withColumn("spread", spread).repartition("word", "spread")
+            .groupBy("word", "spread", "other").agg(F.sum("n").alias("n"))
+            .sortWithinPartitions("word").select(*names)
             .mapInArrow(pack, "word binary, other binary, n binary"))
 
 
