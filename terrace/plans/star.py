@@ -75,9 +75,13 @@ def latest_enrollments(enrollment: DataFrame) -> DataFrame:
 
 
 def enrollment_fact_from(enrollment: DataFrame, dim_student: DataFrame, dim_school: DataFrame) -> DataFrame:
-    """One row per enrollment with dimension ids in place of business keys, grain unchanged."""
+    """One row per enrollment with dimension ids in place of business keys, grain unchanged.
+
+    The student dimension grows with the students and its stored files are far smaller than its
+    rows in memory, so it is merged, never broadcast through the driver.
+    """
     latest = latest_enrollments(enrollment)
-    with_ids = attach_ids(attach_ids(latest, dim_student, ["student_usi"], "dim_student_id"),
+    with_ids = attach_ids(attach_ids(latest, dim_student.hint("merge"), ["student_usi"], "dim_student_id"),
                           dim_school, ["school_id"], "dim_school_id")
     return with_ids.select("enrollment_id", "dim_student_id", "dim_school_id",
                            F.col("entry_date").alias("enrollment_date"),

@@ -28,7 +28,7 @@ def student_versions(student_hub: DataFrame, satellite: DataFrame) -> DataFrame:
     closed = close_ranges(placed, ["student_usi"], "place", "next", segment=time_segment(satellite, "load_ts"))
     versions = closed.select("student_usi", "change_id", *STUDENT_ATTRIBUTES, F.col("load_ts").alias("start_ts"),
                              F.col("next.load_ts").alias("end_ts"), "current_flag")
-    bare = student_hub.select("student_usi").join(satellite.select("student_usi"), "student_usi", "left_anti")
+    bare = student_hub.select("student_usi").join(satellite.select("student_usi").hint("merge"), "student_usi", "left_anti")
     rows = versions.unionByName(bare.withColumn("current_flag", F.lit(1)), allowMissingColumns=True)
     return rows.withColumn("full_name", full_name("first_name", "last_surname")).select(*VERSION_COLUMNS)
 
@@ -63,7 +63,8 @@ def dim_student_history(spark: SparkSession, base: str) -> DataFrame:
 
 def facts_as_enrolled(fact: DataFrame, dim_student: DataFrame, versions: DataFrame) -> DataFrame:
     """Fact rows with student_usi and the student_version_id and city valid when they enrolled."""
-    keyed = fact.join(dim_student.select("dim_student_id", "student_usi"), "dim_student_id", "left")
+    # Tables with a row per student are merged: broadcast, they would have to fit in the driver.
+    keyed = fact.join(dim_student.select("dim_student_id", "student_usi").hint("merge"), "dim_student_id", "left")
     timed = keyed.withColumn("enrolled_at", F.col("enrollment_date").cast("timestamp"))
     # A student without changes has one version that is always valid.
     ranges = versions.withColumn("start_ts", F.coalesce("start_ts", F.lit("0001-01-01").cast("timestamp")))
@@ -75,7 +76,7 @@ def city_report(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Enrollments, students and those who have moved since, by school year and city at enrollment."""
     now = versions.where("current_flag = 1").select("student_usi", F.col("city").alias("city_now"))
     moved = F.col("student_usi").isNotNull() & ~F.col("city").eqNullSafe(F.col("city_now"))
-    return facts.join(now, "student_usi", "left").groupBy("school_year", "city").agg(
+    return facts.join(now.hint("merge"), "student_usi", "left").groupBy("school_year", "city").agg(
         F.count(F.lit(1)).alias("enrollments"), F.count_distinct("dim_student_id").alias("students"),
         F.count_if(moved).alias("moved_since"))
 

@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from oracle import assert_same_bag
 
 from terrace.operators.history import join_as_of
-from terrace.plans import enrollment_reports, student_history
+from terrace.plans import enrollment_reports, star, student_history
 
 JOBS = [
     (student_history.dim_student_history, student_history.DIM_STUDENT_HISTORY_SQL),
@@ -61,3 +62,27 @@ def test_stored_versions_keep_their_ids(spark, tmp_dir):
         assert load([1, 2, 3, 5], [*first, row(9, 2, 2, "c"), row(10, 5, 6, "d")]) == 6
         assert stored() == {(2, 7): (1, None, 1), (3, None): (2, None, 1), (5, 8): (3, 6, 0), (1, None): (4, None, 1),
                             (2, 9): (5, 3, 0), (5, 10): (6, None, 1)}
+
+
+def test_tables_with_a_row_per_student_are_not_broadcast(spark, tmp_dir):
+    def made(rows, schema):  # stored, as Spark knows the size of files only
+        path = f"{tmp_dir}/{schema.split()[0]}-{len(schema)}"
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        return spark.read.parquet(path)
+
+    day = dt.date(2024, 5, 1)
+    satellite = made([(7, 2, dt.datetime(2024, 3, 1), None, None, None, None, "a")], "change_id bigint, student_usi bigint, "
+                     "load_ts timestamp, first_name string, last_surname string, email string, sex string, city string")
+    enrollment = made([(1, dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 1), 2, 9, day, None, "active", 2024)],
+                      "enrollment_id bigint, last_modified timestamp, extracted_at timestamp, student_usi bigint, school_id bigint, "
+                      "entry_date date, exit_withdraw_date date, enrollment_status string, school_year int")
+    dim_student = made([(1, 2)], "dim_student_id bigint, student_usi bigint")
+    versions = student_history.student_versions(made([(2,), (3,)], "student_usi bigint"), satellite)
+    stored = versions.selectExpr("1L AS student_version_id", "*")
+    fact = star.enrollment_fact_from(enrollment, dim_student, made([(1, 9)], "dim_school_id bigint, school_id bigint"))
+    facts = student_history.facts_as_enrolled(fact, dim_student, stored)
+    report = student_history.city_report(facts, stored)
+    for df in (versions, fact, facts, report):
+        joins = re.findall(r"(\w+Join) \[(?:student_usi|dim_student_id)#\d+L\],", df._jdf.queryExecution().executedPlan().toString())
+        assert set(joins) == {"SortMergeJoin"}
+    assert [tuple(r) for r in report.collect()] == [(2024, "a", 1, 1, 0)]
