@@ -149,8 +149,9 @@ def _sharing_rare_shingles(texts: DataFrame, labels: DataFrame, width: int, perc
     ranked = values.join(common, "value").join(labels, "node").withColumn(
         "left", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("value"))))
     whole = F.col("n") * 100 < percent * WIDE
-    rare = ranked.withColumn("whole", whole).where(
-        F.col("left") * 100 >= F.col("n") * F.when(whole, percent).otherwise(percent - 7))
+    # Both sides of the join below read these few rows; unstored, each would rank all values again.
+    rare = T.stored(ranked.withColumn("whole", whole).where(
+        F.col("left") * 100 >= F.col("n") * F.when(whole, percent).otherwise(percent - 7)).drop("texts"), "rare-shingles")
     early = rare.where(~whole | (F.col("left") * (100 + percent) >= 2 * percent * F.col("n")))
     side = lambda entries, mark: entries.select("value", *[F.col(c).alias(f"{c}_{mark}") for c in ("node", "label", "n", "left", "whole")])
     shared = F.least("left_a", "left_b")

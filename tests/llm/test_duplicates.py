@@ -8,7 +8,7 @@ import pytest
 
 from terrace.llm.exact_duplicates import exact_duplicates, merge_rounds
 from terrace.llm.graph import components
-from terrace.llm.near_duplicates import near_duplicates
+from terrace.llm.near_duplicates import _sharing_rare_shingles, near_duplicates
 from terrace.llm.repeated_passages import repeated_passages, text_key
 
 
@@ -52,6 +52,15 @@ def test_near_duplicates_match_all_pairs(table, texts, width):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_shingles_are_ranked_once_for_both_sides(spark):
+    texts = [" ".join(words(3, 30) + [end]) for end in ("one", "two")] + [" ".join(words(4, 30))]
+    bodies = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "node bigint, body binary")
+    labels = spark.createDataFrame([(i, i, 30) for i in range(3)], "node bigint, label bigint, n bigint")
+    pairs = _sharing_rare_shingles(bodies, labels, 2, 80)
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1)]
+    assert "Window" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(200, 260)]
