@@ -96,3 +96,31 @@ def test_runs_that_differing_pages_repeat_match_brute_force(table):
             at += n
         expected.append("\n".join(line for line in lines if line))
     assert texts(table, ["".join(f"<p>{b}</p>" for b in page) for page in pages]) == expected
+
+
+def test_article_text_is_compared_with_all_pages_of_its_host(table):
+    # Invented words; each page's run of nine is compared with the others', also inside articles.
+    shared, own = "one two three four five six seven eight nine", "ten words of which no other page has any here"
+    pages = [("a", f"<nav>menu</nav><article><p>first</p><p>{shared}</p><p>{own}</p></article>"),
+             ("a", f"<nav>menu</nav><article><p>second {shared}</p></article>"), ("a", f"<p>print</p><p>{shared}</p>"),
+             ("b", f"<article><p>{shared}</p></article>"), ("a", f"<article><p>{own.upper()[:30]}</p></article>"), ("a", None)]
+    got = sorted(main_texts(table([(i, f"http://{host}/", html) for i, (host, html) in enumerate(pages)], SCHEMA)).collect())
+    assert [r.repeated_words for r in got] == [9, 9, 9, 0, 0, 0]
+    assert [r.text for r in got[:3]] == [f"first\n{shared}\n{own}", f"second {shared}", f"print\n{shared}"]
+
+
+def test_repeated_words_match_brute_force(table):
+    r = random.Random(7)
+    phrases = [" ".join(r.choices("abcdefghij", k=r.randint(2, 14))) for _ in range(12)]
+    pages = [[r.choice(phrases) for _ in range(r.randint(1, 6))] for _ in range(40)]
+    streams = [" ".join(p).split() for p in pages]
+    holders = {}
+    for page, words in zip(pages, streams):
+        for i in range(len(words) - 7):
+            holders.setdefault(tuple(words[i:i + 8]), set()).add(tuple(page))
+    expected = [len({i + k for i in range(len(words) - 7) if len(holders[tuple(words[i:i + 8])]) > 1 for k in range(8)})
+                for words in streams]
+    rows = [(i, "http://host.example/x", "<article>" + "".join(f"<p>{b}</p>" for b in page) + "</article>") for i, page in enumerate(pages)]
+    got = sorted(main_texts(table(rows, SCHEMA)).collect())
+    assert [r.repeated_words for r in got] == expected
+    assert [r.text for r in got] == ["\n".join(page) for page in pages]
