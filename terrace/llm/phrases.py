@@ -5,8 +5,12 @@ from the first scan on. A longer phrase joins as soon as its first and its last
 have both reached the threshold, and is done when it has seen every shard once. So all lengths are
 counted side by side, and most phrases never: a phrase is only as common as its parts.
 
+While they are counted, phrases go by 64-bit keys, as most turn out to be rare. Phrases that share a
+key are counted together, so none that is common can be missed. A last scan spells the phrases
+whose keys reached the threshold and counts them by their words, so all counts are exact.
+
 Which phrases have reached the threshold travels to the tasks in tables of fixed size. Two phrases
-that share a slot may start to count phrases that are too rare in the end; all counts are exact.
+that share a slot may start to count phrases that are too rare in the end.
 """
 
 from __future__ import annotations
@@ -31,13 +35,16 @@ SLOT_BITS = 22
 NEVER = 255
 # Bytes worked on together; hash tables of the text grow in powers of two.
 STRETCH = 1900 << 10
+# Keys that a task gathers before it adds them up.
+POOL = 1 << 20
 SPACE, BREAK = 32, 10
 # A-Z to a-z, tabs to spaces, and everything that ends a piece to a line feed.
 FOLDED = np.arange(256, dtype=np.uint8)
 FOLDED[65:91] += 32
 FOLDED[9] = SPACE
 FOLDED[[10, 11, 12, 13, *b".,;:!?"]] = BREAK
-COUNTS = "lang string, phrase string, words int, since int, n bigint"
+KEY_COUNTS = "key bigint, words int, since int, n bigint"
+COUNTS = "lang string, phrase string, words int, n bigint"
 
 
 def _stretches(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -62,43 +69,69 @@ def _stretches(texts: list[bytes]) -> Iterator[np.ndarray]:
         waiting, size = [], 0
 
 
-def _slots(sums: np.ndarray, start: np.ndarray, end: np.ndarray, lang: str) -> np.ndarray:
-    """The slot of each phrase [start, end) of a language."""
-    seed = np.uint64(int.from_bytes(lang.encode()[:64], "little") * 0x9E3779B97F4A7C15 & T._MASK)
-    return ((T.span_hashes(sums, start, end) ^ seed) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _language_stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    """Each language of a batch with the stretches of its texts."""
+    langs, bodies = batch["lang"].to_pylist(), batch["body"].to_pylist()
+    for name in sorted(set(langs)):
+        for data in _stretches([b for l, b in zip(langs, bodies) if l == name]):
+            yield name, data
+
+
+class _Phrases:
+    """The words of one stretch of a language, and the phrases that they form."""
+
+    def __init__(self, lang: str, data: np.ndarray):
+        inside = np.concatenate(([False], (data != SPACE) & (data != BREAK), [False]))
+        self.data = data
+        self.start, self.end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+        self.piece = np.cumsum(data == BREAK, dtype=np.int32)[self.start]
+        self.sums = T.prefix_hashes(data)
+        self.seed = np.uint64(int.from_bytes(lang.encode()[:64], "little") * 0x9E3779B97F4A7C15 & T._MASK)
+
+    def at(self, words: int) -> np.ndarray:
+        """The first words of all phrases of so many words within one piece."""
+        return np.flatnonzero(self.piece[words - 1:] == self.piece[:max(0, len(self.piece) - words + 1)])
 
+    def keys(self, first: np.ndarray, words: int) -> np.ndarray:
+        """A 64-bit key of each phrase; its leading bits are the phrase's slot."""
+        return T.span_hashes(self.sums, self.start[first], self.end[first + words - 1]) ^ self.seed
 
-def _spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StringArray:
-    size = end - start
-    offsets = np.concatenate(([0], np.cumsum(size)))
-    body = data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])]
-    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(body))
+    def known(self, first: np.ndarray, words: int, since: list[np.ndarray]) -> np.ndarray:
+        """The step after which each phrase had reached the threshold."""
+        return since[words][(self.keys(first, words) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
 
+    def spelled(self, first: np.ndarray, words: int) -> pa.StringArray:
+        start, size = self.start[first], self.end[first + words - 1] - self.start[first]
+        offsets = np.concatenate(([0], np.cumsum(size)))
+        body = self.data[np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])]
+        return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(body))
 
-def _phrases(data: np.ndarray, lang: str, step: int, shards: int, since: list[np.ndarray], lengths: list[int]) -> Iterator[pa.Table]:
-    """Counts of the phrases of one stretch that are being counted in this step."""
-    inside = np.concatenate(([False], (data != SPACE) & (data != BREAK), [False]))
-    start, end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
-    piece = np.cumsum(data == BREAK, dtype=np.int32)[start]
-    sums = T.prefix_hashes(data) if max(lengths) > 1 else None
-    if 1 in lengths:
-        yield pa.table({"phrase": [""], "since": pa.array([0], pa.int32()), "n": [len(start)], "words": pa.array([0], pa.int32())})
+
+def _running(found: _Phrases, step: int, shards: int, since: list[np.ndarray], lengths: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The phrases that are being counted in this step: number of words, first step, keys."""
     for words in lengths:
-        whole = np.flatnonzero(piece[words - 1:] == piece[:max(0, len(piece) - words + 1)])
-        if not len(whole):
-            continue
-        begun = np.zeros(len(whole), np.uint8)
-        if words > 1:
-            known = since[words - 1][_slots(sums, start[:len(start) - words + 2], end[words - 2:], lang)]
-            begun = np.maximum(known[whole], known[whole + 1])
-            now = (begun <= step) & (step < begun.astype(np.int64) + shards)
-            whole, begun = whole[now], begun[now]
-        if not len(whole):
+        first = found.at(words)
+        if words == 1:
+            yield 1, 0, found.keys(first, 1)
             continue
-        found = pa.table({"phrase": _spelled(data, start[whole], end[whole + words - 1]), "since": begun.astype(np.int32)})
-        counted = found.group_by(["phrase", "since"], use_threads=False).aggregate([([], "count_all")])
-        yield counted.rename_columns(["phrase", "since", "n"]).append_column(
-            "words", pa.array(np.full(len(counted), words, np.int32)))
+        parts = found.known(np.arange(max(0, len(found.start) - words + 2)), words - 1, since)
+        begun = np.maximum(parts[first], parts[first + 1])
+        for s in range(max(1, step - shards + 1), step + 1):
+            yield words, s, found.keys(first[begun == s], words)
+
+
+def _added_up(pool: dict[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """How often each key stands in the pool."""
+    for (words, since), keys in pool.items():
+        keys = np.sort(np.concatenate(keys))
+        new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        same = [pa.array(np.full(len(new), v, np.int32)) for v in (words, since)]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), *same, pa.array(np.diff(new, append=len(keys)))],
+                                         ["key", "words", "since", "n"])
+
+
+def _unpacked(tables: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(t), np.uint8) for t in tables]
 
 
 def count_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -112,48 +145,64 @@ def count_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, text:
                         F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
     dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, body binary, shard int").parquet(f"{folder}/texts")
-    since = [np.full(1 << SLOT_BITS, NEVER, np.uint8) for _ in range(MOST_WORDS)]
-    counts = spark.createDataFrame([], COUNTS)
+    since = [np.full(1 << SLOT_BITS, NEVER, np.uint8) for _ in range(MOST_WORDS + 1)]
+    counts = spark.createDataFrame([], KEY_COUNTS)
     for step in count():
         open_since = [bool(((s <= step) & (s > step - shards)).any()) for s in since]
         lengths = [1] * (step < shards) + [w for w in range(2, MOST_WORDS + 1) if open_since[w - 1]]
-        if not lengths:
-            return counts.select("lang", "phrase", "words", "n")
         # The tables are mostly empty, so little travels.
         shared = spark.sparkContext.broadcast([zlib.compress(s.tobytes(), 1) for s in since])
+        if not lengths:
+            break
 
         def scan(batches: Iterator[pa.RecordBatch], step=step, lengths=lengths, shared=shared) -> Iterator[pa.RecordBatch]:
-            known = [np.frombuffer(zlib.decompress(s), np.uint8) for s in shared.value]
+            known, pool, size = _unpacked(shared.value), {}, 0
             for batch in batches:
-                langs, bodies = batch["lang"].to_pylist(), batch["body"].to_pylist()
-                for name in sorted(set(langs)):
-                    for data in _stretches([b for l, b in zip(langs, bodies) if l == name]):
-                        for t in _phrases(data, name, step, shards, known, lengths):
-                            t = t.append_column("lang", pa.array([name] * len(t), pa.string()))
-                            yield from t.select(["lang", "phrase", "words", "since", "n"]).to_batches()
-
-        scanned = texts.where(F.col("shard") == step % shards).select("lang", "body").mapInArrow(scan, COUNTS)
-        total = counts.unionAll(scanned).groupBy("lang", "phrase", "words", "since").agg(F.sum("n").alias("n"))
-        # Phrases that have seen all shards and stayed rare are settled.
+                for name, data in _language_stretches(batch):
+                    for words, begun, keys in _running(_Phrases(name, data), step, shards, known, lengths):
+                        if len(keys):
+                            pool.setdefault((words, begun), []).append(keys)
+                            size += len(keys)
+                    if size >= POOL:
+                        yield from _added_up(pool)
+                        pool, size = {}, 0
+            yield from _added_up(pool)
+
+        scanned = texts.where(F.col("shard") == step % shards).select("lang", "body").mapInArrow(scan, KEY_COUNTS)
+        total = counts.unionAll(scanned).groupBy("key", "words", "since").agg(F.sum("n").alias("n"))
+        # Phrases that have seen all shards are settled; the rare ones are dropped.
         running = F.col("since") > step + 1 - shards
-        total.where(running | (F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/counts-{step}")
+        total.where(running | (F.col("n") >= least)).write.parquet(f"{folder}/counts-{step}")
         counts = spark.read.parquet(f"{folder}/counts-{step}")
         shared.destroy()
-        for words, slots in _reached(counts.where((F.col("n") >= least) & F.col("words").between(1, MOST_WORDS - 1))):
+        for words, slots in _reached(counts.where(F.col("n") >= least)):
             since[words][slots[since[words][slots] == NEVER]] = step + 1
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(shared.value)
+        for batch in batches:
+            for name, data in _language_stretches(batch):
+                found = _Phrases(name, data)
+                counted = [pa.table({"phrase": [""], "n": [len(found.start)]})]
+                for words in range(1, MOST_WORDS + 1):
+                    first = found.at(words)
+                    first = first[found.known(first, words, known) != NEVER]
+                    phrases = pa.table({"phrase": found.spelled(first, words)})
+                    counted.append(phrases.group_by("phrase", use_threads=False).aggregate([([], "count_all")]).rename_columns(["phrase", "n"]))
+                for words, t in enumerate(counted):
+                    t = t.append_column("lang", pa.array([name] * len(t), pa.string()))
+                    t = t.append_column("words", pa.array(np.full(len(t), words, np.int32)))
+                    yield from t.select(["lang", "phrase", "words", "n"]).to_batches()
+
+    exact = texts.select("lang", "body").mapInArrow(spell, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    exact.where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/phrases")
+    shared.destroy()
+    return spark.read.parquet(f"{folder}/phrases")
+
 
 def _reached(frequent: DataFrame) -> Iterator[tuple[int, np.ndarray]]:
     """The slots of phrases by their number of words; 64 slots travel as one number."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = np.empty(batch.num_rows, np.int64)
-            for at, (lang, phrase) in enumerate(zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist())):
-                data = np.frombuffer(phrase.encode(), np.uint8)
-                slots[at] = _slots(T.prefix_hashes(data), np.array([0]), np.array([len(data)]), lang)[0]
-            yield pa.RecordBatch.from_arrays([batch["words"], pa.array(slots)], ["words", "slot"])
-
-    placed = frequent.select("lang", "phrase", "words").mapInArrow(place, "words int, slot bigint")
+    placed = frequent.select("words", F.shiftrightunsigned("key", 64 - SLOT_BITS).alias("slot"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("slot") % 64).cast("int"))
     packed = placed.groupBy("words", F.floor(F.col("slot") / 64).alias("block")).agg(F.bit_or(bit).alias("bits")).toPandas()
     for words, rows in packed.groupby("words"):

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from terrace.llm import phrases
 from terrace.llm.phrases import collocations
 
 SCHEMA = "text string, lang string, phrase string, n bigint"
@@ -51,3 +52,12 @@ def test_phrases_match_brute_force(spark, rows, least, most, shards):
 
 def test_no_documents_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_phrases_are_counted_without_being_spelled(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "scratch_path", lambda spark, name: str(tmp_path / name))
+    found = phrases.count_phrases(spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA), 12)
+    assert found.where("n < 12 and words > 0").count() == 0
+    stored = [spark.read.parquet(str(path)) for path in tmp_path.glob("phrases/counts-*")]
+    assert len(stored) > 2
+    assert all(kind in ("int", "bigint") for counts in stored for _, kind in counts.dtypes)
