@@ -34,7 +34,10 @@ SHARDS = 2
 SLOT_BITS = 22
 NEVER = 255
 # Bytes worked on together; hash tables of the text grow in powers of two.
-STRETCH = 1900 << 10
+STRETCH = 950 << 10
+# Bytes of text that reach a task at a time, and counts that leave it at a time.
+BATCH = 4 << 20
+ROWS = 1 << 16
 # Keys that a task gathers before it adds them up.
 POOL = 1 << 20
 SPACE, BREAK = 32, 10
@@ -126,8 +129,8 @@ def _added_up(pool: dict[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.Reco
         keys = np.sort(np.concatenate(keys))
         new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         same = [pa.array(np.full(len(new), v, np.int32)) for v in (words, since)]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), *same, pa.array(np.diff(new, append=len(keys)))],
-                                         ["key", "words", "since", "n"])
+        yield from pa.table([pa.array(keys[new].view(np.int64)), *same, pa.array(np.diff(new, append=len(keys)))],
+                            ["key", "words", "since", "n"]).to_batches(ROWS)
 
 
 def _unpacked(tables: list[bytes]) -> list[np.ndarray]:
@@ -143,7 +146,7 @@ def count_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, text:
     folder = scratch_path(spark, "phrases")
     dealt = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), T.utf8(text).alias("body"),
                         F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
-    dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
+    dealt.write.partitionBy("shard").parquet(f"{folder}/texts", compression="zstd")
     texts = spark.read.schema("lang string, body binary, shard int").parquet(f"{folder}/texts")
     since = [np.full(1 << SLOT_BITS, NEVER, np.uint8) for _ in range(MOST_WORDS + 1)]
     counts = spark.createDataFrame([], KEY_COUNTS)
@@ -172,7 +175,8 @@ def count_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, text:
         total = counts.unionAll(scanned).groupBy("key", "words", "since").agg(F.sum("n").alias("n"))
         # Phrases that have seen all shards are settled; the rare ones are dropped.
         running = F.col("since") > step + 1 - shards
-        total.where(running | (F.col("n") >= least)).write.parquet(f"{folder}/counts-{step}")
+        with T.shuffles_freed(spark), T.batches_of(spark, BATCH):
+            total.where(running | (F.col("n") >= least)).write.parquet(f"{folder}/counts-{step}")
         counts = spark.read.parquet(f"{folder}/counts-{step}")
         shared.destroy()
         for words, slots in _reached(counts.where(F.col("n") >= least)):
@@ -192,10 +196,11 @@ def count_phrases(docs: DataFrame, least: int = 30, shards: int = SHARDS, text:
                 for words, t in enumerate(counted):
                     t = t.append_column("lang", pa.array([name] * len(t), pa.string()))
                     t = t.append_column("words", pa.array(np.full(len(t), words, np.int32)))
-                    yield from t.select(["lang", "phrase", "words", "n"]).to_batches()
+                    yield from t.select(["lang", "phrase", "words", "n"]).to_batches(ROWS)
 
     exact = texts.select("lang", "body").mapInArrow(spell, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    exact.where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/phrases")
+    with T.shuffles_freed(spark), T.batches_of(spark, BATCH):
+        exact.where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/phrases")
     shared.destroy()
     return spark.read.parquet(f"{folder}/phrases")
 

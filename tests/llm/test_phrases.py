@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrace.llm import phrases
 from terrace.llm.phrases import collocations
@@ -61,3 +63,20 @@ def test_rare_phrases_are_counted_without_being_spelled(spark, rows, tmp_path, m
     stored = [spark.read.parquet(str(path)) for path in tmp_path.glob("phrases/counts-*")]
     assert len(stored) > 2
     assert all(kind in ("int", "bigint") for counts in stored for _, kind in counts.dtypes)
+
+
+def test_tasks_get_a_few_megabytes_of_text_at_a_time(spark, tmp_path, monkeypatch):
+    whole = phrases._language_stretches
+
+    def noted(batch):
+        (tmp_path / uuid4().hex).write_text(str(batch.nbytes))
+        return whole(batch)
+
+    monkeypatch.setattr(phrases, "_language_stretches", noted)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 3000, 1, 1).select(F.expr("repeat(concat('word', id % 50, ' '), 1000)").alias("text"), F.lit("en").alias("lang"))
+    found = phrases.count_phrases(docs)
+    assert found.where("words = 0").first()["n"] == 3_000_000
+    assert found.where("words = 1").count() == 50
+    assert max(int(path.read_text()) for path in tmp_path.iterdir()) < 5 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
